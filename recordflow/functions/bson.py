@@ -652,7 +652,9 @@ def json_object_text(text: str) -> str:
     value = _loads(text)
     if not isinstance(value, _Obj):
         raise BsonError("the JSON root is not an object")
-    return _dump(value)
+    text = _dump(value)
+    _utf8(text)
+    return text
 
 
 def _dump(v) -> str:
