@@ -42,7 +42,7 @@ def _documents(df: DataFrame) -> DataFrame:
     )
 
 
-def _converted(df: DataFrame, dialect: str) -> DataFrame:
+def convert_envelopes(df: DataFrame, dialect: str) -> DataFrame:
     """Documents converted to JSON; a bad document sets ``error``."""
     docs = _documents(df)
     conv = docs.withColumn("_j", bson_to_json(F.col("doc"), dialect))
@@ -67,7 +67,7 @@ def envelopes_to_json_job(records: DataFrame, output: str, dialect: str = "stric
     reason). The survivors are converted once and stored in
     ``output/_converted`` so both outputs read the same result.
     """
-    conv = _converted(last_per_key(records), dialect)
+    conv = convert_envelopes(last_per_key(records), dialect)
     stage = f"{output}/_converted"
     conv.select("rec_key", "file_path", "byte_offset", *FIELD_NAMES, "json", "error").write.mode("overwrite").parquet(stage)
     stored = records.sparkSession.read.parquet(stage)
@@ -139,7 +139,7 @@ def extract_bson_payload(spark: SparkSession, tables: str) -> DataFrame:
 
 def convert_all_envelopes(spark: SparkSession, tables: str) -> DataFrame:
     """Every envelope, without dedup, as a BEL-joined line of its fields and strict JSON."""
-    conv = _converted(framed(spark, tables), "strict")
+    conv = convert_envelopes(framed(spark, tables), "strict")
     line = F.when(F.col("error").isNull(), format_record([F.col(c) for c in FIELD_NAMES] + [F.col("json")]))
     return conv.select("file_path", "byte_offset", line.alias("out_line"), "error")
 

@@ -163,3 +163,11 @@ SELECT k AS rec_key, trim(regexp_replace(lower(line), '[ \t]+', ' ', 'g'), ' ')
        count(DISTINCT line) AS variants, count(*) AS lines
 FROM l GROUP BY 1, 2 HAVING count(DISTINCT line) >= 2
 """
+
+INCREMENTAL_DEDUP_UPSERT_SQL = _LINES + """
+SELECT k AS rec_key, line, v AS version,
+       CAST(regexp_extract(file_path, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS day
+FROM l QUALIFY row_number() OVER (PARTITION BY k ORDER BY v DESC, file_path, byte_offset) = 1
+"""
+
+READ_TEXT_LINES_SQL = "SELECT file_path, byte_offset, line FROM record_lines"

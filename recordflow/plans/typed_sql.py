@@ -41,3 +41,9 @@ TYPED_RECORDS_TO_PARQUET_SQL = _PARSED + """
 SELECT id, arg_max(p[2], (file_path, byte_offset)) AS name, arg_max(p[3], (file_path, byte_offset)) AS description
 FROM r WHERE reason IS NULL GROUP BY id
 """
+
+INCREMENTAL_TYPED_RECORDS_UPSERT_SQL = _PARSED + """
+SELECT id, arg_max(line, (file_path, byte_offset)) AS line,
+       arg_max(CAST(strptime(regexp_extract(file_path, 'run=([0-9]{8})/', 1), '%Y%m%d') AS DATE), (file_path, byte_offset)) AS run
+FROM r WHERE reason IS NULL GROUP BY id
+"""
