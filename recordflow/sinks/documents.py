@@ -150,18 +150,29 @@ def write_files(
         rows = df.select(n.cast("string").alias("name"), c.cast("binary").alias("content"))
         layout = "named"
     staged = staging_path(path)
-    (
-        rows.write.format("recordflow_files")
-        .mode("append")
-        .option("path", staged)
-        .option("layout", layout)
-        .option("suffix", suffix)
-        .option("roll_bytes", str(roll_bytes))
-        .save()
-    )
+    try:
+        (
+            rows.write.format("recordflow_files")
+            .mode("append")
+            .option("path", staged)
+            .option("layout", layout)
+            .option("suffix", suffix)
+            .option("roll_bytes", str(roll_bytes))
+            .save()
+        )
+    except Exception:
+        _remove(spark, staged)
+        raise
     _publish(spark, staged, path)
 
 
+def _remove(spark, staged: str) -> None:
+    """Delete a staging folder this run made for a write that failed."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(staged)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def write_json_documents(df: DataFrame, path: str, json: str = "json", name: str | None = None, inputs=()) -> None:
     """JSON documents as ``<name>.json`` files, or JSON Lines part files by default."""
     if name is None:

@@ -36,12 +36,21 @@ class OverlappingPathError(ValueError):
 
 
 def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
-    """Raise ``OverlappingPathError`` when ``output`` overlaps any input path."""
+    """Raise ``OverlappingPathError`` when ``output`` overlaps any input path.
+
+    An input file's folder counts too: an output inside the folder that
+    holds input files would be read back as input by the next run.
+    """
     out = qualify(spark, output)
+    folders = set()
     for src in inputs:
         q = qualify(spark, src)
         if _contains(out, q) or _contains(q, out):
             raise OverlappingPathError(f"output {out} overlaps input {q}")
+        folders.add(q.rsplit("/", 1)[0])
+    for folder in folders:
+        if _contains(folder, out):
+            raise OverlappingPathError(f"output {out} lies inside input folder {folder}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
