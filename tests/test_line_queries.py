@@ -42,9 +42,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, sf01, fn, sql):
-    got = rows_of(fn(spark, sf01))
-    want = duck_rows(sf01, sql)
+def test_matches_reference_sql(spark, data_dir, tables, fn, sql):
+    folder = str(data_dir / tables)
+    got = rows_of(fn(spark, folder))
+    want = duck_rows(folder, sql)
     assert len(got) == len(want)
     assert got == want
