@@ -8,6 +8,7 @@ qualifies them (scheme, authority, absolute path).
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -27,6 +28,14 @@ def qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
+def _normal(spark: SparkSession, path: str) -> str:
+    """Qualify a path; paths that already carry a scheme (as Spark lists input
+    files) are only normalised, so a table of many files costs no lookups."""
+    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path):
+        return re.sub(r"^file:/+", "file:/", path).rstrip("/")
+    return qualify(spark, path)
+
+
 def _contains(parent: str, child: str) -> bool:
     return child == parent or child.startswith(parent + "/")
 
@@ -41,10 +50,10 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> N
     An input file's folder counts too: an output inside the folder that
     holds input files would be read back as input by the next run.
     """
-    out = qualify(spark, output)
+    out = _normal(spark, qualify(spark, output))
     folders = set()
     for src in inputs:
-        q = qualify(spark, src)
+        q = _normal(spark, src)
         if _contains(out, q) or _contains(q, out):
             raise OverlappingPathError(f"output {out} overlaps input {q}")
         folders.add(q.rsplit("/", 1)[0])

@@ -8,15 +8,24 @@ of its rows with ``bytes.find`` (C speed) and yields Arrow batches of
 records, so no file is ever split across tasks and every record comes out
 exactly once whatever the input partitioning. Spark's ``lineSep`` option is
 not used: it can merge neighbouring records when a record ends in NUL.
+
+For raw files on storage, ``read_envelope_records`` is a Python data source
+that splits each file into byte ranges read by separate tasks, so a single
+large file is framed in parallel (and is not limited by the 2 GiB that one
+``binaryFile`` row can hold).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from recordflow.sources.lines import list_files
 
 TERMINATOR = b"\x00\x00\x00\x00\n"
 BEL = 0x07
@@ -155,3 +164,131 @@ def frame_records_by_length(files: DataFrame, terminator: bytes = TERMINATOR) ->
     """Records framed by the payload document's declared length, with an ``error`` column."""
     src = files.select("file_path", "content")
     return src.mapInArrow(_framer(True, terminator), FRAMED_SCHEMA)
+
+
+# ---------------------------------------------------------------- raw files in byte ranges
+
+SPLIT_BYTES = 128 * 1024 * 1024
+_READ = 1 << 20
+
+
+def records_in_range(stream, start: int, end: int, terminator: bytes = TERMINATOR) -> Iterator[tuple[int, bytes]]:
+    """``(offset, record)`` for the records of a file that start in ``[start, end)``.
+
+    A record starts at 0 or right after a terminator. For ``start > 0`` the
+    first owned record begins after the first terminator found at or after
+    ``start - len(terminator)``; this is exact because the terminator
+    ``00 00 00 00 0A`` cannot overlap a copy of itself, so its occurrences are
+    the same wherever the search begins. The last owned record is read to
+    its end, past ``end`` if need be.
+    """
+    step = len(terminator)
+    base = max(0, start - step) if start > 0 else 0
+    stream.seek(base)
+    buf, eof = b"", False
+
+    def more() -> bool:
+        nonlocal buf, eof
+        if eof:
+            return False
+        chunk = stream.read(_READ)
+        if not chunk:
+            eof = True
+            return False
+        buf += chunk
+        return True
+
+    def find(pos: int) -> int:
+        scanned = pos
+        while True:
+            i = buf.find(terminator, scanned)
+            if i >= 0:
+                return i
+            scanned = max(pos, len(buf) - step + 1)
+            if not more():
+                return -1
+
+    pos = 0
+    if start > 0:
+        i = find(0)
+        if i < 0:
+            return
+        pos = i + step
+    while base + pos < end:
+        i = find(pos)
+        if i < 0:
+            if pos < len(buf) or more():
+                while more():
+                    pass
+                if pos < len(buf):
+                    yield base + pos, buf[pos:]
+            return
+        yield base + pos, buf[pos:i]
+        pos = i + step
+        if pos > (1 << 26):
+            buf, base, pos = buf[pos:], base + pos, 0
+
+
+@dataclass
+class _FileRange(InputPartition):
+    root: str
+    path: str
+    rel: str
+    start: int
+    end: int
+
+
+class _EnvelopeReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.root = options["path"]
+        self.split = int(options.get("split_bytes", SPLIT_BYTES))
+
+    def partitions(self):
+        parts = [
+            _FileRange(self.root, path, rel, a, min(a + self.split, size))
+            for path, rel, size in list_files(self.root)
+            for a in range(0, size, self.split)
+        ]
+        return parts or [_FileRange(self.root, "", "", 0, 0)]
+
+    def read(self, partition: _FileRange):
+        if not partition.path:
+            return
+        import pyarrow.fs as pafs
+
+        fs, _ = pafs.FileSystem.from_uri(partition.root)
+        paths, offsets, records = [], [], []
+        with fs.open_input_file(partition.path) as stream:
+            for off, rec in records_in_range(stream, partition.start, partition.end):
+                paths.append(partition.rel)
+                offsets.append(off)
+                records.append(rec)
+                if len(records) >= _BATCH:
+                    yield pa.RecordBatch.from_pydict({"file_path": paths, "byte_offset": offsets, "record": records}, schema=_ARROW_RECORDS)
+                    paths, offsets, records = [], [], []
+        if records:
+            yield pa.RecordBatch.from_pydict({"file_path": paths, "byte_offset": offsets, "record": records}, schema=_ARROW_RECORDS)
+
+
+class EnvelopeRecordsDataSource(DataSource):
+    """``spark.read.format("recordflow_envelopes").option("path", folder)``: terminated records of raw files."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "recordflow_envelopes"
+
+    def schema(self) -> str:
+        return "file_path string, byte_offset bigint, record binary"
+
+    def reader(self, schema) -> DataSourceReader:
+        return _EnvelopeReader(self.options)
+
+
+def read_envelope_records(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Terminated records of every file under ``path``, read in parallel byte ranges.
+
+    Unlike ``frame_records`` over whole-file rows, a file of any size is
+    split over many tasks; the rows are the same at every split size.
+    """
+    spark.dataSource.register(EnvelopeRecordsDataSource)
+    return spark.read.format("recordflow_envelopes").option("path", path).option("split_bytes", str(split_bytes)).load()

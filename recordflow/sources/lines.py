@@ -36,7 +36,8 @@ class _Range(InputPartition):
     end: int
 
 
-def _listing(root: str) -> list[tuple[str, str, int]]:
+def list_files(root: str) -> list[tuple[str, str, int]]:
+    """``(path, path relative to root, size)`` of the visible files under ``root``, by relative path."""
     import pyarrow.fs as pafs
 
     fs, base = pafs.FileSystem.from_uri(root)
@@ -122,7 +123,7 @@ class _LinesReader(DataSourceReader):
 
     def partitions(self):
         parts = []
-        for uri, rel, size in _listing(self.root):
+        for uri, rel, size in list_files(self.root):
             for a in range(0, max(size, 1), self.split):
                 parts.append(_Range(self.root, uri, rel, a, min(a + self.split, size)))
         return parts or [_Range(self.root, "", "", 0, 0)]

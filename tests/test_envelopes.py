@@ -143,3 +143,19 @@ def test_real_documents_convert(spark, sf01):
             pass
     assert good > 0.9 * len(ok)
     assert pq is not None
+
+
+def test_byte_range_reader_matches_whole_file_framing(spark, sf01, scratch):
+    from recordflow.sources.envelopes import read_envelope_records
+
+    files = spark.read.parquet(f"{sf01}/envelope_files.parquet").select("file_path", "content")
+    root = os.path.join(scratch, "raw")
+    for r in files.collect():
+        target = os.path.join(root, r.file_path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as f:
+            f.write(bytes(r.content))
+    want = sorted((r.file_path, r.byte_offset, bytes(r.record)) for r in frame_records(files).collect())
+    for split in (997, 4096, 65536, 1 << 27):
+        got = sorted((r.file_path, r.byte_offset, bytes(r.record)) for r in read_envelope_records(spark, root, split).collect())
+        assert got == want, split
