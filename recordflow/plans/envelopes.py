@@ -202,3 +202,15 @@ def envelope_event_type_profile(spark: SparkSession, tables: str) -> DataFrame:
     split = split_envelope(framed(spark, tables)).where(F.col("error").isNull())
     per_user = split.groupBy("c2", "c0").agg(F.count("*").alias("n"))
     return per_user.groupBy("c2").agg(F.sum("n").alias("envelopes"), F.count("*").alias("users"))
+
+
+def envelope_resends_per_user(spark: SparkSession, tables: str) -> DataFrame:
+    """Per user key: envelopes delivered, distinct envelopes, and resent copies.
+
+    Records are first counted per ``(key, bytes)``, so a user with many
+    copies of one envelope is reduced before the per-user totals.
+    """
+    recs = framed(spark, tables).select(record_key(F.col("record")).alias("rec_key"), "record")
+    per_record = recs.groupBy("rec_key", "record").agg(F.count("*").alias("n"))
+    per_user = per_record.groupBy("rec_key").agg(F.sum("n").alias("envelopes"), F.count("*").alias("distinct_envelopes"))
+    return per_user.withColumn("resent", F.col("envelopes") - F.col("distinct_envelopes"))

@@ -414,3 +414,16 @@ def approx_line_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return est.select(
         F.posexplode("v").alias("i", "len_bytes")
     ).select(F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), F.col("len_bytes").cast("long"))
+
+
+def dedup_lines_sharded(spark: SparkSession, tables: str, shards: int = 16) -> DataFrame:
+    """Last line per key written over ``shards`` legacy-hash files, each sorted by key.
+
+    Read back with the shard taken from each part file's number, so the
+    result shows where every key landed.
+    """
+    out = job_dir(spark, "dedup-lines-sharded")
+    jobs.dedup_text(landing_lines(spark, tables), out, shards=shards)
+    line = F.expr("substr(value, 2)")
+    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int")
+    return spark.read.text(out).select(record_key(line).alias("rec_key"), line.alias("line"), part.alias("shard"))

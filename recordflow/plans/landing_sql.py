@@ -171,3 +171,9 @@ FROM l QUALIFY row_number() OVER (PARTITION BY k ORDER BY v DESC, file_path, byt
 """
 
 READ_TEXT_LINES_SQL = "SELECT file_path, byte_offset, line FROM record_lines"
+
+DEDUP_LINES_SHARDED_SQL = _LINES + """
+SELECT k AS rec_key, arg_max(line, (file_path, byte_offset)) AS line,
+       (""" + _SHARD.format(k="k", n=16) + """)::INTEGER AS shard
+FROM l GROUP BY k
+"""

@@ -228,3 +228,27 @@ def test_dedup_operators_on_null_order(spark):
     df2 = spark.createDataFrame([("k", None, 1, "a"), ("k", None, 2, "b")], "k string, ver string, o int, v string")
     assert dedup_latest(df2, ["k"], "ver", order=("o",)).collect()[0].v == "a"
     assert df2.select(F.lit(1)).count() == 2
+
+
+def test_compressed_outputs_record_their_codec(spark, sf01):
+    import pyarrow.parquet as pq2
+
+    from recordflow.plans import landing
+    from recordflow.session import shared_dir
+
+    back = landing.compressed_dedup_outputs(spark, sf01)
+    root = sorted(glob.glob(os.path.join(shared_dir(spark).replace("file:", ""), "recordflow", "compressed-outputs-*")))[-1]
+    text_parts = glob.glob(os.path.join(root, "text", "part-*"))
+    assert text_parts and all(open(p, "rb").read(3) == b"BZh" for p in text_parts)
+    seq = sorted(glob.glob(os.path.join(root, "sequence", "part-*")))[0]
+    head = open(seq, "rb").read(200)
+    codec_at = head.index(b"org.apache.hadoop.io.compress.BZip2Codec")
+    assert head[:4] == b"SEQ\x06"
+    # Two flag bytes (compressed, block-compressed) precede the codec name's length byte.
+    assert head[codec_at - 3 : codec_at - 1] == b"\x01\x01"
+    pq_part = sorted(glob.glob(os.path.join(root, "parquet", "part-*.parquet")))[0]
+    assert pq2.ParquetFile(pq_part).metadata.row_group(0).column(0).compression == "SNAPPY"
+    assert back.count() == spark.read.parquet(os.path.join(root, "parquet")).count()
+    assert sorted(r.value for r in read_sequence_file(spark, os.path.join(root, "sequence")).collect()) == sorted(
+        r.line for r in back.collect()
+    )

@@ -33,6 +33,7 @@ CASES = [
     (landing.top_keys_by_lines, landing_sql.TOP_KEYS_BY_LINES_SQL),
     (landing.key_variant_collisions, landing_sql.KEY_VARIANT_COLLISIONS_SQL),
     (landing.normalized_content_duplicates, landing_sql.NORMALIZED_CONTENT_DUPLICATES_SQL),
+    (landing.dedup_lines_sharded, landing_sql.DEDUP_LINES_SHARDED_SQL),
     (typed.records_to_sequence_file, typed_sql.RECORDS_TO_SEQUENCE_FILE_SQL),
     (typed.parse_typed_records, typed_sql.PARSE_TYPED_RECORDS_SQL),
     (typed.typed_record_rejects, typed_sql.TYPED_RECORD_REJECTS_SQL),
