@@ -427,3 +427,14 @@ def dedup_lines_sharded(spark: SparkSession, tables: str, shards: int = 16) -> D
     line = F.expr("substr(value, 2)")
     part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int")
     return spark.read.text(out).select(record_key(line).alias("rec_key"), line.alias("line"), part.alias("shard"))
+
+
+def dedup_text_files(spark: SparkSession, folder: str, shards: int = 1) -> DataFrame:
+    """The text dedup job end to end: read a folder of comma-separated text files
+    line by line (byte-range splits), keep the last line per key, write sorted
+    ``TAB line`` text, and return the output read back."""
+    from recordflow.sources.lines import read_lines
+
+    out = job_dir(spark, "dedup-text-files")
+    jobs.dedup_text(read_lines(spark, folder), out, shards=shards, inputs=[folder])
+    return _text_back(spark, out)

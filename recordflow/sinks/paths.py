@@ -28,10 +28,19 @@ def qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
+def _has_scheme(path: str) -> bool:
+    return re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path) is not None
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _jvm_fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def _normal(spark: SparkSession, path: str) -> str:
     """Qualify a path; paths that already carry a scheme (as Spark lists input
     files) are only normalised, so a table of many files costs no lookups."""
-    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path):
+    if _has_scheme(path):
         return re.sub(r"^file:/+", "file:/", path).rstrip("/")
     return qualify(spark, path)
 
@@ -48,7 +57,9 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> N
     """Raise ``OverlappingPathError`` when ``output`` overlaps any input path.
 
     An input file's folder counts too: an output inside the folder that
-    holds input files would be read back as input by the next run.
+    holds input files would be read back as input by the next run. Inputs
+    that carry a scheme are taken as files (Spark lists input files so);
+    other inputs are looked up once each.
     """
     out = _normal(spark, qualify(spark, output))
     folders = set()
@@ -56,7 +67,8 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> N
         q = _normal(spark, src)
         if _contains(out, q) or _contains(q, out):
             raise OverlappingPathError(f"output {out} overlaps input {q}")
-        folders.add(q.rsplit("/", 1)[0])
+        if _has_scheme(src) or _is_file(spark, src):
+            folders.add(q.rsplit("/", 1)[0])
     for folder in folders:
         if _contains(folder, out):
             raise OverlappingPathError(f"output {out} lies inside input folder {folder}")
