@@ -22,10 +22,15 @@ def _bytes_text(c: Column) -> Column:
     return F.decode(c, LATIN1)
 
 
+def utf8_text(b: Column) -> Column:
+    """Bytes as UTF-8 text, invalid sequences replaced by U+FFFD (``decode`` would raise)."""
+    return F.make_valid_utf8(b.cast("string"))
+
+
 def record_key(record: Column) -> Column:
     """The bytes before the first BEL, as UTF-8 (invalid bytes become U+FFFD)."""
     head = F.substring_index(_bytes_text(record), BEL, 1)
-    return F.decode(F.encode(head, LATIN1), "UTF-8")
+    return utf8_text(F.encode(head, LATIN1))
 
 
 def split_envelope(df: DataFrame, record: str = "record") -> DataFrame:
@@ -37,7 +42,7 @@ def split_envelope(df: DataFrame, record: str = "record") -> DataFrame:
     """
     parts = F.split(_bytes_text(F.col(record)), BEL, 8)
     ok = F.size(parts) == 8
-    fields = [F.when(ok, F.decode(F.encode(F.get(parts, i), LATIN1), "UTF-8")).alias(n) for i, n in enumerate(FIELD_NAMES)]
+    fields = [F.when(ok, utf8_text(F.encode(F.get(parts, i), LATIN1))).alias(n) for i, n in enumerate(FIELD_NAMES)]
     payload = F.when(ok, F.encode(F.get(parts, 7), LATIN1)).alias("payload")
     error = F.when(~ok, F.lit("fewer than eight BEL-separated fields")).alias("error")
     return df.select("*", *fields, payload, error)

@@ -159,3 +159,11 @@ def test_byte_range_reader_matches_whole_file_framing(spark, sf01, scratch):
     for split in (997, 4096, 65536, 1 << 27):
         got = sorted((r.file_path, r.byte_offset, bytes(r.record)) for r in read_envelope_records(spark, root, split).collect())
         assert got == want, split
+
+
+def test_invalid_utf8_in_key_and_fields_becomes_replacement(spark):
+    rec = b"u\xff1\x07\xc3\x07Login\x07d\x07n\x07\x07\x07" + b"1234" + INT_DOC
+    df = spark.createDataFrame([("f", 0, rec)], "file_path string, byte_offset long, record binary")
+    row = split_envelope(df).collect()[0]
+    assert row.c0 == b"u\xff1".decode("utf-8", "replace") and row.c1 == "�"
+    assert last_per_key(df).collect()[0].rec_key == "u�1"
