@@ -14,9 +14,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from recordflow.functions import bson as codec
+from recordflow.operators.udf import evaluated_once
 
 JSON_RESULT = T.StructType([T.StructField("json", T.StringType()), T.StructField("error", T.StringType())])
 BSON_RESULT = T.StructType([T.StructField("bson", T.BinaryType()), T.StructField("error", T.StringType())])
@@ -63,17 +63,17 @@ def _to_json_series(values: pd.Series, dialect: str) -> pd.DataFrame:
     return pd.DataFrame({"json": js, "error": errs})
 
 
-@pandas_udf(JSON_RESULT)
+@evaluated_once(JSON_RESULT)
 def _strict_json(values: pd.Series) -> pd.DataFrame:
     return _to_json_series(values, "strict")
 
 
-@pandas_udf(JSON_RESULT)
+@evaluated_once(JSON_RESULT)
 def _plain_json(values: pd.Series) -> pd.DataFrame:
     return _to_json_series(values, "plain")
 
 
-@pandas_udf(JSON_RESULT)
+@evaluated_once(JSON_RESULT)
 def _driver_json(values: pd.Series) -> pd.DataFrame:
     return _to_json_series(values, "driver")
 
@@ -89,7 +89,7 @@ def bson_to_json(col: Column | str, dialect: str = "strict") -> Column:
     return fn(c)
 
 
-@pandas_udf(BSON_RESULT)
+@evaluated_once(BSON_RESULT)
 def _json_bson(values: pd.Series) -> pd.DataFrame:
     out, errs = [], []
     for v in values:
@@ -111,7 +111,7 @@ def json_to_bson(col: Column | str) -> Column:
     return _json_bson(F.col(col) if isinstance(col, str) else col)
 
 
-@pandas_udf(T.StringType())
+@evaluated_once(T.StringType())
 def _bson_error(values: pd.Series) -> pd.Series:
     out = []
     for v in values:
@@ -131,7 +131,7 @@ def bson_error(col: Column | str) -> Column:
     return _bson_error(F.col(col) if isinstance(col, str) else col)
 
 
-@pandas_udf(PAYLOAD_COLUMNS)
+@evaluated_once(PAYLOAD_COLUMNS)
 def _payload_columns(values: pd.Series) -> pd.DataFrame:
     rows = []
     empty = {f.name: None for f in PAYLOAD_COLUMNS.fields}
@@ -152,7 +152,7 @@ def payload_columns(col: Column | str) -> Column:
     return _payload_columns(F.col(col) if isinstance(col, str) else col)
 
 
-@pandas_udf(FIELD_TYPES)
+@evaluated_once(FIELD_TYPES)
 def _field_types(values: pd.Series) -> pd.DataFrame:
     fields, errs = [], []
     for v in values:
@@ -170,7 +170,7 @@ def field_types(col: Column | str) -> Column:
     return _field_types(F.col(col) if isinstance(col, str) else col)
 
 
-@pandas_udf(T.StringType())
+@evaluated_once(T.StringType())
 def _json_object(values: pd.Series) -> pd.DataFrame:
     out = []
     for v in values:

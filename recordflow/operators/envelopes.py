@@ -2,16 +2,20 @@
 
 An envelope is seven text fields and a payload separated by BEL (``07``):
 ``c0 BEL c1 ... c6 BEL payload``; the payload is four opaque bytes followed
-by one BSON document. All steps here are built-in expressions: the record
-is read as ISO-8859-1 text, which maps each of the 256 byte values to one
-character, so ``split`` cannot corrupt bytes that are not UTF-8, and the
-payload is turned back into the exact bytes with the same charset.
+by one BSON document. The key and the document cut are built-in
+expressions: the record is read as ISO-8859-1 text, which maps each of the
+256 byte values to one character, so string functions cannot corrupt bytes
+that are not UTF-8. The field split is one Arrow-batched function.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from recordflow.operators.udf import evaluated_once
 
 BEL = "\x07"
 FIELD_NAMES = [f"c{i}" for i in range(7)]
@@ -33,25 +37,43 @@ def record_key(record: Column) -> Column:
     return utf8_text(F.encode(head, LATIN1))
 
 
+_SPLIT_RESULT = T.StructType(
+    [T.StructField(n, T.StringType()) for n in FIELD_NAMES]
+    + [T.StructField("payload", T.BinaryType()), T.StructField("error", T.StringType())]
+)
+
+
+@evaluated_once(_SPLIT_RESULT)
+def _split_records(records: pd.Series) -> pd.DataFrame:
+    rows = []
+    empty = [None] * 8
+    for rec in records:
+        parts = bytes(rec).split(b"\x07", 7) if rec is not None else []
+        if len(parts) < 8:
+            rows.append(empty + ["fewer than eight BEL-separated fields"])
+        else:
+            rows.append([p.decode("utf-8", "replace") for p in parts[:7]] + [parts[7], None])
+    return pd.DataFrame(rows, columns=FIELD_NAMES + ["payload", "error"])
+
+
 def split_envelope(df: DataFrame, record: str = "record") -> DataFrame:
     """Add ``c0..c6`` (UTF-8 text), ``payload`` (exact bytes) and ``error``.
 
     The record is split at its first seven BELs; the payload keeps any BEL
     or LF inside it. With fewer than seven BELs the fields and payload are
-    null and ``error`` says why.
+    null and ``error`` says why. The split runs in Arrow batches: as one
+    function result it is computed once per record even when later filters
+    and projections refer to several of its fields.
     """
-    parts = F.split(_bytes_text(F.col(record)), BEL, 8)
-    ok = F.size(parts) == 8
-    fields = [F.when(ok, utf8_text(F.encode(F.get(parts, i), LATIN1))).alias(n) for i, n in enumerate(FIELD_NAMES)]
-    payload = F.when(ok, F.encode(F.get(parts, 7), LATIN1)).alias("payload")
-    error = F.when(~ok, F.lit("fewer than eight BEL-separated fields")).alias("error")
-    return df.select("*", *fields, payload, error)
+    out = df.withColumn("_split", _split_records(F.col(record)))
+    return out.select(*df.columns, *[F.col(f"_split.{n}").alias(n) for n in FIELD_NAMES + ["payload", "error"]])
 
 
 def _le_int32(b: Column) -> Column:
-    h = F.hex(F.substring(b, 1, 4))
-    u = F.conv(F.concat(F.substring(h, 7, 2), F.substring(h, 5, 2), F.substring(h, 3, 2), F.substring(h, 1, 2)), 16, 10).cast("long")
-    return F.when(u >= F.lit(1 << 31), u - F.lit(1 << 32)).otherwise(u)
+    """The little-endian signed 32-bit integer in the first four bytes of ``b``."""
+    big_endian = F.conv(F.hex(F.substring(b, 1, 4)), 16, 10).cast("long")
+    swapped = F.call_function("reflect", F.lit("java.lang.Long"), F.lit("reverseBytes"), big_endian).cast("long")
+    return F.shiftright(swapped, 32)
 
 
 def extract_document(payload: Column, skip: int = 4, pad: int = 4) -> Column:

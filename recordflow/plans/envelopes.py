@@ -183,10 +183,14 @@ def envelope_reject_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def payload_field_inventory(spark: SparkSession, tables: str) -> DataFrame:
-    """Top-level payload fields and the BSON types each carries, over all good envelopes."""
-    ok = _classified(spark, tables).where(F.col("reason") == "ok")
-    ft = ok.select(F.array_distinct(field_types(F.col("doc"))["fields"]).alias("f"))
-    ex = ft.select(F.explode("f").alias("e"))
+    """Top-level payload fields and the BSON types each carries, over all good envelopes.
+
+    One parse per document gives both its validity and its fields.
+    """
+    split = split_envelope(framed(spark, tables)).where(F.col("error").isNull())
+    docs = split.select(extract_document(F.col("payload")).alias("x")).where(F.col("x.error").isNull())
+    ft = docs.select(field_types(F.col("x.doc")).alias("t")).where(F.col("t.error").isNull())
+    ex = ft.select(F.explode(F.array_distinct(F.col("t.fields"))).alias("e"))
     return ex.groupBy(F.col("e.field").alias("field"), F.col("e.bson_type").alias("bson_type")).agg(F.count("*").alias("docs"))
 
 

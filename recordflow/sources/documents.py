@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from recordflow.functions import bson as codec
+from recordflow.operators.udf import evaluated_once
 
 JSON_SUFFIX = ".json"
 BSON_SUFFIX = ".bson"
@@ -57,7 +57,7 @@ def _strip(name: Column, suffix: str) -> Column:
     return F.substr(name, F.lit(1), F.length(name) - F.lit(len(suffix)))
 
 
-@pandas_udf(JSON_FILE_RESULT)
+@evaluated_once(JSON_FILE_RESULT)
 def _json_file(contents: pd.Series) -> pd.DataFrame:
     js, errs = [], []
     for data in contents:
