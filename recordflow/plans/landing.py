@@ -21,7 +21,6 @@ from recordflow.functions.text import (
     legacy_shard,
     line_version,
     record_key,
-    strip_trailing,
     utf8_length,
 )
 from recordflow.operators.dedup import dedup_latest

@@ -74,20 +74,6 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> N
             raise OverlappingPathError(f"output {out} lies inside input folder {folder}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _jvm_fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the visible data files directly under ``path`` (no ``_`` or ``.`` files)."""
-    fs, hpath = _jvm_fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()]
-    return sorted(n for n in names if not n.startswith(("_", ".")))
-
-
 def staging_path(output: str) -> str:
     """A fresh sibling folder of ``output`` to stage a write before it replaces ``output``."""
     return f"{output.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"

@@ -11,7 +11,6 @@ import struct
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from recordflow.functions import bson as codec
 from recordflow.operators.documents import bson_error, bson_to_json, json_to_bson
