@@ -12,11 +12,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordflow.functions.text import DEL, line_version, record_key
 from recordflow.functions.typed import typed_record
 from recordflow.operators.dedup import dedup_last, dedup_latest
 from recordflow.operators.layout import shard_by_key
+from recordflow.operators.records import parse_records
 from recordflow.sinks.files import write_lines, write_parquet, write_sequence_file
 
 
@@ -107,7 +109,7 @@ def records_to_sequence_file(
     """Validate typed lines, keep the last valid line per id, store original lines.
 
     Files are sorted by the id's decimal text as bytes (``'10'`` before
-    ``'2'``), the key under which the legacy job shuffled.
+    ``'2'``): ids are keyed and sorted as text.
     """
     inputs = list(lines.inputFiles()) if inputs is None else list(inputs)
     out = typed_survivors(lines).withColumn("id_text", F.col("id").cast("string"))
@@ -116,22 +118,17 @@ def records_to_sequence_file(
     write_sequence_file(out, output, value="line", compression=compression, inputs=inputs)
 
 
-def split_triples(survivors_df: DataFrame, sep: str = ",") -> DataFrame:
-    """Split survivor lines on every ``sep`` into ``x, y, z`` (fields one to three).
+TRIPLE_SCHEMA = T.StructType([T.StructField(n, T.StringType(), False) for n in ("x", "y", "z")])
 
-    Trailing empty fields are dropped first; a line with fewer than three
-    fields gets a ``reason`` and no values.
+
+def split_triples(survivors_df: DataFrame, sep: str = ",", schema: T.StructType = TRIPLE_SCHEMA) -> DataFrame:
+    """Split survivor lines on every ``sep`` into the schema's columns by position.
+
+    Trailing empty fields are dropped first; a line with fewer fields than
+    columns gets a ``reason`` and no values.
     """
-    parts = F.split(F.rtrim(F.col("line"), F.lit(sep)), "\\" + sep if not sep.isalnum() else sep, -1)
-    ok = F.size(parts) >= 3
-    return survivors_df.select(
-        "rec_key",
-        "line",
-        F.when(ok, F.get(parts, 0)).alias("x"),
-        F.when(ok, F.get(parts, 1)).alias("y"),
-        F.when(ok, F.get(parts, 2)).alias("z"),
-        F.when(~ok, F.lit("fields")).alias("reason"),
-    )
+    parsed = parse_records(survivors_df.select("rec_key", "line"), schema, line="line", sep=sep)
+    return parsed.select("rec_key", "line", *schema.fieldNames(), "reason")
 
 
 def text_to_parquet(
@@ -148,6 +145,6 @@ def text_to_parquet(
     """
     inputs = list(lines.inputFiles()) if inputs is None else list(inputs)
     parsed = split_triples(survivors(lines))
-    good = parsed.where(F.col("reason").isNull()).select("x", "y", "z")
-    write_parquet(good, output, required_columns=("x", "y", "z"), compression=compression, inputs=inputs)
+    good = parsed.where(F.col("reason").isNull()).select(*TRIPLE_SCHEMA.fieldNames())
+    write_parquet(good, output, required_columns=TRIPLE_SCHEMA.fieldNames(), compression=compression, inputs=inputs)
     return parsed.where(F.col("reason").isNotNull()).select("rec_key", "line", "reason")

@@ -252,3 +252,21 @@ def test_compressed_outputs_record_their_codec(spark, sf01):
     assert sorted(r.value for r in read_sequence_file(spark, os.path.join(root, "sequence")).collect()) == sorted(
         r.line for r in back.collect()
     )
+
+
+def test_parse_records_with_a_schema_and_split_rejects(spark):
+    from pyspark.sql import types as T
+
+    from recordflow.operators.records import parse_records, split_rejects
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("description", T.StringType())])
+    df = parse_records(lines_df(spark, TYPED, "in/t.tsv"), schema)
+    expected = {r.line: r.id for r in jobs.valid_typed_lines(lines_df(spark, TYPED, "in/t.tsv")).collect()}
+    got = {r.line: r.id for r in df.collect()}
+    assert got == expected
+    good, rejects, counts = split_rejects(df)
+    n_good = good.count()
+    assert n_good + rejects.count() == len(TYPED)
+    assert counts.get == {"good": n_good, "rejected": len(TYPED) - n_good}
+    reasons = {r.line: r.reason for r in rejects.collect()}
+    assert reasons["6\tfay"] == "fields" and reasons[" 7\tgus\tx"] == "id"
