@@ -91,6 +91,21 @@ class _FilesWriter(DataSourceWriter):
                 out.close()
         return _Written(written)
 
+    def commit(self, messages):
+        """Keep exactly the files of the successful task attempts.
+
+        A task that failed and was retried may have left a partial file in
+        the staging folder (made by this run); it is removed before the
+        folder is published.
+        """
+        keep = {f for m in messages for f in (getattr(m, "files", None) or [])}
+        fs, base = _fs(self.path)
+        import pyarrow.fs as pafs
+
+        for info in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+            if info.type == pafs.FileType.File and info.path not in keep:
+                fs.delete_file(info.path)
+
     def abort(self, messages):
         fs, _ = _fs(self.path)
         for m in messages:
