@@ -62,7 +62,7 @@ SELECT k AS rec_key, shard, row_number() OVER (PARTITION BY shard ORDER BY k) AS
 SHARD_BALANCE_REPORT_SQL = _LINES + """
 , s AS (SELECT k, arg_max(line, (file_path, byte_offset)) AS line FROM l GROUP BY k)
 SELECT (""" + _SHARD.format(k="k", n=16) + """)::INTEGER AS shard, count(*) AS keys,
-       sum(octet_length(encode(line)) + 2) AS bytes
+       CAST(sum(octet_length(encode(line)) + 2) AS BIGINT) AS bytes
 FROM s GROUP BY 1
 """
 
@@ -154,7 +154,7 @@ FROM (SELECT k, count(*) AS n FROM l GROUP BY k) ORDER BY n DESC, k LIMIT 20
 
 KEY_VARIANT_COLLISIONS_SQL = _LINES + """
 , per AS (SELECT k, count(*) AS n FROM l GROUP BY k)
-SELECT lower(trim(k, ' ' || chr(9))) AS norm_key, list_sort(list(k)) AS variants, sum(n) AS lines
+SELECT lower(trim(k, ' ' || chr(9))) AS norm_key, list_sort(list(k)) AS variants, CAST(sum(n) AS BIGINT) AS lines
 FROM per GROUP BY 1 HAVING count(*) >= 2
 """
 
