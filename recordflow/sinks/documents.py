@@ -62,11 +62,12 @@ class _FilesWriter(DataSourceWriter):
                     continue
                 if "/" in name or "\\" in name or name in ("", ".", ".."):
                     raise ValueError(f"document name {name!r} is not a plain file name")
+                # The staging folder is published only after the job, and a
+                # retried attempt rewrites the same name, so files are
+                # written in place.
                 target = f"{base}/{name}{self.suffix}"
-                tmp = f"{base}/.{name}{self.suffix}.{uuid.uuid4().hex[:8]}.tmp"
-                with fs.open_output_stream(tmp) as out:
+                with fs.open_output_stream(target) as out:
                     out.write(bytes(content))
-                fs.move(tmp, target)
                 written.append(target)
             return _Written(written)
         token = uuid.uuid4().hex[:8]
