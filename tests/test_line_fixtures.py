@@ -270,3 +270,20 @@ def test_parse_records_with_a_schema_and_split_rejects(spark):
     assert counts.get == {"good": n_good, "rejected": len(TYPED) - n_good}
     reasons = {r.line: r.reason for r in rejects.collect()}
     assert reasons["6\tfay"] == "fields" and reasons[" 7\tgus\tx"] == "id"
+
+
+def test_stopped_write_leaves_no_partial_output_and_rerun_completes(spark, scratch):
+    from recordflow.operators.layout import shard_by_key
+    from recordflow.sinks.files import write_lines
+
+    df = lines_df(spark, DUPLICATES)
+    out = os.path.join(scratch, "out")
+    jobs.dedup_text(df, out, inputs=[])
+    survivors = shard_by_key(jobs.survivors(df), "rec_key", 1)
+    # The greatest key fails inside the write task, after the other lines were written.
+    stopping = survivors.withColumn("line", F.when(F.col("rec_key") == "solo", F.raise_error(F.lit("stop"))).otherwise(F.col("line")))
+    with pytest.raises(Exception):
+        write_lines(stopping, out, value="line", key=F.lit(""), inputs=[])
+    assert text_of(out) == []
+    jobs.dedup_text(df, out, inputs=[])
+    assert len("".join(text_of(out)).splitlines()) == 7
