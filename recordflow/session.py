@@ -16,13 +16,17 @@ def shared_dir(spark: SparkSession) -> str:
     the setting is required, because a machine-local folder is not visible
     to other executors.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if base:
+        if sc.getCheckpointDir() is None:
+            # The setting is named but not yet applied to this context.
+            sc.setCheckpointDir(base)
         return base.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     base = tempfile.mkdtemp(prefix="recordflow-")
-    spark.sparkContext.setCheckpointDir(base)
+    sc.setCheckpointDir(base)
     return base
 
 
