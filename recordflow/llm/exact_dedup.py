@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bytes of a text's beginning that the second comparison looks at.
+# Characters of a text's beginning that the second comparison looks at.
 PREFIX_CHARS = 64
 
 
@@ -26,11 +26,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     the group's largest id (null if no row of the group has one).
     """
     text = _text(text_col)
-    keys = docs.select(F.col(id_col).alias("_id"), text.alias("_text"), F.octet_length(text).alias("_length"))
+    keys = docs.select(
+        F.col(id_col).alias("_id"), text.alias("_text"), F.octet_length(text).alias("_length"), F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("_prefix")
+    )
     lengths = keys.groupBy("_length").count().where("count > 1").select("_length")
-    alike = keys.join(lengths, "_length", "left_semi").withColumn("_prefix", F.xxhash64(F.substring("_text", 1, PREFIX_CHARS)))
+    # Lengths and prefixes are compared without the texts, which move once at most.
+    alike = keys.select("_length", "_prefix").join(lengths, "_length", "left_semi")
     prefixes = alike.groupBy("_length", "_prefix").count().where("count > 1").select("_length", "_prefix")
-    suspects = alike.join(prefixes, ["_length", "_prefix"], "left_semi")
+    suspects = keys.join(prefixes, ["_length", "_prefix"], "left_semi")
     return (
         suspects.groupBy(F.sha2("_text", 256).alias("text_sha256"))
         .agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))
