@@ -531,7 +531,10 @@ def _millis_of(v) -> int:
             dt = dt.replace(tzinfo=timezone.utc)
         return (dt - _EPOCH) // timedelta(milliseconds=1)
     if isinstance(v, _Obj) and len(v) == 1 and v[0][0] == "$numberLong" and isinstance(v[0][1], str):
-        return int(v[0][1])
+        try:
+            return int(v[0][1])
+        except ValueError as e:
+            raise BsonError("bad $date") from e
     raise BsonError("bad $date")
 
 

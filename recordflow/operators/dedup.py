@@ -49,8 +49,11 @@ def _descending(df: DataFrame, name: str) -> Column:
         return descending_text(F.col(name))
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)):
         return -F.col(name)
-    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return -F.unix_micros(F.col(name).cast("timestamp"))
+    if isinstance(dtype, T.TimestampType):
+        return -F.unix_micros(F.col(name))
+    if isinstance(dtype, (T.DateType, T.TimestampNTZType)):
+        # The interval back to a fixed moment; no time zone takes part.
+        return F.lit("1970-01-01").cast("timestamp_ntz") - F.col(name).cast("timestamp_ntz")
     if isinstance(dtype, T.BinaryType):
         return descending_text(F.hex(F.col(name)))
     raise TypeError(f"cannot order {name} of type {dtype} descending")

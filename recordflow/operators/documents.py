@@ -11,9 +11,12 @@ through a Python function.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import to_arrow_type
 
 from recordflow.functions import bson as codec
 from recordflow.operators.udf import evaluated_once
@@ -131,19 +134,19 @@ def bson_error(col: Column | str) -> Column:
     return _bson_error(F.col(col) if isinstance(col, str) else col)
 
 
-@evaluated_once(PAYLOAD_COLUMNS)
-def _payload_columns(values: pd.Series) -> pd.DataFrame:
+def _payload_rows(values: pa.Array) -> pa.Array:
     rows = []
-    empty = {f.name: None for f in PAYLOAD_COLUMNS.fields}
-    for v in values:
-        if v is None:
-            rows.append(dict(empty, error="no value"))
-            continue
+    for v in values.to_pylist():
         try:
-            rows.append(dict(codec.payload_columns(v), error=None))
+            rows.append({"error": "no value"} if v is None else codec.payload_columns(v))
         except codec.BsonError as e:
-            rows.append(dict(empty, error=str(e)))
-    return pd.DataFrame(rows, columns=[f.name for f in PAYLOAD_COLUMNS.fields])
+            rows.append({"error": str(e)})
+    # Built with explicit types: NaN stays apart from null, and integers keep all 64 bits.
+    return pa.array(rows, to_arrow_type(PAYLOAD_COLUMNS))
+
+
+# Marked so for the reason given in ``evaluated_once``.
+_payload_columns = arrow_udf(_payload_rows, PAYLOAD_COLUMNS).asNondeterministic()
 
 
 def payload_columns(col: Column | str) -> Column:

@@ -10,6 +10,8 @@ never the duplicates.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from recordflow.plans.captures import PAYLOAD_FIELDS
 from recordflow.plans.landing import table
 from recordflow.session import job_dir
 from recordflow.sinks.files import write_lines, write_parquet
+from recordflow.sinks.paths import refuse_overlap
 from recordflow.sources.envelopes import frame_records, frame_records_by_length
 
 
@@ -59,25 +62,29 @@ def last_per_key(records: DataFrame) -> DataFrame:
     return dedup_last(keyed, ["rec_key"])
 
 
-def envelopes_to_json_job(records: DataFrame, output: str, dialect: str = "strict", inputs=()) -> DataFrame:
+def envelopes_to_json_job(
+    records: DataFrame, output: str, dialect: str = "strict", inputs=(), rejected: DataFrame | None = None
+) -> DataFrame:
     """Deduplicate envelopes by key, convert survivors, write BEL-joined lines.
 
     Writes ``output/lines`` (c0..c6 and the JSON joined by BEL, no key, no
     TAB) and ``output/rejects`` (Parquet of rejected survivors with their
     reason). The survivors are converted once and stored in
-    ``output/_converted`` so both outputs read the same result.
+    ``output/_converted-<id>`` so both outputs read the same result.
+    ``rejected`` are envelopes that could not be framed (file_path,
+    byte_offset, error); they are reported with the others.
     """
+    refuse_overlap(records.sparkSession, output, inputs)
     conv = convert_envelopes(last_per_key(records), dialect)
-    stage = f"{output}/_converted"
-    conv.select("rec_key", "file_path", "byte_offset", *FIELD_NAMES, "json", "error").write.mode("overwrite").parquet(stage)
+    stage = f"{output}/_converted-{uuid.uuid4().hex[:12]}"
+    conv.select("rec_key", "file_path", "byte_offset", *FIELD_NAMES, "json", "error").write.parquet(stage)
     stored = records.sparkSession.read.parquet(stage)
     good = stored.where(F.col("error").isNull())
     write_lines(good, f"{output}/lines", value=format_record([F.col(c) for c in FIELD_NAMES] + [F.col("json")]), inputs=inputs)
-    write_parquet(
-        stored.where(F.col("error").isNotNull()).select("rec_key", "file_path", "byte_offset", "error"),
-        f"{output}/rejects",
-        inputs=inputs,
-    )
+    rejects = stored.where(F.col("error").isNotNull()).select("rec_key", "file_path", "byte_offset", "error")
+    if rejected is not None:
+        rejects = rejects.unionByName(rejected.select("file_path", "byte_offset", "error"), allowMissingColumns=True)
+    write_parquet(rejects, f"{output}/rejects", inputs=inputs)
     return good.select(*FIELD_NAMES, "json")
 
 
@@ -99,17 +106,20 @@ def envelopes_to_json_length_framed(spark: SparkSession, tables: str) -> DataFra
     Envelopes that cannot be framed are rejected before deduplication.
     """
     files = envelope_files(spark, tables)
-    recs = frame_records_by_length(files).where(F.col("error").isNull()).drop("error")
+    framed_rows = frame_records_by_length(files)
+    good, bad = framed_rows.where(F.col("error").isNull()).drop("error"), framed_rows.where(F.col("error").isNotNull())
     out = job_dir(spark, "envelopes-to-json-length")
-    return envelopes_to_json_job(recs, out, "strict", inputs=files.inputFiles())
+    return envelopes_to_json_job(good, out, "strict", inputs=files.inputFiles(), rejected=bad)
 
 
 def envelopes_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
     """Surviving envelope per user as Parquet: text fields and exact document bytes."""
     files = envelope_files(spark, tables)
     docs = _documents(last_per_key(frame_records(files)))
-    checked = docs.withColumn("error", F.coalesce(F.col("error"), bson_error(F.col("doc"))))
     out = job_dir(spark, "envelopes-to-parquet")
+    # Both outputs read these rows, so framing and checking run once.
+    docs.withColumn("error", F.coalesce(F.col("error"), bson_error(F.col("doc")))).write.parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
     write_parquet(checked.where(F.col("error").isNull()).select(*FIELD_NAMES, "doc"), f"{out}/envelopes", inputs=files.inputFiles())
     write_parquet(checked.where(F.col("error").isNotNull()).select("rec_key", "file_path", "byte_offset", "error"), f"{out}/rejects", inputs=files.inputFiles())
     return spark.read.parquet(f"{out}/envelopes")

@@ -1,22 +1,23 @@
-"""Incremental upserts: merge each arrival batch into a stored table by key.
-
-The stored table is a series of Parquet snapshots, one per merged batch,
-under ``store/snapshots/<batch>``; a batch counts as merged once its empty
-marker ``store/_committed/<batch>`` exists, written only after its snapshot
-is complete. A rerun after a stop resumes after the last committed batch,
-and a batch that is already committed is skipped, so merging it twice
-changes nothing. Each merge reads the previous snapshot and the batch's
-lines (never the older snapshots), so lineage stays one step long.
-
-Batches are merged in ascending order; the batch ids (arrival days, export
-runs) are read from the data, one small row per batch.
+"""Incremental upserts: merge arriving files into a stored table by key.
+
+The stored table is a series of Parquet snapshots, one per merge, under
+``store/snapshots/<merge>``; ``store/files/<merge>`` lists the input files it
+took in. A merge counts once its empty marker ``store/_committed/<merge>``
+exists, written only after both are complete, so a rerun after a stop takes up
+whatever files are not merged yet.
+
+New files are merged by arrival day or export run, in ascending order. A file
+that arrives late, or for a day that is merged already, is merged like any
+other: survivors are chosen by version and by the line's place in the input,
+never by the order of merging, so the table always equals a full recompute.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import arrival_day, export_run
@@ -33,96 +34,87 @@ def _hfs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_batches(spark: SparkSession, store: str) -> list[str]:
-    """Ids of the batches already merged into the store, ascending."""
+def committed_merges(spark: SparkSession, store: str) -> list[str]:
+    """Names of the merges the store holds, in order."""
     fs, p = _hfs(spark, f"{store}/_committed")
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
-def _commit(spark: SparkSession, store: str, batch: str) -> None:
-    fs, p = _hfs(spark, f"{store}/_committed/{batch}")
-    fs.create(p, True).close()
+def _commit(spark: SparkSession, store: str, merge: str) -> None:
+    fs, p = _hfs(spark, f"{store}/_committed/{merge}")
+    fs.create(p, False).close()
 
 
-def upsert_batches(
+def upsert_files(
     spark: SparkSession,
     lines: DataFrame,
     store: str,
-    batch_of: Callable,
+    batch_of: Callable[[Column], Column],
     merge: Callable[[DataFrame | None, DataFrame, str], DataFrame],
-    max_batches: int | None = None,
 ) -> DataFrame:
-    """Merge every batch of ``lines`` not yet committed; return the current table.
+    """Merge every file of ``lines`` that the store has not taken in; return the current table.
 
-    ``batch_of(file_path)`` gives a line's batch id as a DATE column;
-    ``merge(stored, batch_lines, batch_id)`` returns the next snapshot.
-    ``max_batches`` stops after that many merges (a bounded run).
+    ``batch_of(file_path)`` gives a file's day as a DATE column; files without
+    one are merged first, together. ``merge(stored, new_lines, name)`` returns
+    the next snapshot.
     """
-    tagged = lines.withColumn("_batch", F.date_format(batch_of(F.col("file_path")), "yyyy-MM-dd"))
-    ids = sorted(r[0] for r in tagged.select("_batch").distinct().collect() if r[0] is not None)
-    done = committed_batches(spark, store)
-    last = done[-1] if done else None
-    merged = 0
-    for b in ids:
-        if last is not None and b <= last:
-            continue
-        if max_batches is not None and merged >= max_batches:
-            break
-        stored = spark.read.parquet(f"{store}/snapshots/{last}") if last else None
-        batch = tagged.where(F.col("_batch") == b).drop("_batch")
-        nxt = merge(stored, batch, b)
-        nxt.write.mode("overwrite").parquet(f"{store}/snapshots/{b}")
-        _commit(spark, store, b)
-        last, merged = b, merged + 1
-    if last is None:
-        raise ValueError("no batch has been merged into the store")
-    return spark.read.parquet(f"{store}/snapshots/{last}")
-
-
-def merge_latest(stored: DataFrame | None, batch: DataFrame, batch_id: str) -> DataFrame:
-    """Upsert rule of the landing table: an incoming line replaces the stored one
-    only with a strictly greater version; within the batch the greatest version
-    wins, a tie going to the first line."""
-    incoming = jobs.versioned_lines(batch).select(
-        "rec_key", "file_path", "byte_offset", "line", "version", F.lit(batch_id).cast("date").alias("day"), F.lit(1).alias("_src")
-    )
-    if stored is None:
-        both = incoming
-    else:
-        both = stored.select("rec_key", "file_path", "byte_offset", "line", "version", "day", F.lit(0).alias("_src")).unionByName(incoming)
-    best = dedup_latest(both, ["rec_key"], "version", order=("_src", "file_path", "byte_offset"))
-    return best.drop("_src")
+    done = committed_merges(spark, store)
+    files = lines.select("file_path").distinct()
+    if done:
+        merged = spark.read.parquet(*[f"{store}/files/{m}" for m in done])
+        files = files.join(merged, "file_path", "left_anti")
+    # Kept, as the list must not change while its batches are merged.
+    pending = f"{store}/pending/{uuid.uuid4().hex[:12]}"
+    files.withColumn("batch", batch_of(F.col("file_path"))).write.parquet(pending)
+    files = spark.read.parquet(pending)
+    batches = files.groupBy("batch").agg(F.min("file_path").alias("low"), F.max("file_path").alias("high")).orderBy("batch").collect()
+    for batch, low, high in batches:
+        name = f"{len(done):06d}-{uuid.uuid4().hex[:12]}"
+        own = files.where(F.col("batch").eqNullSafe(F.lit(batch))).select("file_path")
+        own.write.parquet(f"{store}/files/{name}")
+        # The bounds let Parquet skip row groups of other files.
+        new = lines.where(F.col("file_path").between(low, high)).join(own, "file_path", "left_semi").select(*lines.columns)
+        stored = spark.read.parquet(f"{store}/snapshots/{done[-1]}") if done else None
+        merge(stored, new, name).write.parquet(f"{store}/snapshots/{name}")
+        _commit(spark, store, name)
+        done.append(name)
+    if not done:
+        raise ValueError("no file has been merged into the store")
+    return spark.read.parquet(f"{store}/snapshots/{done[-1]}")
+
+
+def merge_latest(stored: DataFrame | None, new: DataFrame, name: str) -> DataFrame:
+    """Upsert rule of the landing table: the greatest version stays, a tie going to the first line of the input."""
+    columns = ["rec_key", "file_path", "byte_offset", "line", "version"]
+    both = jobs.versioned_lines(new).select(*columns)
+    if stored is not None:
+        both = stored.select(*columns).unionByName(both)
+    return dedup_latest(both, ["rec_key"], "version").withColumn("day", arrival_day(F.col("file_path")))
 
 
 def incremental_dedup_upsert(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Merge each arrival day into a stored latest-version table; equals a full recompute."""
     store = store or job_dir(spark, "landing-upsert")
-    table = upsert_batches(spark, landing_lines(spark, tables), store, arrival_day, merge_latest)
+    table = upsert_files(spark, landing_lines(spark, tables), store, arrival_day, merge_latest)
     return table.select("rec_key", "line", "version", "day")
 
 
-def merge_last_valid(store: str):
-    """Upsert rule of the typed table: each valid line overwrites its id's stored row.
+def merge_last_valid(store: str) -> Callable[[DataFrame | None, DataFrame, str], DataFrame]:
+    """Upsert rule of the typed table: the valid line that is last in the input stays for each id.
 
-    Invalid lines of the batch are written to ``store/rejects/<batch>`` with
-    their reason.
+    Invalid lines are written to ``store/rejects/<merge>`` with their reason.
     """
 
-    def merge(stored: DataFrame | None, batch: DataFrame, batch_id: str) -> DataFrame:
-        parsed = jobs.valid_typed_lines(batch)
-        parsed.where(F.col("reason").isNotNull()).select("file_path", "byte_offset", "line", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{store}/rejects/{batch_id}")
-        incoming = parsed.where(F.col("reason").isNull()).select(
-            "id", "file_path", "byte_offset", "line", F.lit(batch_id).cast("date").alias("run"), F.lit(1).alias("_src")
-        )
-        if stored is None:
-            both = incoming
-        else:
-            both = stored.select("id", "file_path", "byte_offset", "line", "run", F.lit(0).alias("_src")).unionByName(incoming)
-        return dedup_last(both, ["id"], order=("_src", "file_path", "byte_offset")).drop("_src")
+    def merge(stored: DataFrame | None, new: DataFrame, name: str) -> DataFrame:
+        columns = ["id", "file_path", "byte_offset", "line"]
+        parsed = jobs.valid_typed_lines(new)
+        parsed.where("reason IS NOT NULL").select("file_path", "byte_offset", "line", "reason").write.parquet(f"{store}/rejects/{name}")
+        both = parsed.where("reason IS NULL").select(*columns)
+        if stored is not None:
+            both = stored.select(*columns).unionByName(both)
+        return dedup_last(both, ["id"]).withColumn("run", export_run(F.col("file_path")))
 
     return merge
 
@@ -130,5 +122,5 @@ def merge_last_valid(store: str):
 def incremental_typed_records_upsert(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Merge each export run's valid records into a stored table by id; equals a full recompute."""
     store = store or job_dir(spark, "typed-upsert")
-    table = upsert_batches(spark, export_lines(spark, tables), store, export_run, merge_last_valid(store))
+    table = upsert_files(spark, export_lines(spark, tables), store, export_run, merge_last_valid(store))
     return table.select("id", "line", "run")

@@ -20,6 +20,7 @@ from recordflow.operators.dedup import dedup_last, dedup_latest
 from recordflow.operators.layout import shard_by_key
 from recordflow.operators.records import parse_records
 from recordflow.sinks.files import write_lines, write_parquet, write_sequence_file
+from recordflow.sinks.paths import known_inputs
 
 
 def keyed_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
@@ -41,6 +42,11 @@ def survivors(lines: DataFrame, latest: bool = False, sep: str = ",", version_se
     return dedup_last(df, ["rec_key"])
 
 
+def _laid_out(rows: DataFrame, key: str, shards: int | None) -> DataFrame:
+    """Rows by shard, or as they are partitioned; sorted by key in each partition."""
+    return rows.sortWithinPartitions(key) if shards is None else shard_by_key(rows, key, shards)
+
+
 def dedup_text(
     lines: DataFrame,
     output: str,
@@ -53,18 +59,16 @@ def dedup_text(
     """Deduplicate lines by key and write them as text.
 
     ``shards=n`` writes ``n`` files by legacy key hash, each sorted by key
-    bytes (``1`` is a total order); ``shards=None`` deduplicates but keeps
-    Spark's own layout and skips the second shuffle; ``shards=0`` runs map
+    bytes (``1`` is a total order); ``shards=None`` sorts within the partitions
+    that the dedup made and skips the second shuffle; ``shards=0`` runs map
     only: no dedup, no sort, every line written as ``key TAB line``.
     """
-    inputs = list(lines.inputFiles()) if inputs is None else list(inputs)
+    inputs = known_inputs(lines, output, inputs)
     if shards == 0:
         out = keyed_lines(lines)
         write_lines(out, output, value="line", key="rec_key", compression=compression, inputs=inputs)
         return
-    out = survivors(lines, latest=latest)
-    if shards is not None:
-        out = shard_by_key(out, "rec_key", shards)
+    out = _laid_out(survivors(lines, latest=latest), "rec_key", shards)
     key = F.lit("") if leading_tab else None
     write_lines(out, output, value="line", key=key, compression=compression, inputs=inputs)
 
@@ -78,10 +82,8 @@ def dedup_sequence_file(
     inputs: Iterable[str] | None = None,
 ) -> None:
     """Deduplicate lines by key and store ``('', line)`` pairs in a SequenceFile."""
-    inputs = list(lines.inputFiles()) if inputs is None else list(inputs)
-    out = survivors(lines, latest=latest)
-    if shards is not None:
-        out = shard_by_key(out, "rec_key", shards)
+    inputs = known_inputs(lines, output, inputs)
+    out = _laid_out(survivors(lines, latest=latest), "rec_key", shards)
     write_sequence_file(out, output, value="line", compression=compression, inputs=inputs)
 
 
@@ -105,17 +107,17 @@ def records_to_sequence_file(
     shards: int | None = 1,
     compression: str | None = None,
     inputs: Iterable[str] | None = None,
-) -> None:
+) -> DataFrame:
     """Validate typed lines, keep the last valid line per id, store original lines.
 
     Files are sorted by the id's decimal text as bytes (``'10'`` before
-    ``'2'``): ids are keyed and sorted as text.
+    ``'2'``): ids are keyed and sorted as text. Returns the rejected lines
+    ``(file_path, byte_offset, line, reason)`` as a lazy DataFrame.
     """
-    inputs = list(lines.inputFiles()) if inputs is None else list(inputs)
+    inputs = known_inputs(lines, output, inputs)
     out = typed_survivors(lines).withColumn("id_text", F.col("id").cast("string"))
-    if shards is not None:
-        out = shard_by_key(out, "id_text", shards)
-    write_sequence_file(out, output, value="line", compression=compression, inputs=inputs)
+    write_sequence_file(_laid_out(out, "id_text", shards), output, value="line", compression=compression, inputs=inputs)
+    return valid_typed_lines(lines).where(F.col("reason").isNotNull()).select("file_path", "byte_offset", "line", "reason")
 
 
 TRIPLE_SCHEMA = T.StructType([T.StructField(n, T.StringType(), False) for n in ("x", "y", "z")])
@@ -143,7 +145,7 @@ def text_to_parquet(
     row, and no earlier line of the key takes its place. Returns the
     rejects ``(rec_key, line, reason)`` as a lazy DataFrame.
     """
-    inputs = list(lines.inputFiles()) if inputs is None else list(inputs)
+    inputs = known_inputs(lines, output, inputs)
     parsed = split_triples(survivors(lines))
     good = parsed.where(F.col("reason").isNull()).select(*TRIPLE_SCHEMA.fieldNames())
     write_parquet(good, output, required_columns=TRIPLE_SCHEMA.fieldNames(), compression=compression, inputs=inputs)

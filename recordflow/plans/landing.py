@@ -24,7 +24,6 @@ from recordflow.functions.text import (
     utf8_length,
 )
 from recordflow.operators.dedup import dedup_latest
-from recordflow.operators import layout
 from recordflow.operators.layout import rank_in_shard
 from recordflow.operators.scan import running_max_before
 from recordflow.plans import jobs
@@ -57,7 +56,7 @@ def dedup_lines_last(spark: SparkSession, tables: str, shards: int = 1) -> DataF
     return _text_back(spark, out)
 
 
-def dedup_lines_latest(spark: SparkSession, tables: str, shards: int = 1) -> DataFrame:
+def dedup_lines_latest(spark: SparkSession, tables: str, shards: int | None = None) -> DataFrame:
     """Greatest-version line per key (ties to the first), written as sorted text."""
     out = job_dir(spark, "dedup-lines-latest")
     jobs.dedup_text(landing_lines(spark, tables), out, shards=shards, latest=True)
@@ -65,7 +64,7 @@ def dedup_lines_latest(spark: SparkSession, tables: str, shards: int = 1) -> Dat
     return back.withColumn("version", line_version(F.col("line")))
 
 
-def dedup_lines_latest_sequence_file(spark: SparkSession, tables: str, shards: int = 1) -> DataFrame:
+def dedup_lines_latest_sequence_file(spark: SparkSession, tables: str, shards: int | None = None) -> DataFrame:
     """Greatest-version line per key stored as ``('', line)`` SequenceFile pairs."""
     out = job_dir(spark, "dedup-lines-latest-seq")
     jobs.dedup_sequence_file(landing_lines(spark, tables), out, shards=shards, latest=True)
@@ -100,7 +99,7 @@ def compressed_dedup_outputs(spark: SparkSession, tables: str) -> DataFrame:
     inputs = lines.inputFiles()
     surv = jobs.survivors(lines).select("rec_key", "line")
     write_parquet(surv, f"{root}/parquet", compression="snappy", inputs=inputs)
-    ordered = layout.shard_by_key(spark.read.parquet(f"{root}/parquet"), "rec_key", 1)
+    ordered = spark.read.parquet(f"{root}/parquet").sortWithinPartitions("rec_key")
     write_lines(ordered, f"{root}/text", value="line", key=F.lit(""), compression="bzip2", inputs=inputs)
     write_sequence_file(ordered, f"{root}/sequence", value="line", compression="bzip2", inputs=inputs)
     return _text_back(spark, f"{root}/text")
@@ -119,7 +118,7 @@ def multi_format_export(spark: SparkSession, tables: str) -> DataFrame:
     inputs = lines.inputFiles()
     surv = jobs.survivors(lines).select("rec_key", "line")
     write_parquet(surv, f"{staged}/parquet", inputs=inputs)
-    ordered = layout.shard_by_key(spark.read.parquet(f"{staged}/parquet"), "rec_key", 1)
+    ordered = spark.read.parquet(f"{staged}/parquet").sortWithinPartitions("rec_key")
     write_lines(ordered, f"{staged}/text", value="line", key=F.lit(""), inputs=inputs)
     write_sequence_file(ordered, f"{staged}/sequence", value="line", inputs=inputs)
     _mark_success(spark, staged)
@@ -215,10 +214,10 @@ def dedup_latest_parsed_time(spark: SparkSession, tables: str) -> DataFrame:
     lines = jobs.versioned_lines(landing_lines(spark, tables))
     v = F.col("version")
     t = (
-        F.when(v.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss")))
-        .when(v.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_timestamp(v, F.lit("yyyy-MM-dd")))
+        F.when(v.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), v.try_cast("timestamp_ntz"))
+        .when(v.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), v.try_cast("timestamp_ntz"))
     )
-    df = lines.select("rec_key", "file_path", "byte_offset", "line", t.cast("timestamp_ntz").alias("version_time"))
+    df = lines.select("rec_key", "file_path", "byte_offset", "line", t.alias("version_time"))
     return dedup_latest(df, ["rec_key"], "version_time").select("rec_key", "line", "version_time")
 
 
@@ -426,14 +425,3 @@ def dedup_lines_sharded(spark: SparkSession, tables: str, shards: int = 16) -> D
     line = F.expr("substr(value, 2)")
     part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int")
     return spark.read.text(out).select(record_key(line).alias("rec_key"), line.alias("line"), part.alias("shard"))
-
-
-def dedup_text_files(spark: SparkSession, folder: str, shards: int = 1) -> DataFrame:
-    """The text dedup job end to end: read a folder of comma-separated text files
-    line by line (byte-range splits), keep the last line per key, write sorted
-    ``TAB line`` text, and return the output read back."""
-    from recordflow.sources.lines import read_lines
-
-    out = job_dir(spark, "dedup-text-files")
-    jobs.dedup_text(read_lines(spark, folder), out, shards=shards, inputs=[folder])
-    return _text_back(spark, out)

@@ -24,7 +24,7 @@ def export_lines(spark: SparkSession, tables: str) -> DataFrame:
     return table(spark, tables, "typed_lines").select("file_path", "byte_offset", "line")
 
 
-def records_to_sequence_file(spark: SparkSession, tables: str, shards: int = 1) -> DataFrame:
+def records_to_sequence_file(spark: SparkSession, tables: str, shards: int | None = None) -> DataFrame:
     """Last valid line per id, stored as ``('', line)`` in a SequenceFile; read back."""
     out = job_dir(spark, "records-to-seq")
     jobs.records_to_sequence_file(export_lines(spark, tables), out, shards=shards)

@@ -153,7 +153,12 @@ def write_files(
     roll_bytes: int = ROLL_BYTES,
     inputs=(),
 ) -> None:
-    """Write one file per row named ``<name><suffix>``, or part files when ``name`` is None."""
+    """Write one file per row named ``<name><suffix>``, or part files when ``name`` is None.
+
+    Raises ``ValueError`` before anything is written if a document with content
+    has no name, or two have the same: one file would replace the other. Rows
+    without content are no documents and get no file.
+    """
     spark = df.sparkSession
     refuse_overlap(spark, path, inputs)
     _register(spark)
@@ -165,6 +170,10 @@ def write_files(
         n = F.col(name) if isinstance(name, str) else name
         rows = df.select(n.cast("string").alias("name"), c.cast("binary").alias("content"))
         layout = "named"
+        clashes = rows.where("content IS NOT NULL").groupBy("name").count().where("name IS NULL OR count > 1")
+        clash = clashes.first()
+        if clash:
+            raise ValueError(f"{clash['count']} documents are named {clash['name']!r}; names must be given and unique")
     staged = staging_path(path)
     try:
         (
@@ -193,7 +202,9 @@ def write_json_documents(df: DataFrame, path: str, json: str = "json", name: str
     """JSON documents as ``<name>.json`` files, or JSON Lines part files by default."""
     if name is None:
         refuse_overlap(df.sparkSession, path, inputs)
-        df.select(F.col(json).alias("value")).write.mode("overwrite").text(path)
+        staged = staging_path(path)
+        df.select(F.col(json).alias("value")).write.text(staged)
+        replace_with(df.sparkSession, staged, path)
         return
     write_files(df, path, F.encode(F.col(json), "UTF-8"), name, suffix=".json", inputs=inputs)
 

@@ -1,10 +1,10 @@
 """Text, SequenceFile and Parquet sinks.
 
 Every sink replaces a previous output at its path and refuses a path that
-overlaps one of ``inputs``. Spark's file commit protocol writes task output
-under ``_temporary`` and publishes it only when the whole job succeeds, so a
-failed or stopped job leaves no partial part files visible, and a failure
-is raised rather than reported as success.
+overlaps one of ``inputs``. Output is written to a fresh folder beside its
+target and moved into place once the whole job has succeeded, so a failed or
+stopped job leaves the previous output as it was, and a failure is raised
+rather than reported as success.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.sinks.paths import refuse_overlap, replace_with, staging_path
+from recordflow.sinks.paths import drop_empty_part, refuse_overlap, replace_with, staging_path
 
 TEXT = "org.apache.hadoop.io.Text"
 SEQUENCE_OUTPUT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
@@ -52,19 +52,12 @@ def write_lines(
     refuse_overlap(df.sparkSession, path, inputs)
     v = F.coalesce(_col(value), F.lit(""))
     out = v if key is None else F.concat(F.coalesce(_col(key), F.lit("")), F.lit("\t"), v)
-    writer = df.select(out.alias("value")).write.mode("overwrite")
+    writer, staged = df.select(out.alias("value")).write, staging_path(path)
     if compression:
         writer = writer.option("compression", compression)
-    writer.text(path)
-
-
-def read_keyed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``key TAB value`` text back as ``(key, value)``, split at the first TAB."""
-    df = spark.read.text(path)
-    return df.select(
-        F.substring_index("value", "\t", 1).alias("key"),
-        F.expr("substr(value, length(substring_index(value, '\t', 1)) + 2)").alias("value"),
-    )
+    writer.text(staged)
+    drop_empty_part(df.sparkSession, staged)
+    replace_with(df.sparkSession, staged, path)
 
 
 def write_sequence_file(
@@ -146,11 +139,12 @@ def write_parquet(
             cols.append(F.coalesce(F.col(f.name), F.raise_error(F.lit(f"null value in required column {f.name}")), lit).alias(f.name))
         else:
             cols.append(F.col(f.name))
-    writer = df.select(*cols).write.mode("overwrite").option("compression", compression)
+    writer, staged = df.select(*cols).write.option("compression", compression), staging_path(path)
     if block_size is not None:
         writer = writer.option("parquet.block.size", str(block_size))
     if page_size is not None:
         writer = writer.option("parquet.page.size", str(page_size))
     if dictionary is not None:
         writer = writer.option("parquet.enable.dictionary", str(dictionary).lower())
-    writer.parquet(path)
+    writer.parquet(staged)
+    replace_with(df.sparkSession, staged, path)

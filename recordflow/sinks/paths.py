@@ -1,9 +1,10 @@
 """Output path rules shared by every sink.
 
-A job must never write where it reads: Spark's overwrite deletes the target
-before the new files exist, so an output folder that contains, or lies
-inside, an input would destroy the input. Paths are compared after Hadoop
-qualifies them (scheme, authority, absolute path).
+A job must never write where it reads: an output folder that contains, or lies
+inside, an input would take the input's place. Paths are compared after Hadoop
+qualifies them (scheme, authority, absolute path). Outputs are staged beside
+their target and moved into place once complete, so a failed run keeps the
+previous output.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -74,17 +75,43 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> N
             raise OverlappingPathError(f"output {out} lies inside input folder {folder}")
 
 
+def known_inputs(df: DataFrame, output: str, inputs: Iterable[str] | None) -> list[str]:
+    """The paths that ``df`` reads: ``inputs`` if given, else the files Spark lists for it.
+
+    Some sources list no files. An ``output`` that exists could then be the
+    input itself, so it is refused until the caller names the inputs.
+    """
+    found = list(df.inputFiles()) if inputs is None else list(inputs)
+    if not found and inputs is None:
+        fs, target = _jvm_fs(df.sparkSession, output)
+        if fs.exists(target):
+            raise OverlappingPathError(f"{output} exists and may be the input; name the input paths with inputs=")
+    return found
+
+
+def drop_empty_part(spark: SparkSession, staged: str) -> None:
+    """Remove the empty file that Spark writes for an empty first partition, if others hold rows.
+
+    ``staged`` is a folder that this run has just written.
+    """
+    fs, folder = _jvm_fs(spark, staged)
+    parts = [s for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
+    for status in parts:
+        if status.getLen() == 0 and len(parts) > 1:
+            fs.delete(status.getPath(), False)
+
+
 def staging_path(output: str) -> str:
     """A fresh sibling folder of ``output`` to stage a write before it replaces ``output``."""
     return f"{output.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
 
 
 def replace_with(spark: SparkSession, staged: str, output: str) -> None:
-    """Move a finished staged output into place, replacing an earlier output.
+    """Move a finished staged output into place of an earlier one.
 
     Only a folder that a previous job finished (it holds ``_SUCCESS``) is
-    replaced; any other existing path is refused, so user data is never
-    removed. The staged folder was made by this run.
+    replaced; any other existing path is refused. The earlier output is kept
+    beside the new one as ``<output>.replaced-<id>``, for its owner to remove.
     """
     fs, target = _jvm_fs(spark, output)
     jvm = spark.sparkContext._jvm
@@ -93,7 +120,8 @@ def replace_with(spark: SparkSession, staged: str, output: str) -> None:
         marker = jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")
         if not fs.exists(marker):
             raise FileExistsError(f"{output} exists and is not a finished job output; not replacing it")
-        if not fs.delete(target, True):
-            raise OSError(f"could not remove the previous output {output}")
+        aside = jvm.org.apache.hadoop.fs.Path(f"{output.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")
+        if not fs.rename(target, aside):
+            raise OSError(f"could not move the previous output {output} aside")
     if not fs.rename(staged_path, target):
         raise OSError(f"could not move {staged} to {output}")

@@ -1,13 +1,25 @@
-"""Per-batch upserts: equal to a full recompute, resumable, and idempotent per batch."""
+"""Upserts by file: equal to a full recompute whatever arrives when, resumable, and idempotent."""
 
 from __future__ import annotations
 
 import os
 
-from recordflow.functions.text import arrival_day
+import pytest
+from pyspark.sql import functions as F
+
+from recordflow.functions.text import arrival_day, export_run
 from recordflow.plans import jobs
-from recordflow.plans.incremental import committed_batches, merge_latest, upsert_batches
-from tests.conftest import rows_of
+from recordflow.plans.incremental import (
+    committed_merges,
+    incremental_dedup_upsert,
+    incremental_typed_records_upsert,
+    merge_last_valid,
+    merge_latest,
+    upsert_files,
+)
+from recordflow.plans.landing_sql import INCREMENTAL_DEDUP_UPSERT_SQL
+from recordflow.plans.typed_sql import INCREMENTAL_TYPED_RECORDS_UPSERT_SQL
+from tests.conftest import duck_rows, rows_of
 
 
 def day_lines(spark):
@@ -24,30 +36,62 @@ def day_lines(spark):
     return spark.createDataFrame(rows, "file_path string, byte_offset bigint, line string")
 
 
+def latest(lines):
+    return rows_of(jobs.survivors(lines, latest=True).select("rec_key", "line", "version"))
+
+
 def test_upsert_equals_full_recompute(spark, scratch):
     lines = day_lines(spark)
-    store = os.path.join(scratch, "store")
-    table = upsert_batches(spark, lines, store, arrival_day, merge_latest)
-    got = rows_of(table.select("rec_key", "line", "version"))
-    want = rows_of(jobs.survivors(lines, latest=True).select("rec_key", "line", "version"))
-    assert got == want
+    table = upsert_files(spark, lines, os.path.join(scratch, "store"), arrival_day, merge_latest)
+    assert rows_of(table.select("rec_key", "line", "version")) == latest(lines)
     days = {r.rec_key: str(r.day) for r in table.collect()}
     assert days == {"a": "2015-01-03", "b": "2015-01-01", "c": "2015-01-02", "": "2015-01-03"}
 
 
+def test_late_days_and_late_files_are_merged(spark, scratch):
+    lines, store = day_lines(spark), os.path.join(scratch, "store")
+    late = spark.createDataFrame(
+        [("landing/dt=2015-01-03/p9.csv", 0, "c,9\x7f2015-01-09"), ("landing/manual/p0.csv", 0, "d,1\x7f2015-01-01")], lines.schema
+    )
+    upsert_files(spark, lines.where(~F.col("file_path").contains("2015-01-02")), store, arrival_day, merge_latest)
+    table = upsert_files(spark, lines.unionByName(late), store, arrival_day, merge_latest)
+    assert rows_of(table.select("rec_key", "line", "version")) == latest(lines.unionByName(late))
+    assert len(committed_merges(spark, store)) == 5
+
+
+def test_late_export_runs_are_merged(spark, scratch):
+    rows = [(f"exports/run=2015010{d}/r.tsv", n, f"{n}\tname\tday {d}") for d in (1, 2, 3) for n in range(d, 6)] + [("exports/run=20150102/r.tsv", 90, "x\ty")]
+    lines, store = spark.createDataFrame(rows, "file_path string, byte_offset bigint, line string"), os.path.join(scratch, "store")
+    upsert_files(spark, lines.where(~F.col("file_path").contains("20150102")), store, export_run, merge_last_valid(store))
+    table = upsert_files(spark, lines, store, export_run, merge_last_valid(store))
+    assert rows_of(table.select("id", "line")) == rows_of(jobs.typed_survivors(lines).select("id", "line"))
+    assert [r.line for r in spark.read.parquet(f"{store}/rejects/*").collect()] == ["x\ty"]
+
+
 def test_resume_after_a_stop_and_repeat_is_a_no_op(spark, scratch):
-    lines = day_lines(spark)
-    store = os.path.join(scratch, "store")
-    upsert_batches(spark, lines, store, arrival_day, merge_latest, max_batches=1)
-    assert committed_batches(spark, store) == ["2015-01-01"]
-    table = upsert_batches(spark, lines, store, arrival_day, merge_latest)
-    assert committed_batches(spark, store) == ["2015-01-01", "2015-01-02", "2015-01-03"]
-    again = upsert_batches(spark, lines, store, arrival_day, merge_latest)
-    full = jobs.survivors(lines, latest=True).select("rec_key", "line", "version")
-    assert rows_of(table.select("rec_key", "line", "version")) == rows_of(full)
+    lines, store, calls = day_lines(spark), os.path.join(scratch, "store"), []
+
+    def stopping(stored, new, name):
+        calls.append(name)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return merge_latest(stored, new, name)
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert_files(spark, lines, store, arrival_day, stopping)
+    assert committed_merges(spark, store) == calls[:1]
+    table = upsert_files(spark, lines, store, arrival_day, merge_latest)
+    assert len(committed_merges(spark, store)) == 3
+    again = upsert_files(spark, lines, store, arrival_day, merge_latest)
+    assert rows_of(table.select("rec_key", "line", "version")) == latest(lines)
     assert rows_of(again) == rows_of(table)
 
 
+def test_queries_equal_sql(spark, sf01):
+    assert rows_of(incremental_dedup_upsert(spark, sf01)) == duck_rows(sf01, INCREMENTAL_DEDUP_UPSERT_SQL)
+    assert rows_of(incremental_typed_records_upsert(spark, sf01)) == duck_rows(sf01, INCREMENTAL_TYPED_RECORDS_UPSERT_SQL)
+
+
 def test_merging_a_day_twice_changes_nothing(spark):
     lines = day_lines(spark)
     once = merge_latest(None, lines, "2015-01-03")

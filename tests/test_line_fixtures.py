@@ -272,7 +272,7 @@ def test_parse_records_with_a_schema_and_split_rejects(spark):
     assert reasons["6\tfay"] == "fields" and reasons[" 7\tgus\tx"] == "id"
 
 
-def test_stopped_write_leaves_no_partial_output_and_rerun_completes(spark, scratch):
+def test_stopped_write_keeps_the_previous_output_and_rerun_completes(spark, scratch):
     from recordflow.operators.layout import shard_by_key
     from recordflow.sinks.files import write_lines
 
@@ -284,6 +284,7 @@ def test_stopped_write_leaves_no_partial_output_and_rerun_completes(spark, scrat
     stopping = survivors.withColumn("line", F.when(F.col("rec_key") == "solo", F.raise_error(F.lit("stop"))).otherwise(F.col("line")))
     with pytest.raises(Exception):
         write_lines(stopping, out, value="line", key=F.lit(""), inputs=[])
-    assert text_of(out) == []
+    # The previous output stays whole until a run succeeds.
+    assert len("".join(text_of(out)).splitlines()) == 7
     jobs.dedup_text(df, out, inputs=[])
     assert len("".join(text_of(out)).splitlines()) == 7
