@@ -67,6 +67,6 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.struct("*").alias("row"), F.sha2(_text(text_col), 256).alias("text_sha256"))
     marked = rows.join(duplicate_groups(docs, id_col, text_col), "text_sha256", "left")
-    alone = marked.where("group_size IS NULL")
-    last = marked.where(F.col("group_size").isNotNull() & F.col("row")[id_col].eqNullSafe(F.col("keep_id")))
-    return alone.unionByName(last.dropDuplicates(["text_sha256"])).select("row.*")
+    last = marked.where(F.col("group_size").isNull() | F.col("row")[id_col].eqNullSafe(F.col("keep_id")))
+    # Only rows that repeat both id and text still share a hash.
+    return last.dropDuplicates(["text_sha256"]).select("row.*")
