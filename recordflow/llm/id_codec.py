@@ -2,8 +2,8 @@
 
 Many blocks are coded side by side with numpy, one id of each at a time. For
 every id the two last ids (order 2) and the last one (order 1) each propose the
-id that followed them before. Whether a proposal holds is a binary decision
-whose probability mixes two adaptive estimates; an id that neither proposes is
+id that followed them before, with a confidence learned from how such proposals
+did. The two are mixed with adaptive weights; an id that neither proposes is
 coded by adaptive frequencies of its high and low byte (order 0). Every block
 starts from an empty model and carries a checksum, so it can be read alone.
 """
@@ -16,135 +16,132 @@ import numpy as np
 
 # Ids in a block; a shorter one ends a run.
 BLOCK_IDS = 1024
-# Blocks coded side by side, at about 35 KB each.
-LANES = 4096
-_SLOTS = 2048
+# Blocks coded side by side, at about 20 KB each.
+LANES = 2048
+# Proposals that a block remembers for each order.
+_SLOTS = 1024
+# First confidence in a proposal: none made yet, made once, and held once or more often in a row.
+_CONFIDENCE = (0.004, 0.3, 0.6, 0.8)
 _TOTAL = 1 << 16
-_REFRESH = 32
+# Ids between two updates of the order-0 frequencies.
+_REFRESH = 64
 _HEADER = np.dtype([("ids", "<u4"), ("crc", "<u4")])
-_LOW = np.uint64((1 << 48) - 1)
-_WORD = np.uint64(16)
-_TOP = np.uint64(32)
-_BOTTOM = np.uint64(1 << 32)
 
 
 class _Model:
-    """Predictions for ``n`` blocks; only the first ``k`` lanes are in use at a time."""
+    """Predictions for ``n`` blocks; only the first ``k`` are in use at a time.
+
+    Tables are flat, with the entries of a block next to each other. Order 1
+    comes first, then order 2.
+    """
 
     def __init__(self, n: int):
         self.lane = np.arange(n)
-        self.next = np.zeros((2, n, _SLOTS), dtype=np.int32) - 1
-        self.last = np.zeros((2, n), dtype=np.int64)
-        # Two estimates for each decision: by the proposal's record, and by the lane's recent luck.
-        self.record = np.full((2, n, 4), 0.3)
-        self.trust = np.zeros((2, n, _SLOTS), dtype=np.int8)
-        self.luck = np.full((2, n), 0.3)
-        self.weight = np.full((2, n), 0.5)
-        self.counts = np.ones((2, n, 256), dtype=np.int32)
-        self.bounds = np.zeros((2, n, 257), dtype=np.int64)
+        # Proposed id times 4, plus its place in _CONFIDENCE.
+        self.known = np.zeros((2, n * _SLOTS), dtype=np.int32)
+        self.confidence = np.tile(np.array(_CONFIDENCE, dtype=np.float32), (2, n))
+        self.weight = np.full(n, 0.5, dtype=np.float32)
+        self.last, self.before = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
+        self.counts = np.ones((2, n * 256), dtype=np.int32)
+        # Frequent ids have low numbers in a byte-pair vocabulary.
+        self.counts[0] += np.tile(400 // (np.arange(256, dtype=np.int32) + 4), n)
+        self.bounds = np.zeros((2, n, 257), dtype=np.int32)
         self.steps = 0
 
-    def begin(self, k: int) -> None:
-        """Prepare the next id of the first ``k`` lanes."""
+    def predict(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Shares, out of 65536, of the order-2 proposal, and of both proposals, for the next id."""
         if self.steps % _REFRESH == 0:
-            sums = np.cumsum(self.counts[:, :k], axis=2, dtype=np.int64)
-            self.bounds[:, :k, 1:] = sums * (_TOTAL - 256) // sums[:, :, -1:] + np.arange(1, 257)
+            sums = np.cumsum(self.counts.reshape(2, -1, 256)[:, :k], axis=2, dtype=np.int32)
+            scale = np.float32(_TOTAL - 256) / sums[:, :, -1:].astype(np.float32)
+            self.bounds[:, :k, 1:] = (sums * scale).astype(np.int32) + np.arange(1, 257, dtype=np.int32)
         self.steps += 1
-        last, before = self.last[0, :k], self.last[1, :k]
-        self.slot = [(last * 31 + before * 1009) % _SLOTS, last % _SLOTS]
-        self.proposed = [self.next[o, self.lane[:k], self.slot[o]] for o in (0, 1)]
-
-    def chance(self, order: int, lanes: np.ndarray) -> np.ndarray:
-        """Probability, out of 65536, that the proposal of ``order`` holds."""
-        trust = self.trust[order, lanes, self.slot[order][lanes]]
-        self.seen = self.record[order, lanes, trust], self.luck[order, lanes], trust
-        weight = self.weight[order, lanes]
-        mixed = self.seen[0] * weight + self.seen[1] * (1 - weight)
-        return np.clip((mixed * _TOTAL).astype(np.int64), 64, _TOTAL - 64)
-
-    def learn(self, order: int, lanes: np.ndarray, held: np.ndarray) -> None:
-        record, luck, trust = self.seen
-        likely = np.where(held, record, 1 - record) * self.weight[order, lanes]
-        other = np.where(held, luck, 1 - luck) * (1 - self.weight[order, lanes])
-        self.weight[order, lanes] = np.clip(likely / (likely + other), 0.05, 0.95)
-        self.record[order, lanes, trust] = np.clip(record + (held - record) / 16, 0.002, 0.998)
-        self.luck[order, lanes] = np.clip(luck + (held - luck) / 16, 0.002, 0.998)
-
-    def end(self, k: int, ids: np.ndarray, new: np.ndarray) -> None:
+        lane, last = self.lane[:k], self.last[:k]
+        self.slots = [lane * _SLOTS + (s & (_SLOTS - 1)) for s in (last, last * 31 + self.before[:k] * 1009)]
+        known = [table.take(at) for table, at in zip(self.known, self.slots, strict=True)]
+        self.proposed = [x >> 2 for x in known]
+        self.trust = [x & 3 for x in known]
+        self.sure = [table.take(lane * 4 + t) for table, t in zip(self.confidence, self.trust, strict=True)]
+        second = self.sure[1] * self.weight[:k]
+        both = second + self.sure[0] * (1 - self.weight[:k])
+        share = np.where(self.proposed[0] == self.proposed[1], both, second)
+        return (share * _TOTAL).astype(np.int64), (both * _TOTAL).astype(np.int64)
+
+    def learn(self, k: int, ids: np.ndarray, new: np.ndarray) -> None:
         """Learn the ids just coded; ``new`` are the lanes where no proposal held."""
-        lane = self.lane[:k]
+        fit = []
         for order in (0, 1):
-            at = self.slot[order]
-            trust = self.trust[order, lane, at]
-            self.trust[order, lane, at] = np.where(self.proposed[order] == ids, np.minimum(trust + 1, 3), 0)
-            self.next[order, lane, at] = ids
-        self.counts[0, new, ids[new] >> 8] += 24
-        self.counts[1, new, ids[new] & 255] += 24
-        self.last[1, :k] = self.last[0, :k]
-        self.last[0, :k] = ids
+            held, sure, trust = self.proposed[order] == ids, self.sure[order], self.trust[order]
+            self.confidence[order][self.lane[:k] * 4 + trust] = np.clip(sure + (held - sure) * np.float32(0.06), 0.002, 0.99)
+            self.known[order][self.slots[order]] = ids * 4 + np.where(held, np.minimum(trust + 1, 3), 1)
+            fit.append(np.where(held, sure, 1 - sure))
+        second = self.weight[:k] * fit[1]
+        self.weight[:k] = np.clip(second / (second + (1 - self.weight[:k]) * fit[0]), 0.1, 0.9)
+        self.counts[0][new * 256 + (ids[new] >> 8)] += 24
+        self.counts[1][new * 256 + (ids[new] & 255)] += 24
+        self.before[:k] = self.last[:k]
+        self.last[:k] = ids
 
 
 class _Writer:
+    """Intervals of up to 48 bits, of which 16-bit words are written once they are narrow.
+
+    A word is kept with its carry, which is added to the words before it at the end.
+    """
+
     def __init__(self, n: int, steps: int):
-        self.low = np.zeros(n, dtype=np.uint64)
-        self.range = np.full(n, _LOW, dtype=np.uint64)
-        self.words = np.zeros((n, 5 * steps + 8), dtype="<u2")
+        self.low = np.zeros(n, dtype=np.int64)
+        self.range = np.full(n, 1 << 48, dtype=np.int64)
+        self.words = np.zeros((3 * steps + 2, n), dtype=np.int32)
         self.size = np.zeros(n, dtype=np.int64)
 
     def put(self, lanes: np.ndarray, start: np.ndarray, width: np.ndarray) -> None:
-        part = self.range[lanes] >> _WORD
-        self.low[lanes] += start.astype(np.uint64) * part
-        self.range[lanes] = part * width.astype(np.uint64)
-        for lanes in _settle(self, lanes):
-            self.words[lanes, self.size[lanes]] = (self.low[lanes] >> _TOP) & np.uint64(0xFFFF)
-            self.size[lanes] += 1
+        part = self.range[lanes] >> 16
+        low, wide = self.low[lanes] + start * part, part * width
+        narrow = np.flatnonzero(wide < 1 << 32)
+        due = lanes[narrow]
+        self.words[self.size[due], due] = low[narrow] >> 32
+        self.size[due] += 1
+        low[narrow] = (low[narrow] & 0xFFFFFFFF) << 16
+        wide[narrow] <<= 16
+        self.low[lanes], self.range[lanes] = low, wide
 
     def close(self) -> list[bytes]:
-        for shift in (32, 16, 0):
-            self.words[np.arange(len(self.low)), self.size] = (self.low >> np.uint64(shift)) & np.uint64(0xFFFF)
-            self.size += 1
-        return [w[:n].tobytes() for w, n in zip(self.words, self.size, strict=True)]
+        # The interval holds a number whose later words are all zero.
+        self.words[self.size, np.arange(len(self.low))] = (self.low + 0xFFFFFFFF) >> 32
+        for row in range(int(self.size.max()), 0, -1):
+            self.words[row - 1] += self.words[row] >> 16
+        words = self.words[: int(self.size.max()) + 1].T.astype("<u2")
+        return [w[: n + 1].tobytes() for w, n in zip(words, self.size.tolist(), strict=True)]
 
 
 class _Reader:
+    """Follows the intervals of :class:`_Writer`; ``code`` is counted from the start of the interval."""
+
     def __init__(self, payloads: list[bytes]):
-        n = len(payloads)
         words = [np.frombuffer(p, dtype="<u2") for p in payloads]
-        self.words = np.zeros((n, max(map(len, words)) + 8), dtype=np.uint64)
-        for row, w in zip(self.words, words, strict=True):
+        self.stride = max(map(len, words)) + 4
+        table = np.zeros((len(words), self.stride), dtype=np.int64)
+        for row, w in zip(table, words, strict=True):
             row[: len(w)] = w
-        self.low = np.zeros(n, dtype=np.uint64)
-        self.range = np.full(n, _LOW, dtype=np.uint64)
-        self.code = (self.words[:, 0] << _TOP) | (self.words[:, 1] << _WORD) | self.words[:, 2]
-        self.size = np.full(n, 3)
+        self.code = (table[:, 0] << 32) | (table[:, 1] << 16) | table[:, 2]
+        self.range = np.full(len(words), 1 << 48, dtype=np.int64)
+        self.words = table.reshape(-1)
+        self.next = np.arange(len(words)) * self.stride + 3
 
     def peek(self, lanes: np.ndarray) -> np.ndarray:
-        part = self.range[lanes] >> _WORD
-        return np.minimum(((self.code[lanes] - self.low[lanes]) & _LOW) // part, np.uint64(_TOTAL - 1)).astype(np.int64)
+        # Exact: both numbers have fewer than 53 bits, and the quotient has 16.
+        return (self.code[lanes] / (self.range[lanes] >> 16)).astype(np.int64)
 
     def take(self, lanes: np.ndarray, start: np.ndarray, width: np.ndarray) -> None:
-        part = self.range[lanes] >> _WORD
-        self.low[lanes] += start.astype(np.uint64) * part
-        self.range[lanes] = part * width.astype(np.uint64)
-        for lanes in _settle(self, lanes):
-            self.code[lanes] = ((self.code[lanes] << _WORD) & _LOW) | self.words[lanes, self.size[lanes]]
-            self.size[lanes] += 1
-
-
-def _settle(coder: _Writer | _Reader, lanes: np.ndarray):
-    """Shift out the words of ``low`` that no longer change; yields the lanes before each shift."""
-    while len(lanes):
-        low, wide = coder.low[lanes], coder.range[lanes]
-        fixed = ((low ^ (low + wide)) >> _TOP) == 0
-        narrow = ~fixed & (wide < _BOTTOM)
-        # A narrow interval across a word boundary is cut at that boundary.
-        wide[narrow] = (_BOTTOM - (low[narrow] & (_BOTTOM - np.uint64(1)))) & (_BOTTOM - np.uint64(1))
-        due = fixed | narrow
-        lanes, low, wide = lanes[due], low[due], wide[due]
-        if len(lanes):
-            yield lanes
-            coder.low[lanes] = (low << _WORD) & _LOW
-            coder.range[lanes] = wide << _WORD
+        part = self.range[lanes] >> 16
+        code, wide = self.code[lanes] - start * part, part * width
+        narrow = np.flatnonzero(wide < 1 << 32)
+        due = lanes[narrow]
+        # Damaged blocks may ask for words past their end.
+        code[narrow] = (code[narrow] << 16) | self.words.take(self.next[due], mode="clip")
+        self.next[due] += 1
+        wide[narrow] <<= 16
+        self.code[lanes], self.range[lanes] = code, wide
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
@@ -162,18 +159,15 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         for step in range(int(sizes[0])):
             k = len(sizes) - int(sizes[-1] <= step)
             now = table[step, :k]
-            model.begin(k)
-            lanes = model.lane[:k]
-            for order in (0, 1):
-                chance = model.chance(order, lanes)
-                held = model.proposed[order][lanes] == now[lanes]
-                coder.put(lanes, np.where(held, 0, chance), np.where(held, chance, _TOTAL - chance))
-                model.learn(order, lanes, held)
-                lanes = lanes[~held]
-            for half, symbol in enumerate((now[lanes] >> 8, now[lanes] & 255)):
-                start = model.bounds[half, lanes, symbol]
-                coder.put(lanes, start, model.bounds[half, lanes, symbol + 1] - start)
-            model.end(k, now, lanes)
+            second, both = model.predict(k)
+            first_held, held = model.proposed[1] == now, model.proposed[0] == now
+            start = np.where(first_held, 0, np.where(held, second, both))
+            coder.put(model.lane[:k], start, np.where(first_held, second, np.where(held, both, _TOTAL)) - start)
+            new = np.flatnonzero(~(first_held | held))
+            for bounds, symbol in zip(model.bounds, (now[new] >> 8, now[new] & 255), strict=True):
+                start = bounds[new, symbol]
+                coder.put(new, start, bounds[new, symbol + 1] - start)
+            model.learn(k, now, new)
         for n, payload, first in zip(sizes.tolist(), coder.close(), range(0, len(part), BLOCK_IDS), strict=True):
             crc = zlib.crc32(part[first : first + n].astype("<u4").tobytes())
             out.append(np.array([(n, crc)], dtype=_HEADER).tobytes() + payload)
@@ -192,25 +186,23 @@ def decode_blocks(blocks: list[bytes]) -> list[np.ndarray]:
         table = np.zeros((int(sizes[0]), len(chosen)), dtype="<u4")
         for step in range(int(sizes[0])):
             k = int(np.searchsorted(-sizes, -step, side="left"))
-            now = np.zeros(k, dtype=np.int64)
-            model.begin(k)
-            lanes = model.lane[:k]
-            for order in (0, 1):
-                chance = model.chance(order, lanes)
-                held = coder.peek(lanes) < chance
-                coder.take(lanes, np.where(held, 0, chance), np.where(held, chance, _TOTAL - chance))
-                model.learn(order, lanes, held)
-                now[lanes[held]] = model.proposed[order][lanes[held]]
-                lanes = lanes[~held]
-            for half in (0, 1):
-                value, bounds = coder.peek(lanes), model.bounds[half]
-                symbol = np.zeros(len(lanes), dtype=np.int64)
+            second, both = model.predict(k)
+            value = coder.peek(model.lane[:k])
+            first_held, fresh = value < second, value >= both
+            start = np.where(first_held, 0, np.where(fresh, both, second))
+            coder.take(model.lane[:k], start, np.where(first_held, second, np.where(fresh, _TOTAL, both)) - start)
+            now = np.where(first_held, model.proposed[1], model.proposed[0]).astype(np.int64)
+            new = np.flatnonzero(fresh)
+            now[new] = 0
+            for bounds in model.bounds:
+                value, flat = coder.peek(new), bounds.reshape(-1)
+                symbol = new * 257
                 for bit in (128, 64, 32, 16, 8, 4, 2, 1):
-                    symbol += bit * (bounds[lanes, symbol + bit] <= value)
-                start = bounds[lanes, symbol]
-                coder.take(lanes, start, bounds[lanes, symbol + 1] - start)
-                now[lanes] = now[lanes] << 8 | symbol
-            model.end(k, now, lanes)
+                    symbol += bit * (flat.take(symbol + bit) <= value)
+                start = flat.take(symbol)
+                coder.take(new, start, flat.take(symbol + 1) - start)
+                now[new] = now[new] << 8 | (symbol - new * 257)
+            model.learn(k, now, new)
             table[step, :k] = now
         for column, i in enumerate(chosen):
             ids = np.ascontiguousarray(table[: sizes[column], column])
