@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from recordflow.operators.dedup import dedup_last
 from recordflow.operators.documents import bson_error, bson_to_json, json_to_bson, payload_columns
 from recordflow.plans.landing import table
+from recordflow.session import job_dir
+from recordflow.sinks.files import write_parquet
 
 PAYLOAD_FIELDS = ("oid", "kind", "n", "amount", "ok", "at", "tags", "meta_src", "meta_seq")
 
@@ -110,3 +112,32 @@ def approx_distinct_payload_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct document ids per collection (HyperLogLog++, 1% deviation)."""
     ids = _oids(captured(spark, tables).where(F.col("bson").isNotNull()), ("collection",))
     return ids.groupBy("collection").agg(F.approx_count_distinct("oid", 0.01).cast("double").alias("est_ids"))
+
+
+def newest_documents(documents: DataFrame) -> DataFrame:
+    """Per ``oid`` the document seen last; equal times go to the greater row id, then to source ``bson``."""
+    ranked = documents.withColumn("_rank", (F.col("source") == "bson").cast("int"))
+    return dedup_last(ranked, ["oid"], order=("seen_at", "row_id", "_rank")).select("oid", "source", "row_id", "seen_at", "bson")
+
+
+def merged_document_store(spark: SparkSession, tables: str) -> DataFrame:
+    """Newest version of every document, captured as BSON or received as JSON, in one BSON table.
+
+    Rows that hold no valid document, or one whose ``_id`` is no ObjectId, are
+    written to a table of rejects; null values are skipped.
+    """
+    native = captured(spark, tables).where("bson IS NOT NULL").select(
+        F.lit("bson").alias("source"), "row_id", F.col("captured_at").alias("seen_at"), "bson", F.lit(None).cast("string").alias("failure")
+    )
+    text = received(spark, tables).where("json IS NOT NULL").withColumn("c", json_to_bson("json")).select(
+        F.lit("json").alias("source"), "row_id", F.col("received_at").alias("seen_at"), "c.bson", F.col("c.error").alias("failure")
+    )
+    read = native.unionByName(text).withColumn("p", payload_columns("bson"))
+    no_id = F.when(F.col("p.oid").isNull(), "the _id is not an ObjectId")
+    out = job_dir(spark, "document-store")
+    # Both outputs read these rows, so documents are converted once.
+    read.select("source", "row_id", "seen_at", "bson", "p.oid", F.coalesce("failure", "p.error", no_id).alias("reason")).write.parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    write_parquet(checked.where("reason IS NOT NULL").select("source", "row_id", "reason"), f"{out}/rejects")
+    write_parquet(newest_documents(checked.where("reason IS NULL").drop("reason")), f"{out}/store")
+    return spark.read.parquet(f"{out}/store")

@@ -62,8 +62,18 @@ def last_per_key(records: DataFrame) -> DataFrame:
     return dedup_last(keyed, ["rec_key"])
 
 
+def latest_per_user(records: DataFrame) -> DataFrame:
+    """Per first field, the record with the greatest day field ``c3`` (ties to the first).
+
+    Records with too few fields do not compete.
+    """
+    split = split_envelope(records).where(F.col("error").isNull())
+    keyed = split.select(F.col("c0").alias("rec_key"), "c3", "file_path", "byte_offset", "record")
+    return dedup_latest(keyed, ["rec_key"], "c3").drop("c3")
+
+
 def envelopes_to_json_job(
-    records: DataFrame, output: str, dialect: str = "strict", inputs=(), rejected: DataFrame | None = None
+    records: DataFrame, output: str, dialect: str = "strict", inputs=(), rejected: DataFrame | None = None, latest: bool = False
 ) -> DataFrame:
     """Deduplicate envelopes by key, convert survivors, write BEL-joined lines.
 
@@ -72,10 +82,11 @@ def envelopes_to_json_job(
     reason). The survivors are converted once and stored in
     ``output/_converted-<id>`` so both outputs read the same result.
     ``rejected`` are envelopes that could not be framed (file_path,
-    byte_offset, error); they are reported with the others.
+    byte_offset, error); they are reported with the others. ``latest`` keeps
+    the envelope with the latest day of each user instead of the last one.
     """
     refuse_overlap(records.sparkSession, output, inputs)
-    conv = convert_envelopes(last_per_key(records), dialect)
+    conv = convert_envelopes(latest_per_user(records) if latest else last_per_key(records), dialect)
     stage = f"{output}/_converted-{uuid.uuid4().hex[:12]}"
     conv.select("rec_key", "file_path", "byte_offset", *FIELD_NAMES, "json", "error").write.parquet(stage)
     stored = records.sparkSession.read.parquet(stage)
@@ -94,6 +105,39 @@ def envelopes_to_json(spark: SparkSession, tables: str) -> DataFrame:
     return envelopes_to_json_job(framed(spark, tables), out, "strict", inputs=envelope_files(spark, tables).inputFiles())
 
 
+def latest_envelopes_to_json(spark: SparkSession, tables: str) -> DataFrame:
+    """Envelope with the latest day per user with its payload as strict JSON; written as BEL lines."""
+    records, out = framed(spark, tables), job_dir(spark, "latest-envelopes-to-json")
+    short = split_envelope(records).where(F.col("error").isNotNull()).select("file_path", "byte_offset", "error")
+    inputs = envelope_files(spark, tables).inputFiles()
+    return envelopes_to_json_job(records, out, "strict", inputs=inputs, rejected=short, latest=True)
+
+
+def envelope_history_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
+    """Every distinct envelope as a typed event, in Parquet partitioned by its day field ``c3``.
+
+    ``file_path`` and ``byte_offset`` are those of the first of ``copies``.
+    """
+    first = F.min(F.struct("file_path", "byte_offset")).alias("first")
+    distinct = framed(spark, tables).groupBy("record").agg(first, F.count("*").alias("copies"))
+    docs = _documents(distinct.select("first.file_path", "first.byte_offset", "copies", "record"))
+    fields = ("oid", "kind", "n", "amount", "ok", "at")
+    typed = docs.withColumn("p", payload_columns("doc")).select(
+        "file_path", "byte_offset", "copies", "c0", "c1", "c2", "c3", *[f"p.{c}" for c in fields], F.coalesce("error", "p.error").alias("error")
+    )
+    out = job_dir(spark, "envelope-history")
+    # Both outputs read these rows, so framing and decoding run once.
+    typed.write.parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    write_parquet(checked.where("error IS NOT NULL").select("file_path", "byte_offset", "copies", "error"), f"{out}/rejects")
+    good = checked.where("error IS NULL").drop("error")
+    # A rebalance puts a day's events into few files and still splits a large day.
+    good.hint("rebalance", "c3").write.partitionBy("c3").parquet(f"{out}/events")
+    # With the schema given, days stay text; an empty one comes back as null.
+    events = spark.read.schema(good.schema).parquet(f"{out}/events")
+    return events.withColumn("c3", F.coalesce("c3", F.lit(""))).select(*good.columns)
+
+
 def envelopes_to_json_plain(spark: SparkSession, tables: str) -> DataFrame:
     """As ``envelopes_to_json`` with plain JSON: bare 64-bit numbers, ISO dates."""
     out = job_dir(spark, "envelopes-to-json-plain")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.functions.text import DEL, line_version, record_key
+from recordflow.functions.text import DEL, has_field_sep, line_version, record_key
 from recordflow.functions.typed import typed_record
 from recordflow.operators.dedup import dedup_last, dedup_latest
 from recordflow.operators.layout import shard_by_key
@@ -94,11 +94,14 @@ def valid_typed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_survivors(lines: DataFrame) -> DataFrame:
-    """Last valid line per canonical id; invalid lines are dropped before the dedup."""
+def typed_survivors(lines: DataFrame, latest: bool = False) -> DataFrame:
+    """One valid line per canonical id: the last, or the greatest version (ties to the first).
+
+    Invalid lines are dropped before the dedup.
+    """
     good = valid_typed_lines(lines).where(F.col("reason").isNull())
     good = good.select("id", "file_path", "byte_offset", "line", "name", "description")
-    return dedup_last(good, ["id"])
+    return dedup_latest(good.withColumn("version", line_version(F.col("line"))), ["id"], "version") if latest else dedup_last(good, ["id"])
 
 
 def records_to_sequence_file(
@@ -107,15 +110,16 @@ def records_to_sequence_file(
     shards: int | None = 1,
     compression: str | None = None,
     inputs: Iterable[str] | None = None,
+    latest: bool = False,
 ) -> DataFrame:
-    """Validate typed lines, keep the last valid line per id, store original lines.
+    """Validate typed lines, keep the last valid line per id (or the latest version), store original lines.
 
     Files are sorted by the id's decimal text as bytes (``'10'`` before
     ``'2'``): ids are keyed and sorted as text. Returns the rejected lines
     ``(file_path, byte_offset, line, reason)`` as a lazy DataFrame.
     """
     inputs = known_inputs(lines, output, inputs)
-    out = typed_survivors(lines).withColumn("id_text", F.col("id").cast("string"))
+    out = typed_survivors(lines, latest).withColumn("id_text", F.col("id").cast("string"))
     write_sequence_file(_laid_out(out, "id_text", shards), output, value="line", compression=compression, inputs=inputs)
     return valid_typed_lines(lines).where(F.col("reason").isNotNull()).select("file_path", "byte_offset", "line", "reason")
 
@@ -150,3 +154,35 @@ def text_to_parquet(
     good = parsed.where(F.col("reason").isNull()).select(*TRIPLE_SCHEMA.fieldNames())
     write_parquet(good, output, required_columns=TRIPLE_SCHEMA.fieldNames(), compression=compression, inputs=inputs)
     return parsed.where(F.col("reason").isNotNull()).select("rec_key", "line", "reason")
+
+
+VERSIONED_SCHEMA = T.StructType([T.StructField(n, T.StringType(), False) for n in ("rec_key", "name", "attr", "modified")])
+
+
+def latest_text_to_parquet(
+    lines: DataFrame,
+    output: str,
+    schema: T.StructType = VERSIONED_SCHEMA,
+    compression: str = "none",
+    block_size: int = 128 << 20,
+    page_size: int = 1 << 20,
+    dictionary: bool = True,
+    inputs: Iterable[str] | None = None,
+) -> DataFrame:
+    """Keep the greatest version per key and store its fields and version as required strings.
+
+    The text before a line's first DEL is split on every comma into all
+    columns of ``schema`` but the last, which takes the version (``''`` for a
+    line without one). A survivor with fewer fields is rejected: its key gives
+    no row. Returns the rejects ``(rec_key, line, reason)`` as a lazy DataFrame.
+    """
+    inputs = known_inputs(lines, output, inputs)
+    *names, version = schema.fieldNames()
+    chosen = survivors(lines, latest=True).withColumn("_fields", F.split(F.substring_index("line", DEL, 1), ",", -1))
+    enough = F.size("_fields") >= len(names)
+    good = chosen.where(enough).select(
+        *[F.get("_fields", i).alias(n) for i, n in enumerate(names)],
+        F.when(has_field_sep("line"), F.col("version")).otherwise("").alias(version),
+    )
+    write_parquet(good, output, schema.fieldNames(), compression, block_size, page_size, dictionary, inputs)
+    return chosen.where(~enough).select("rec_key", "line", F.lit("fields").alias("reason"))

@@ -79,6 +79,14 @@ def text_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def latest_lines_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
+    """Greatest-version line per key as a Parquet table with the modification date in its own column."""
+    out = job_dir(spark, "latest-lines-to-parquet")
+    rejects = jobs.latest_text_to_parquet(landing_lines(spark, tables), f"{out}/records")
+    write_parquet(rejects, f"{out}/rejects")
+    return spark.read.parquet(f"{out}/records")
+
+
 def map_only_keyed_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Zero reducers: every line written as ``key TAB line``, no shuffle, no sort."""
     lines = landing_lines(spark, tables)

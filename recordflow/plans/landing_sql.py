@@ -177,3 +177,14 @@ SELECT k AS rec_key, arg_max(line, (file_path, byte_offset)) AS line,
        (""" + _SHARD.format(k="k", n=16) + """)::INTEGER AS shard
 FROM l GROUP BY k
 """
+
+LATEST_LINES_TO_PARQUET_SQL = """
+WITH v AS (
+  SELECT *, string_split(line, ',')[1] AS rec_key, rtrim(line, chr(127)) AS body FROM record_lines),
+s AS (
+  SELECT *, row_number() OVER (PARTITION BY rec_key ORDER BY string_split(body, chr(127))[-1] DESC, file_path, byte_offset) AS n,
+         string_split(string_split(line, chr(127))[1], ',') AS p FROM v)
+SELECT rec_key, p[2] AS name, p[3] AS attr,
+       CASE WHEN contains(body, chr(127)) THEN string_split(body, chr(127))[-1] ELSE '' END AS modified
+FROM s WHERE n = 1 AND len(p) >= 3
+"""

@@ -1,4 +1,4 @@
-"""Jobs and reports over the tab-separated export lines table ``typed_lines``.
+"""Jobs and reports over tab-separated export lines (``typed_lines``, ``export_drops``).
 
 A typed line is ``id TAB name TAB description``. It is valid when, after
 trailing empty fields are dropped, at least three fields remain and the
@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.text import export_run
+from recordflow.functions.text import export_run, line_version
 from recordflow.functions.typed import typed_record
+from recordflow.operators.dedup import dedup_last
 from recordflow.plans import jobs
 from recordflow.plans.landing import table
 from recordflow.session import job_dir
-from recordflow.sinks.files import read_sequence_file, write_parquet
+from recordflow.sinks.files import read_sequence_file, write_parquet, write_sequence_file
 
 
 def export_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,3 +66,49 @@ def typed_records_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
     surv = jobs.typed_survivors(lines).select("id", "name", "description")
     write_parquet(surv, out, required_columns=("id", "name", "description"), inputs=lines.inputFiles())
     return spark.read.parquet(out)
+
+
+def dropped_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Export lines whose runs are delivered out of order."""
+    return table(spark, tables, "export_drops").select("file_path", "byte_offset", "line")
+
+
+def latest_records_to_sequence_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid line with the greatest modification version per id, stored in a SequenceFile; read back."""
+    out = job_dir(spark, "latest-records")
+    rejects = jobs.records_to_sequence_file(dropped_lines(spark, tables), f"{out}/records", shards=None, latest=True)
+    write_parquet(rejects, f"{out}/rejects")
+    back = read_sequence_file(spark, f"{out}/records")
+    return back.select(typed_record(F.col("value"))["id"].alias("id"), F.col("value").alias("line"), line_version(F.col("value")).alias("version"))
+
+
+def typed_records_latest_by_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Line of the most recent export run per id, even if an older run is delivered later.
+
+    Lines outside a run folder count as older than every run. Invalid lines
+    are written to a table of rejects.
+    """
+    parsed = jobs.valid_typed_lines(dropped_lines(spark, tables))
+    rejects = parsed.where(F.col("reason").isNotNull()).select("file_path", "byte_offset", "line", "reason")
+    write_parquet(rejects, f"{job_dir(spark, 'latest-by-run')}/rejects")
+    good = parsed.where(F.col("reason").isNull()).select("id", export_run(F.col("file_path")).alias("run"), "file_path", "byte_offset", "line")
+    return dedup_last(good, ["id"], order=("run", "file_path", "byte_offset")).select("id", "line", "run")
+
+
+def record_job_line_report(spark: SparkSession, tables: str) -> DataFrame:
+    """What the record job does with every line: stored, replaced by a later line of its id, or rejected.
+
+    The stored lines go to a SequenceFile and the rejected ones to a table,
+    both written from this report.
+    """
+    out, lines = job_dir(spark, "line-report"), export_lines(spark, tables)
+    kept = jobs.typed_survivors(lines).select("file_path", "byte_offset", F.lit(True).alias("kept"))
+    outcome = F.when(F.col("reason").isNotNull(), "rejected").when(F.col("kept"), "stored").otherwise("replaced")
+    # Joined by position, not by id, so that an id with many lines stays spread out.
+    joined = jobs.valid_typed_lines(lines).join(kept, ["file_path", "byte_offset"], "left")
+    write_parquet(joined.select("file_path", "byte_offset", outcome.alias("outcome"), "id", "reason", "line"), f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    stored = report.where("outcome = 'stored'").withColumn("id_text", F.col("id").cast("string"))
+    write_sequence_file(stored.sortWithinPartitions("id_text"), f"{out}/stored", value="line")
+    write_parquet(report.where("outcome = 'rejected'").select("file_path", "byte_offset", "line", "reason"), f"{out}/rejects")
+    return report.drop("line")

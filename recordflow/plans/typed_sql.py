@@ -47,3 +47,28 @@ SELECT id, arg_max(line, (file_path, byte_offset)) AS line,
        arg_max(CAST(strptime(regexp_extract(file_path, 'run=([0-9]{8})/', 1), '%Y%m%d') AS DATE), (file_path, byte_offset)) AS run
 FROM r WHERE reason IS NULL GROUP BY id
 """
+
+RECORD_JOB_LINE_REPORT_SQL = _PARSED + """
+SELECT file_path, byte_offset,
+       CASE WHEN reason IS NOT NULL THEN 'rejected'
+            WHEN (file_path, byte_offset) = max((file_path, byte_offset)) FILTER (reason IS NULL) OVER (PARTITION BY id) THEN 'stored'
+            ELSE 'replaced' END AS outcome,
+       CASE WHEN reason IS NULL THEN id END AS id, reason
+FROM r
+"""
+
+_DROPS_PARSED = _PARSED.replace("typed_lines", "export_drops")
+
+LATEST_RECORDS_TO_SEQUENCE_FILE_SQL = _DROPS_PARSED + """
+, v AS (SELECT *, string_split(rtrim(line, chr(127)), chr(127))[-1] AS version FROM r WHERE reason IS NULL)
+SELECT id, line, version FROM v
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY version DESC, file_path, byte_offset) = 1
+"""
+
+TYPED_RECORDS_LATEST_BY_RUN_SQL = _DROPS_PARSED + """
+, v AS (
+  SELECT *, CAST(try_strptime(regexp_extract(file_path, '(?:^|/)run=([0-9]{8})/', 1), '%Y%m%d') AS DATE) AS run
+  FROM r WHERE reason IS NULL)
+SELECT id, line, run FROM v
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY run DESC NULLS LAST, file_path DESC, byte_offset DESC) = 1
+"""

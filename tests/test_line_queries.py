@@ -40,6 +40,10 @@ CASES = [
     (typed.typed_reject_summary, typed_sql.TYPED_REJECT_SUMMARY_SQL),
     (typed.typed_id_spelling_collisions, typed_sql.TYPED_ID_SPELLING_COLLISIONS_SQL),
     (typed.typed_records_to_parquet, typed_sql.TYPED_RECORDS_TO_PARQUET_SQL),
+    (landing.latest_lines_to_parquet, landing_sql.LATEST_LINES_TO_PARQUET_SQL),
+    (typed.record_job_line_report, typed_sql.RECORD_JOB_LINE_REPORT_SQL),
+    (typed.latest_records_to_sequence_file, typed_sql.LATEST_RECORDS_TO_SEQUENCE_FILE_SQL),
+    (typed.typed_records_latest_by_run, typed_sql.TYPED_RECORDS_LATEST_BY_RUN_SQL),
 ]
 
 
