@@ -3,15 +3,18 @@
 Chosen path: a text is reduced to the least hash of its n-grams under many hash
 functions, so two texts agree in each with a probability equal to their
 similarity. A run splits all texts again and again on one such token, each time
-keeping those together that share it, and ends in small buckets of close texts.
-Runs are repeated until a pair at the threshold meets with the wanted
-probability. Texts that met are compared exactly, in tiles of bounded size.
+keeping those together that share it, until a bucket is small; then all its
+pairs are looked at. Runs are repeated until a pair at the threshold meets with
+the wanted probability even if its buckets never get small. Sketches of one bit
+a token set aside pairs that are far from similar; groups of the others are
+compared exactly, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,8 +26,16 @@ from recordflow.llm.components import connected_components
 from recordflow.llm.rolling import Stretches, flat_words, mix, text_batches
 from recordflow.session import job_dir
 
-# Tokens that one path splits on.
+# Tokens that one path splits on at most.
 DEPTH = 6
+# Texts in a bucket that is not split further.
+SMALL = 32
+# Bits kept of each token after the first: enough to split a bucket into thousands.
+TOKEN_BITS = 12
+# Probability that the sketches set aside a pair at the threshold.
+SKETCH_LOSS = 1e-9
+# Probability that a pair at the threshold is found.
+RECALL = 0.9999
 # Texts compared with each other in one piece.
 TILE = 256
 
@@ -53,20 +64,35 @@ def shingles(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.searchsorted(text[new], np.arange(len(number) + 1))
 
 
-def bucket_keys(values: np.ndarray, bounds: np.ndarray, runs: int, depth: int) -> np.ndarray:
-    """The bucket that each non-empty text reaches in each run."""
+def differing_bits(threshold: float, bits: int) -> int:
+    """Bits of ``bits`` in which sketches of a pair at ``threshold`` differ at most, but for ``SKETCH_LOSS``."""
+    differ, most = (1 - threshold) / 2, bits
+    above = differ**bits
+    while most > 0 and above <= SKETCH_LOSS:
+        most -= 1
+        above += math.comb(bits, most) * differ**most * (1 - differ) ** (bits - most)
+    return most
+
+
+def bucket_paths(values: np.ndarray, bounds: np.ndarray, runs: int, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each non-empty text: the first bucket of each run, the tokens that split it further, and the sketch."""
     some = np.flatnonzero(np.diff(bounds))
-    keys = np.zeros((len(some), runs), dtype=np.uint64)
+    first, later = np.zeros((2, len(some), runs), dtype=np.uint64)
+    bits = np.zeros((len(some), -(-runs * depth // 64) * 64), dtype=np.uint8)
     for run in range(runs):
         for level in range(depth):
             salt = mix(np.array([run * depth + level + 1], dtype=np.uint64))
-            token = np.minimum.reduceat(mix(values ^ salt), bounds[some])
-            keys[:, run] = mix(keys[:, run] ^ token) + np.uint64(run)
-    return keys
+            token = mix(np.minimum.reduceat(mix(values ^ salt), bounds[some]))
+            bits[:, run * depth + level] = token & np.uint64(1)
+            if level:
+                later[:, run] |= (token >> np.uint64(64 - TOKEN_BITS)) << np.uint64(TOKEN_BITS * (level - 1))
+            else:
+                first[:, run] = token + np.uint64(run)
+    return first, later, np.packbits(bits, axis=1).view(np.uint64)
 
 
 def near_duplicate_links(
-    docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: float = 0.98, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: float = RECALL, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: the id, ``class_id``, ``links`` and ``text_copies``.
 
@@ -88,19 +114,20 @@ def near_duplicate_links(
     runs = runs_for(threshold, recall)
     kind = rows.schema["id"].dataType.simpleString()
 
-    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             values, bounds = shingles(batch.column("text"), n)
-            keys = bucket_keys(values, bounds, runs, DEPTH)
-            ids = batch.column("id").take(pa.array(np.repeat(np.flatnonzero(np.diff(bounds)), runs)))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(keys.reshape(-1).view(np.int64))], ["id", "bucket"])
-
-    found = rows.mapInArrow(buckets, f"id {kind}, bucket long")
-    found.write.parquet(f"{path}/buckets")
-    found = spark.read.parquet(f"{path}/buckets")
-    # A bucket ties its texts to the least of them; the exact comparison below covers all its pairs.
-    shared = found.groupBy("bucket").agg(F.min("id").alias("b"), F.max("id").alias("most")).where("b < most").select("bucket", "b")
-    met = connected_components(found.join(shared, "bucket").select(F.col("id").alias("a"), "b"))
+            ids = batch.column("id").take(pa.array(np.flatnonzero(np.diff(bounds))))
+            lists = [
+                pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.reshape(-1).view(np.int64)))
+                for found in bucket_paths(values, bounds, runs, DEPTH)
+            ]
+            yield pa.RecordBatch.from_arrays([ids, *lists], ["id", "first", "later", "sketch"])
+
+    rows.mapInArrow(paths, f"id {kind}, first array<long>, later array<long>, sketch array<long>").write.parquet(f"{path}/paths")
+    # One of each text is enough to meet others.
+    found = spark.read.parquet(f"{path}/paths").join(texts.select(F.col("one").alias("id")), "id", "left_semi")
+    met = connected_components(_meetings(found, differing_bits(threshold, runs * DEPTH), path))
     _compare(rows, texts, met, threshold, n, path)
     links = spark.read.parquet(f"{path}/links")
     classes = connected_components(links.select(F.explode("ties").alias("b"), F.col("one").alias("a")).select("a", "b"))
@@ -114,6 +141,31 @@ def near_duplicate_links(
     )
 
 
+def _meetings(found: DataFrame, differing: int, path: str) -> DataFrame:
+    """Pairs (a, b) that tie together all texts that met and whose sketches differ in up to ``differing`` bits.
+
+    Buckets that are still large after the last token are tied to their least text instead.
+    """
+    spark = found.sparkSession
+    rows = found.select("id", F.explode(F.arrays_zip("first", "later")).alias("at")).select("id", F.col("at.first").alias("bucket"), F.col("at.later").alias("later"))
+    small = []
+    for level in range(DEPTH):
+        sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("least")).where("size > 1")
+        rows.join(sizes, "bucket").write.parquet(f"{path}/level-{level}")
+        shared = spark.read.parquet(f"{path}/level-{level}")
+        small.append(shared.where(F.col("size") <= SMALL).select("id", "bucket", F.lit(level).alias("level")))
+        large = shared.where(F.col("size") > SMALL)
+        token = F.col("later").bitwiseAND(F.lit((1 << TOKEN_BITS) - 1))
+        rows = large.select("id", F.xxhash64("bucket", token).alias("bucket"), F.shiftrightunsigned("later", TOKEN_BITS).alias("later"))
+    buckets = reduce(DataFrame.unionByName, small).groupBy("level", "bucket").agg(F.collect_list("id").alias("ids"))
+    others = lambda a: F.transform(F.filter("ids", lambda b: b < a), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = buckets.select(F.explode(F.flatten(F.transform("ids", others))).alias("pair")).select("pair.a", "pair.b").distinct()
+    one, other = (found.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    bits = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    close = pairs.join(one, "a").join(other, "b").where(bits <= differing).select("a", "b")
+    return close.unionByName(large.select(F.col("id").alias("a"), F.col("least").alias("b")))
+
+
 def _compare(rows: DataFrame, texts: DataFrame, met: DataFrame, threshold: float, n: int, path: str) -> None:
     """Write, for texts that met, the number of documents linked (``links``) and some of them (``ties``).
 

@@ -47,6 +47,16 @@ def test_large_group_of_edited_copies(spark):
     assert {r.links for r in found} == {699}
 
 
+def test_no_pair_at_the_threshold_is_lost(spark):
+    # One word of 49 differs: 40 of 50 runs of five words are shared.
+    rows = []
+    for i in range(1500):
+        words = [f"{i}w{k}" for k in range(49)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:20], "other", *words[21:]]))]
+    found = near_duplicate_links(made(spark, rows)).collect()
+    assert [r.doc_id for r in found if r.class_id != r.doc_id // 2 * 2 or r.links != 1] == []
+
+
 def test_one_of_each_class_stays(spark, odd_rows):
     rows = [*dict(odd_rows).items(), (None, "no id")]
     kept = drop_near_duplicates(made(spark, rows))
