@@ -10,7 +10,9 @@ out to the places of the plan.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,36 +31,47 @@ GROUPS = 64
 Plan = list[tuple[tuple[int, ...], int]]
 
 
-def fillings(counts: np.ndarray, room: int, width: int) -> list[tuple[int, ...]]:
-    """Up to ``width`` undominated fillings of ``room``, those that waste least first.
+def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
+    """All undominated fillings of ``room``, those that waste least first, then from long to short.
 
-    A filling is undominated if nothing left fits in beside it. An exact fit
-    ends the search of its branch; branches are tried from long to short.
+    A filling is undominated if nothing left fits in beside it: whatever is no
+    longer than the waste must be part of it.
     """
     lengths = [int(n) for n in np.flatnonzero(counts[: room + 1])[::-1]]
-    found: dict[tuple[int, ...], int] = {}
-    visits = 0
-
-    def grow(left: int, first: int, chosen: tuple[int, ...]) -> None:
-        nonlocal visits
-        visits += 1
-        if left <= room and left > 0 and (not chosen or left <= chosen[-1]) and counts[left] > chosen.count(left):
-            found[chosen + (left,)] = 0
+    number = [int(counts[n]) for n in lengths]
+    every, reach = (1 << (room + 1)) - 1, [1]
+
+    def grow(left: int, first: int, chosen: tuple[int, ...]) -> Iterator[tuple[int, ...]]:
+        if not left:
+            yield chosen
             return
-        closed = True
-        for i in range(first, len(lengths)):
+        for i in range(max(first, bisect_left(lengths, -left, key=lambda n: -n)), free):
+            if not reach[free - i] >> left & 1:
+                return
             n = lengths[i]
-            if n > left or counts[n] <= chosen.count(n):
-                continue
-            closed = False
-            grow(left - n, i, chosen + (n,))
-            if visits > 400 or list(found.values()).count(0) >= width:
+            for k in range(min(number[i], left // n), 0, -1):
+                if reach[free - i - 1] >> (left - k * n) & 1:
+                    yield from grow(left - k * n, i + 1, chosen + (n,) * k)
+
+    free, forced = len(lengths), ()
+    for waste in range(room + 1):
+        while free and lengths[free - 1] <= waste:
+            free -= 1
+            if waste + sum(forced) + lengths[free] * number[free] > room:
                 return
-        if closed:
-            found[chosen] = left
-
-    grow(room, 0, ())
-    return sorted(found, key=lambda f: (found[f], [-n for n in f]))[:width]
+            forced, reach = (lengths[free],) * number[free] + forced, [1]
+        if waste + sum(forced) > room:
+            return
+        # The sums, as bits, that the shortest 0, 1, 2, ... of the free lengths can make.
+        for i in range(free - len(reach), -1, -1):
+            sums, rest, step = reach[-1], min(number[i], room // lengths[i]), 1
+            while rest and sums != every:
+                step = min(step, rest)
+                sums |= sums << (step * lengths[i]) & every
+                rest, step = rest - step, 2 * step
+            reach.append(sums)
+        for chosen in grow(room - waste - sum(forced), 0, ()):
+            yield chosen + forced
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> Plan:
@@ -91,37 +104,49 @@ def plan_sequences(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS)
     """Sequences as (lengths, copies) that hold ``counts[n]`` documents of each length ``n``.
 
     Branch and bound: the longest document left is completed by each undominated
-    filling in turn. A branch is left when the sequences used and the least that
-    the rest needs reach the best plan so far, which is best-fit at first. The
-    search ends at the lower bound or after ``steps`` steps with the best plan.
+    filling in turn, as often as the counts allow, then half as often, and so on.
+    A branch is left when the sequences used and the least that the rest needs
+    reach the best plan so far, which is best-fit at first. Plans that take the
+    first choice almost everywhere are tried before those that depart from it
+    more. The search ends at the lower bound, when all plans have been tried, or
+    after ``steps`` steps with the best plan.
     """
     weights = np.arange(len(counts))
     best = best_fit(counts, capacity)
     used = sum(copies for _, copies in best)
     # Documents over half a sequence need one each.
     least = lambda left: max(-(-int(left @ weights) // capacity), int(left[capacity // 2 + 1 :].sum()))
-    stack: list[tuple[np.ndarray, int, Plan]] = [(counts.copy(), 0, [])]
-    floor = least(counts)
-    while stack and steps > 0 and used > floor:
-        steps -= 1
-        left, so_far, plan = stack.pop()
-        if not left.any():
-            if so_far < used:
-                best, used = plan, so_far
-            continue
-        if so_far + least(left) >= used:
-            continue
-        longest = int(np.flatnonzero(left)[-1])
-        left[longest] -= 1
-        options = fillings(left, capacity - longest, 1 if int(left.sum()) > 200 else 8)
-        left[longest] += 1
-        for filling in reversed(options):
-            lengths = (longest, *filling)
-            kinds, each = np.unique(lengths, return_counts=True)
-            copies = int((left[kinds] // each).min())
-            rest = left.copy()
-            rest[kinds] -= each * copies
-            stack.append((rest, so_far + copies, [*plan, (lengths, copies)]))
+    floor, departures, more = least(counts), 0, True
+    while more and steps > 0 and used > floor:
+        more = False
+        # What is left, the sequences used, the departures still allowed, and the plan as a chain from its end.
+        stack: list[tuple[np.ndarray, int, int, tuple | None]] = [(counts, 0, departures, None)]
+        while stack and steps > 0 and used > floor:
+            steps -= 1
+            left, so_far, allowed, plan = stack.pop()
+            if so_far + least(left) >= used:
+                continue
+            if not left.any():
+                best, used = [], so_far
+                while plan:
+                    plan, part = plan
+                    best.append(part)
+                continue
+            longest = int(np.flatnonzero(left)[-1])
+            others = left.copy()
+            others[longest] -= 1
+            nodes = []
+            for i, filling in enumerate(islice(fillings(others, capacity - longest), allowed + 2)):
+                kinds, each = np.unique((longest, *filling), return_counts=True)
+                copies, cost = int((left[kinds] // each).min()), i
+                while copies and cost <= allowed:
+                    rest = left.copy()
+                    rest[kinds] -= each * copies
+                    nodes.append((rest, so_far + copies, allowed - cost, (plan, ((longest, *filling), copies))))
+                    copies, cost = copies // 2, cost + 1
+                more |= copies > 0
+            stack += reversed(nodes)
+        departures += 1
     return best
 
 

@@ -1,11 +1,12 @@
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from recordflow.llm.packing import best_fit, pack_documents, plan_sequences
+from recordflow.llm.packing import best_fit, fillings, pack_documents, plan_sequences
 
 
 def sequences(plan) -> int:
@@ -32,6 +33,26 @@ def test_small_plans_are_optimal(seed):
     assert sequences(plan_sequences(counts, 16)) == least_sequences(lengths, 16)
 
 
+def test_plan_of_thousands_of_few_lengths_is_optimal():
+    # They fit exactly as 900+700+448, 850+850+348 and 800+800+448.
+    counts = np.zeros(2049, dtype=np.int64)
+    counts[[900, 700, 348]], counts[[850, 800, 448]] = 2000, 4000
+    assert sequences(plan_sequences(counts, 2048)) == 6000
+
+
+def test_fillings_are_all_undominated_ones():
+    for seed in range(30):
+        rng = np.random.default_rng(seed)
+        counts, room = np.append(0, rng.integers(0, 3, 7)), int(rng.integers(0, 16))
+        expected = set()
+        for taken in product(*(range(c + 1) for c in counts)):
+            waste = room - sum(n * k for n, k in enumerate(taken))
+            if waste >= 0 and not any(taken[n] < counts[n] for n in range(1, min(waste, 7) + 1)):
+                expected.add(taken)
+        found = [tuple(np.bincount(f, minlength=8).tolist()) if f else (0,) * 8 for f in fillings(counts, room)]
+        assert len(found) == len(set(found)) and set(found) == expected
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_plans_hold_every_document_and_beat_best_fit(seed):
     rng = np.random.default_rng(seed)
