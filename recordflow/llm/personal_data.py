@@ -2,9 +2,10 @@
 
 Fixed patterns find the usual spellings. A character-level tagger, trained on
 the spans that the patterns find and on respelled copies of them, adds those
-written otherwise. All four kinds hold a digit or an at sign, so the tagger
-looks at the text around those: overlapping windows are scored, their scores
-averaged, and the tags of the whole stretch decoded at once.
+written otherwise. All four kinds hold a digit, an at sign or the word "at", so
+the tagger looks at the text around those: overlapping windows are scored, their
+scores averaged, and the tags of the whole stretch decoded at once. A stretch
+that ends inside a span is widened until the span has ended.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from recordflow.llm.tagger import Tagger, symbols
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Training reads at most this many texts that hold a digit or an at sign, none longer than MAX_TRAINING_CHARS.
+# Training reads at most this many texts that hold a mark of personal data, none longer than MAX_TRAINING_CHARS.
 TRAINING_TEXTS = 3_000
 MAX_TRAINING_CHARS = 100_000
 TRAINING_WINDOWS = 2_400
@@ -35,7 +36,11 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_MARK = re.compile(r"[0-9@]")
+_AT = "(?:@|(?<![A-Za-z])[Aa][Tt](?![A-Za-z]))"
+_DOT = r"(?:\.|(?<![A-Za-z])[Dd][Oo][Tt](?![A-Za-z]))"
+MARK = f"[0-9]|{_AT}"
+_MARK = re.compile(MARK)
+_SPELLED_EMAIL = re.compile(f"{_AT}.*{_DOT}", re.DOTALL)
 
 Span = tuple[str, int, int]
 
@@ -63,7 +68,7 @@ def valid(kind: str, found: str) -> bool:
     """Whether a span can be of its kind, by its digits; spelling does not matter."""
     digits = re.sub("[^0-9]", "", found)
     if kind == "email":
-        return "." in found.partition("@")[2]
+        return _SPELLED_EMAIL.search(found) is not None
     if kind == "ip":
         parts = re.findall("[0-9]+", found)
         return len(parts) == 4 and all(int(p[-4:]) <= 255 and len(p.lstrip("0")) <= 3 for p in parts)
@@ -81,7 +86,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _stretches(text: str) -> list[tuple[int, int]]:
-    """The text around digits and at signs, joined where it meets."""
+    """The text around digits, at signs and the word "at", joined where it meets."""
     out: list[tuple[int, int]] = []
     for m in _MARK.finditer(text):
         start, stop = max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
@@ -95,7 +100,9 @@ def _stretches(text: str) -> list[tuple[int, int]]:
 def _respelled(kind: str, span: str, rng: np.random.Generator) -> str:
     """Another usual way to write the same data."""
     if kind == "email":
-        return span.replace("@", " @ ") if rng.random() < 0.5 else span.replace("@", "@ ")
+        at, dot = [(" @ ", "."), ("@ ", "."), (" (at) ", " (dot) "), (" at ", " dot ")][int(rng.integers(4))]
+        name, _, host = span.partition("@")
+        return name + at + host.replace(".", dot)
     if kind == "ip":
         return span.replace(".", " . ") if rng.random() < 0.5 else span.replace(".", "-")
     digits = re.sub("[^0-9]", "", span)
@@ -106,12 +113,15 @@ def _respelled(kind: str, span: str, rng: np.random.Generator) -> str:
 
 
 def training_windows(texts: list[str], seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
-    """Windows around digits and at signs with a tag for every character: 0, or two for each kind (first, later)."""
+    """Windows around the marks of personal data with a tag for every character: 0, or two for each kind (first, later)."""
     rng = np.random.default_rng(seed)
     inputs, tags = [], []
     for text in texts:
         spans = pattern_spans(text)
         for start, stop in _stretches(text):
+            # Spans that cross an end are taken whole.
+            across = [s for s in spans if s[1] < stop and start < s[2]]
+            start, stop = min([start, *(s[1] for s in across)]), max([stop, *(s[2] for s in across)])
             piece, marks, at = "", [], start
             for kind, a, b in sorted((s for s in spans if start <= s[1] and s[2] <= stop), key=lambda s: s[1]):
                 if a < at:
@@ -133,16 +143,15 @@ def training_windows(texts: list[str], seed: int = 11) -> tuple[np.ndarray, np.n
 def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Tagger:
     """Train on up to ``TRAINING_TEXTS`` texts of ``docs``, chosen by a hash of their id."""
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-    marked = rows.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= MAX_TRAINING_CHARS))
+    marked = rows.where(F.col("text").rlike(MARK) & (F.length("text") <= MAX_TRAINING_CHARS))
     texts = [r.text for r in marked.orderBy(F.xxhash64("id"), "text").limit(TRAINING_TEXTS).collect()]
     tagger = Tagger(1 + 2 * len(KINDS))
     inputs, tags = training_windows(texts)
     return tagger.fit(inputs, tags) if len(inputs) else tagger
 
 
-def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """Valid spans that the tagger finds in each text."""
-    places = [(i, a, b) for i, text in enumerate(texts) for a, b in _stretches(text)]
+def _tags(texts: list[str], places: list[tuple[int, int, int]], tagger: Tagger) -> list[np.ndarray]:
+    """The tags of the characters of each place (text, start, stop)."""
     starts = [(p, at) for p, (_, a, b) in enumerate(places) for at in range(a, max(a + 1, b - WINDOW // 2), WINDOW // 2)]
     sums = [np.zeros((b - a, len(tagger.p["bias"]))) for _, a, b in places]
     seen = [np.zeros((b - a, 1)) for _, a, b in places]
@@ -154,18 +163,36 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
             place = slice(at - places[p][1], at - places[p][1] + len(window))
             sums[p][place] += score[: len(window)]
             seen[p][place] += 1
+    return [tagger.decode(total / np.maximum(number, 1)) for total, number in zip(sums, seen, strict=True)]
+
+
+def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
+    """Valid spans that the tagger finds in each text, by start; they do not overlap."""
+    places = [(i, a, b) for i, text in enumerate(texts) for a, b in _stretches(text)]
+    found: list[set[Span]] = [set() for _ in texts]
+    more = WINDOW
+    while places:
+        wider = []
+        for (i, a, b), path in zip(places, _tags(texts, places, tagger), strict=True):
+            low, high = a - more * bool(path[0]), b + more * bool(path[-1])
+            if max(low, 0) < a or min(high, len(texts[i])) > b:
+                wider.append((i, max(low, 0), min(high, len(texts[i]))))
+                continue
+            for first in np.flatnonzero(path % 2 == 1).tolist():
+                stop = first + 1
+                while stop < len(path) and path[stop] == path[first] + 1:
+                    stop += 1
+                kind, span = KINDS[path[first] // 2], texts[i][a + first : a + stop]
+                if valid(kind, span):
+                    left = len(span) - len(span.lstrip())
+                    found[i].add((kind, a + first + left, a + first + left + len(span.strip())))
+        places, more = wider, 2 * more
     out: list[list[Span]] = [[] for _ in texts]
-    for (i, a, _), total, number in zip(places, sums, seen, strict=True):
-        path = tagger.decode(total / np.maximum(number, 1))
-        for first in np.flatnonzero(path % 2 == 1).tolist():
-            stop = first + 1
-            while stop < len(path) and path[stop] == path[first] + 1:
-                stop += 1
-            kind = KINDS[path[first] // 2]
-            found = texts[i][a + first : a + stop]
-            if valid(kind, found):
-                left = len(found) - len(found.lstrip())
-                out[i].append((kind, a + first + left, a + first + left + len(found.strip())))
+    for spans, kept in zip(found, out, strict=True):
+        # Widened stretches may hold the same place twice: the longer span stays.
+        for s in sorted(spans, key=lambda s: (s[1], -s[2])):
+            if not kept or s[1] >= kept[-1][2]:
+                kept.append(s)
     return out
 
 
@@ -190,6 +217,6 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id",
 
     kind = docs.schema[id_col].dataType.simpleString()
     layout = "array<struct<kind: string, start: int, stop: int>>"
-    # Texts without a digit or an at sign need not leave the JVM.
-    rows = docs.select(F.col(id_col).alias("id"), F.when(F.col(text_col).rlike("[0-9@]"), F.col(text_col)).otherwise("").alias("text"))
+    # Texts without a mark need not leave the JVM.
+    rows = docs.select(F.col(id_col).alias("id"), F.when(F.col(text_col).rlike(MARK), F.col(text_col)).otherwise("").alias("text"))
     return rows.mapInArrow(find, f"id {kind}, base {layout}, added {layout}").withColumnRenamed("id", id_col)

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from recordflow.llm.personal_data import find_personal_data, luhn, pattern_spans, train_tagger
+from recordflow.llm.personal_data import find_personal_data, luhn, pattern_spans, tagged_spans, train_tagger
 from recordflow.llm.tagger import Tagger
 from tests.llm.conftest import made
 
@@ -62,6 +62,18 @@ def test_gradients_follow_the_likelihood():
         assert abs((above - below) / 2e-5 - grad[at]) < 1e-4, name
 
 
+def test_spans_are_whole_however_long_and_without_an_at_sign():
+    class Lines(Tagger):
+        """Tags each line as an address that begins with its capital A."""
+
+        def emissions(self, ids):
+            return 9.0 * np.eye(9)[np.where(ids == 96, 0, np.where(ids == 33, 1, 2))]
+
+    for address in ("Anna.schmidt @ informatik.uni-heidelberg.de", "Anna (at) host (dot) org", "Anna @ " + "long-" * 60 + "name.org"):
+        text = "\n" * 70 + address + "\n" * 70
+        assert tagged_spans([text], Lines(9)) == [[("email", 70, 70 + len(address))]]
+
+
 def test_tagger_adds_other_spellings(spark, odd_docs, no_docs, odd_rows):
     rng = random.Random(7)
     person = lambda: "".join(rng.choices("abcdefghij", k=6))
