@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 
 from recordflow.llm import (
     byte_dedup,
+    chat_format,
     decontaminate,
     exact_dedup,
     language,
     near_duplicates,
     packing,
     personal_data,
+    prefix_trie,
     quality,
     substring_dedup,
     token_store,
+    whitening,
 )
+from recordflow.llm.digests import list_digests
 from recordflow.session import job_dir
 
 # The same result as exact_duplicates, for DuckDB.
@@ -121,3 +125,36 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, one row per piece."""
     found = packing.pack_documents(_read(spark, tables, "documents"), tokenizer_file(), end_id=0, capacity=2048)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each embedding on the four directions in which embeddings vary most, scaled to unit variance; one row per component."""
+    rows = _read(spark, tables, "embeddings")
+    model = whitening.fit_whitening(rows, components=4)
+    each = whitening.whiten(rows, model).select("vec_id", F.posexplode("whitened").alias("at", "whitened"), F.col("deviation").cast("long").alias("deviation"))
+    explained = F.array(*[F.lit(float(v / model.trace)) for v in model.values]).cast("array<double>")
+    return each.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def shared_prefixes(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """The trie of the conversations in ``turns`` and ``ids``: one row per node, with a digest of the conversations that end there."""
+    trie = prefix_trie.prefix_trie(turns, ids)
+    found = trie.nodes.join(list_digests(trie.ends, "node", "conv_id"), "node", "left")
+    return found.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """The conversations of ``turns`` as formatted text, read back: digests of their turns and of the text to learn."""
+    chats = chat_format.format_chats(turns)
+    told = F.transform(chat_format.parse_chat(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    read = chats.select("conv_id", "formatted", told.alias("told"), F.array_join(chat_format.learned_texts(F.col("formatted"), F.col("learned")), "").alias("loss"))
+    return read.select(
+        "conv_id", F.size("told").cast("long").alias("n_turns"), F.sha2(F.array_join("told", ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
+    )
