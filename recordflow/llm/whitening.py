@@ -75,15 +75,17 @@ class _FitList:
                 x = _matrix(batch.column("x"))
                 for at in range(0, len(x), rows):
                     part = x[at : at + rows]
+                    # Passes over the list move few bytes when entries take no more than they need.
+                    kind = np.result_type(np.min_scalar_type(part.min()), np.min_scalar_type(part.max()))
                     # Each half is summed on its own, so that no sum leaves 64 bits.
                     yield pa.RecordBatch.from_pydict({
                         "low": pa.array([(part & 0xFFFFFFFF).sum(axis=0)]), "high": pa.array([(part >> 32).sum(axis=0)]),
-                        "vectors": pa.array([part.astype(np.float64).tobytes()], pa.binary()),
+                        "vectors": pa.array([part.astype(kind).tobytes()], pa.binary()), "kind": [kind.str],
                     })
 
         dimensions = self.dimensions
         files = max(1, -(-self.n * dimensions * 8 // FILE_BYTES), min(spark.sparkContext.defaultParallelism, self.n // 1000))
-        packed = distinct.where(size == dimensions).mapInArrow(blocks, "low array<long>, high array<long>, vectors binary")
+        packed = distinct.where(size == dimensions).mapInArrow(blocks, "low array<long>, high array<long>, vectors binary, kind string")
         packed.repartition(files).write.parquet(f"{path}/blocks")
         self.blocks = spark.read.parquet(f"{path}/blocks")
         exact = lambda half, i: F.sum(F.get(half, i).cast("decimal(38,0)"))
@@ -98,13 +100,13 @@ class _FitList:
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = None
             for batch in batches:
-                for data in batch.column("vectors"):
-                    part = of_block(np.frombuffer(data.as_buffer()).reshape(-1, len(centre)) - centre)
+                for data, kind in zip(batch.column("vectors"), batch.column("kind").to_pylist(), strict=True):
+                    part = of_block(np.frombuffer(data.as_buffer(), dtype=kind).reshape(-1, len(centre)) - centre)
                     total = part if total is None else total + part
             if total is not None:
                 yield pa.RecordBatch.from_pydict({"shape": pa.array([list(total.shape)]), "sum": pa.array([total.ravel()])})
 
-        parts = self.blocks.select("vectors").mapInArrow(summed, "shape array<long>, sum array<double>").collect()
+        parts = self.blocks.select("vectors", "kind").mapInArrow(summed, "shape array<long>, sum array<double>").collect()
         return np.sum([np.array(p["sum"]).reshape(p["shape"]) for p in parts], axis=0)
 
     def times(self, vectors: np.ndarray) -> np.ndarray:
