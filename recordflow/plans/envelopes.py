@@ -22,7 +22,7 @@ from recordflow.plans.captures import PAYLOAD_FIELDS
 from recordflow.plans.landing import table
 from recordflow.session import job_dir
 from recordflow.sinks.files import write_lines, write_parquet
-from recordflow.sinks.paths import refuse_overlap
+from recordflow.sinks.paths import known_inputs, refuse_overlap
 from recordflow.sources.envelopes import frame_records, frame_records_by_length
 
 
@@ -73,7 +73,7 @@ def latest_per_user(records: DataFrame) -> DataFrame:
 
 
 def envelopes_to_json_job(
-    records: DataFrame, output: str, dialect: str = "strict", inputs=(), rejected: DataFrame | None = None, latest: bool = False
+    records: DataFrame, output: str, dialect: str = "strict", inputs=None, rejected: DataFrame | None = None, latest: bool = False
 ) -> DataFrame:
     """Deduplicate envelopes by key, convert survivors, write BEL-joined lines.
 
@@ -85,6 +85,7 @@ def envelopes_to_json_job(
     byte_offset, error); they are reported with the others. ``latest`` keeps
     the envelope with the latest day of each user instead of the last one.
     """
+    inputs = known_inputs(records, output, inputs)
     refuse_overlap(records.sparkSession, output, inputs)
     conv = convert_envelopes(latest_per_user(records) if latest else last_per_key(records), dialect)
     stage = f"{output}/_converted-{uuid.uuid4().hex[:12]}"

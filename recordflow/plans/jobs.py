@@ -24,13 +24,16 @@ from recordflow.sinks.paths import known_inputs
 
 
 def keyed_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
-    """Lines with their record key ``rec_key``; the line itself is kept whole."""
-    return lines.withColumn("rec_key", record_key(F.col("line"), sep))
+    """Lines with their record key ``rec_key``; the line itself is kept whole, byte for byte.
+
+    In a key, bytes that are not valid UTF-8 are replaced by U+FFFD.
+    """
+    return lines.withColumn("rec_key", F.make_valid_utf8(record_key(F.col("line"), sep)))
 
 
 def versioned_lines(lines: DataFrame, sep: str = ",", version_sep: str = DEL) -> DataFrame:
     """Keyed lines with their text version, the last ``version_sep`` field."""
-    return keyed_lines(lines, sep).withColumn("version", line_version(F.col("line"), version_sep))
+    return keyed_lines(lines, sep).withColumn("version", line_version(F.make_valid_utf8("line"), version_sep))
 
 
 def survivors(lines: DataFrame, latest: bool = False, sep: str = ",", version_sep: str = DEL) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from recordflow.sinks.paths import refuse_overlap, replace_with, staging_path
+from recordflow.sinks.paths import prepare_output, replace_with, staging_path
 
 ROLL_BYTES = 1 << 30
 
@@ -160,7 +160,7 @@ def write_files(
     without content are no documents and get no file.
     """
     spark = df.sparkSession
-    refuse_overlap(spark, path, inputs)
+    prepare_output(df, path, inputs)
     _register(spark)
     c = F.col(content) if isinstance(content, str) else content
     if name is None:
@@ -201,7 +201,7 @@ def _remove(spark, staged: str) -> None:
 def write_json_documents(df: DataFrame, path: str, json: str = "json", name: str | None = None, inputs=()) -> None:
     """JSON documents as ``<name>.json`` files, or JSON Lines part files by default."""
     if name is None:
-        refuse_overlap(df.sparkSession, path, inputs)
+        prepare_output(df, path, inputs)
         staged = staging_path(path)
         df.select(F.col(json).alias("value")).write.text(staged)
         replace_with(df.sparkSession, staged, path)

@@ -1,7 +1,7 @@
 """Text, SequenceFile and Parquet sinks.
 
 Every sink replaces a previous output at its path and refuses a path that
-overlaps one of ``inputs``. Output is written to a fresh folder beside its
+overlaps what its rows are read from, or one of ``inputs``. Output is written to a fresh folder beside its
 target and moved into place once the whole job has succeeded, so a failed or
 stopped job leaves the previous output as it was, and a failure is raised
 rather than reported as success.
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.sinks.paths import drop_empty_part, refuse_overlap, replace_with, staging_path
+from recordflow.sinks.paths import drop_empty_part, prepare_output, replace_with, staging_path
 
 TEXT = "org.apache.hadoop.io.Text"
 SEQUENCE_OUTPUT = "org.apache.hadoop.mapred.SequenceFileOutputFormat"
@@ -49,7 +49,7 @@ def write_lines(
     written as empty text. Rows keep their partitioning and order: one part
     file per non-empty partition.
     """
-    refuse_overlap(df.sparkSession, path, inputs)
+    prepare_output(df, path, inputs)
     v = F.coalesce(_col(value), F.lit(""))
     out = v if key is None else F.concat(F.coalesce(_col(key), F.lit("")), F.lit("\t"), v)
     writer, staged = df.select(out.alias("value")).write, staging_path(path)
@@ -77,7 +77,7 @@ def write_sequence_file(
     place once complete, replacing an earlier finished output.
     """
     spark = df.sparkSession
-    refuse_overlap(spark, path, inputs)
+    prepare_output(df, path, inputs)
     k = F.lit("") if key is None else F.coalesce(_col(key), F.lit(""))
     pairs = df.select(k.alias("k"), F.coalesce(_col(value), F.lit("")).alias("v")).rdd.map(tuple)
     conf = {}
@@ -120,7 +120,7 @@ def write_parquet(
     A null in a required column fails the job. Block size, page size and
     dictionary encoding map to the Parquet writer's own options.
     """
-    refuse_overlap(df.sparkSession, path, inputs)
+    prepare_output(df, path, inputs)
     fills = {
         T.StringType: "",
         T.LongType: 0,

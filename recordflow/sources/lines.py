@@ -10,11 +10,20 @@ the split size. LF, CRLF and a lone CR each end a line; an unterminated
 last line counts. Files and folders whose names start with ``_`` or ``.``
 are skipped, as Hadoop's input formats do. Files are opened through
 ``pyarrow.fs``, so the folder must be on storage every executor can reach.
+
+A file whose name ends in a suffix of ``CODECS`` is decompressed; positions
+count in the uncompressed text, and the suffix is no part of ``file_path``, so
+a compressed file gives the rows of its plain form. It cannot be entered in the
+middle: one task reads it.
+
+Lines are bytes. They travel as they are, whether or not they are valid UTF-8,
+and text sinks write them back unchanged.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,18 +31,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SPLIT_BYTES = 128 * 1024 * 1024
+# Compressed text by file name suffix, and suffixes of compressed text that cannot be read.
+CODECS = {".bz2": "bz2", ".gz": "gzip", ".zst": "zstd"}
+UNREADABLE = (".deflate", ".lz4", ".lzo", ".snappy")
 _EOL = re.compile(rb"\r\n|\r|\n")
 _BLOCK = 1 << 20
-_SCHEMA = pa.schema([("file_path", pa.string()), ("byte_offset", pa.int64()), ("line", pa.string())])
+_BATCH_LINES, _BATCH_BYTES = 8192, 8 << 20
+_SCHEMA = pa.schema([("file_path", pa.string()), ("byte_offset", pa.int64()), ("line", pa.binary())])
 
 
 @dataclass
 class _Range(InputPartition):
+    """The lines of a file that start in ``[start, end)``; a compressed file has no known end."""
+
     root: str
     path: str
     rel: str
     start: int
-    end: int
+    end: int | None
+    codec: str | None = None
 
 
 def list_files(root: str) -> list[tuple[str, str, int]]:
@@ -53,67 +69,49 @@ def list_files(root: str) -> list[tuple[str, str, int]]:
     return sorted(out, key=lambda t: t[1])
 
 
-class _Buffer:
-    """A growing window of one file's bytes, starting at a fixed offset."""
-
-    def __init__(self, stream, offset: int):
-        self.stream, self.offset, self.data, self.eof = stream, offset, b"", False
-        stream.seek(offset)
-
-    def more(self) -> bool:
-        if self.eof:
-            return False
-        chunk = self.stream.read(_BLOCK)
+def lines_from(stream, start: int) -> Iterator[tuple[int, bytes]]:
+    """``(offset, line)`` for every line that starts at ``start`` or later."""
+    # One byte back there is the line end that makes ``start`` the start of a line.
+    base, data, scanned, skip = max(start - 1, 0), b"", 0, start > 0
+    if base:
+        stream.seek(base)
+    while True:
+        # A line longer than a block doubles what is read next.
+        chunk = stream.read(max(_BLOCK, len(data)))
+        data += chunk
+        at = 0
+        for end in _EOL.finditer(data, scanned):
+            # A CR at the end of what was read may be the first half of CRLF.
+            if end.end() == len(data) and end.group() == b"\r" and chunk:
+                break
+            if not skip:
+                yield base + at, data[at : end.start()]
+            at, skip = end.end(), False
+        data, base = data[at:], base + at
+        scanned = max(len(data) - 1, 0)
         if not chunk:
-            self.eof = True
-            return False
-        self.data += chunk
-        return True
-
-    def next_eol(self, pos: int):
-        """The line end at or after buffer position ``pos``, reading on as needed."""
-        while True:
-            m = _EOL.search(self.data, pos)
-            if m is None:
-                if not self.more():
-                    return None
-                continue
-            # A CR at the very end of the window may be the first half of CRLF.
-            if m.group() == b"\r" and m.end() == len(self.data) and self.more():
-                continue
-            return m
-
-
-def read_range(stream, rel: str, start: int, end: int):
-    """Yield Arrow batches of the lines that start in ``[start, end)``."""
-    lookback = 1 if start > 0 else 0
-    buf = _Buffer(stream, start - lookback)
-    pos = 0
-    if start > 0:
-        m = buf.next_eol(0)
-        if m is None:
+            if data and not skip:
+                yield base, data
             return
-        pos = m.end()
-    paths, offsets, lines = [], [], []
-    base = start - lookback
-    while base + pos < end:
-        if pos >= len(buf.data) and not buf.more():
-            break
-        m = buf.next_eol(pos)
-        stop = m.start() if m is not None else len(buf.data)
-        paths.append(rel)
-        offsets.append(base + pos)
-        lines.append(buf.data[pos:stop].decode("utf-8", errors="replace"))
-        if m is None:
+
+
+def read_range(stream, rel: str, start: int, end: int | None) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of the lines that start in ``[start, end)``."""
+    offsets: list[int] = []
+    lines: list[bytes] = []
+    size = 0
+    batch = lambda: pa.RecordBatch.from_pydict({"file_path": [rel] * len(lines), "byte_offset": offsets, "line": lines}, schema=_SCHEMA)
+    for offset, line in lines_from(stream, start):
+        if end is not None and offset >= end:
             break
-        pos = m.end()
-        if pos > (1 << 26):
-            buf.data, base, pos = buf.data[pos:], base + pos, 0
-        if len(lines) >= 8192:
-            yield pa.RecordBatch.from_pydict({"file_path": paths, "byte_offset": offsets, "line": lines}, schema=_SCHEMA)
-            paths, offsets, lines = [], [], []
+        offsets.append(offset)
+        lines.append(line)
+        size += len(line)
+        if len(lines) >= _BATCH_LINES or size >= _BATCH_BYTES:
+            yield batch()
+            offsets, lines, size = [], [], 0
     if lines:
-        yield pa.RecordBatch.from_pydict({"file_path": paths, "byte_offset": offsets, "line": lines}, schema=_SCHEMA)
+        yield batch()
 
 
 class _LinesReader(DataSourceReader):
@@ -122,19 +120,28 @@ class _LinesReader(DataSourceReader):
         self.split = int(options.get("split_bytes", SPLIT_BYTES))
 
     def partitions(self):
-        parts = []
-        for uri, rel, size in list_files(self.root):
-            for a in range(0, max(size, 1), self.split):
-                parts.append(_Range(self.root, uri, rel, a, min(a + self.split, size)))
+        files = list_files(self.root)
+        names, parts = {rel for _, rel, _ in files}, []
+        for path, rel, size in files:
+            plain, dot, suffix = rel.rpartition(".")
+            codec = CODECS.get(dot + suffix)
+            if dot + suffix in UNREADABLE:
+                raise ValueError(f"{path} is compressed in a way that cannot be read here")
+            if codec:
+                # Beside a plain file of the same name, the compressed one keeps its own.
+                parts.append(_Range(self.root, path, rel if plain in names else plain, 0, None, codec))
+            else:
+                parts += [_Range(self.root, path, rel, a, min(a + self.split, size)) for a in range(0, size, self.split)]
         return parts or [_Range(self.root, "", "", 0, 0)]
 
     def read(self, partition: _Range):
-        if not partition.path or partition.end <= partition.start:
+        if not partition.path:
             return
         import pyarrow.fs as pafs
 
         fs, _ = pafs.FileSystem.from_uri(partition.root)
-        with fs.open_input_file(partition.path) as stream:
+        opened = fs.open_input_stream(partition.path, compression=partition.codec) if partition.codec else fs.open_input_file(partition.path)
+        with opened as stream:
             yield from read_range(stream, partition.rel, partition.start, partition.end)
 
 
@@ -146,13 +153,18 @@ class LinesDataSource(DataSource):
         return "recordflow_lines"
 
     def schema(self) -> str:
-        return "file_path string, byte_offset bigint, line string"
+        return "file_path string, byte_offset bigint, line binary"
 
     def reader(self, schema) -> DataSourceReader:
         return _LinesReader(self.options)
 
 
 def read_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """One row per line of every text file under ``path``: ``file_path`` (relative), ``byte_offset``, ``line``."""
+    """One row per line of every text file under ``path``: ``file_path`` (relative), ``byte_offset``, ``line``.
+
+    ``line`` holds the exact bytes of the line, as text: Spark's own functions and
+    the text sinks leave them as they are, even where they are not valid UTF-8.
+    """
     spark.dataSource.register(LinesDataSource)
-    return spark.read.format("recordflow_lines").option("path", path).option("split_bytes", str(split_bytes)).load()
+    found = spark.read.format("recordflow_lines").option("path", path).option("split_bytes", str(split_bytes)).load()
+    return found.withColumn("line", found["line"].cast("string"))
