@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.functions.text import DEL, has_field_sep, line_version, record_key
+from recordflow.functions.text import DEL, has_field_sep, legacy_shard, line_version, record_key
 from recordflow.functions.typed import typed_record
 from recordflow.operators.dedup import dedup_last, dedup_latest
 from recordflow.operators.layout import shard_by_key
 from recordflow.operators.records import parse_records
-from recordflow.sinks.files import write_lines, write_parquet, write_sequence_file
+from recordflow.sinks.files import write_lines, write_parquet, write_sequence_file, write_sorted_lines
 from recordflow.sinks.paths import known_inputs
 
 
@@ -71,9 +71,12 @@ def dedup_text(
         out = keyed_lines(lines)
         write_lines(out, output, value="line", key="rec_key", compression=compression, inputs=inputs)
         return
-    out = _laid_out(survivors(lines, latest=latest), "rec_key", shards)
-    key = F.lit("") if leading_tab else None
-    write_lines(out, output, value="line", key=key, compression=compression, inputs=inputs)
+    out, key = survivors(lines, latest=latest), F.lit("") if leading_tab else None
+    if shards is None:
+        write_lines(out.sortWithinPartitions("rec_key"), output, value="line", key=key, compression=compression, inputs=inputs)
+    else:
+        shard = F.lit(0) if shards == 1 else legacy_shard("rec_key", shards)
+        write_sorted_lines(out, output, "line", "rec_key", shard, key=key, compression=compression, inputs=inputs)
 
 
 def dedup_sequence_file(

@@ -29,7 +29,7 @@ from recordflow.operators.scan import running_max_before
 from recordflow.plans import jobs
 from recordflow.session import job_dir
 from recordflow.sinks.files import read_sequence_file, write_lines, write_parquet, write_sequence_file
-from recordflow.sinks.paths import replace_with, staging_path
+from recordflow.sinks.paths import mark_finished, replace_with, staging_path
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -129,7 +129,7 @@ def multi_format_export(spark: SparkSession, tables: str) -> DataFrame:
     ordered = spark.read.parquet(f"{staged}/parquet").sortWithinPartitions("rec_key")
     write_lines(ordered, f"{staged}/text", value="line", key=F.lit(""), inputs=inputs)
     write_sequence_file(ordered, f"{staged}/sequence", value="line", inputs=inputs)
-    _mark_success(spark, staged)
+    mark_finished(spark, staged)
     replace_with(spark, staged, root)
     text = _text_back(spark, f"{root}/text").withColumnRenamed("line", "text_line")
     seq = read_sequence_file(spark, f"{root}/sequence").select(
@@ -150,13 +150,6 @@ def multi_format_export(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _mark_success(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, True).close()
-
-
 def shard_by_key(spark: SparkSession, tables: str, shards: int = 16) -> DataFrame:
     """Distinct keys with their legacy-hash shard and byte-order rank in the shard.
 

@@ -5,7 +5,7 @@ need a writer of their own, a Python data source whose tasks write files
 straight to storage through ``pyarrow.fs``:
 
 * ``named``: one file ``<name><suffix>`` per row (``a.json``,
-  ``a_encoded.bson``, ``a_decoded.bson``);
+  ``a_encoded.bson``, ``a_decoded.bson``); as ``tree``, names may hold folders;
 * ``parts``: each task writes documents back to back into part files,
   starting a new part before it would reach ``roll_bytes`` (below the 2 GiB
   that a single ``binaryFile`` row can hold).
@@ -18,20 +18,22 @@ untouched and no partial files visible.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from recordflow.sinks.paths import prepare_output, replace_with, staging_path
+from recordflow.sinks.paths import mark_finished, prepare_output, remove_own, replace_with, staging_path
 
 ROLL_BYTES = 1 << 30
 
 
 @dataclass
 class _Written(WriterCommitMessage):
-    files: list[str] = field(default_factory=list)
+    """The attempt whose files count; its size does not depend on how many they are."""
+
+    attempt: str
 
 
 def _fs(path: str):
@@ -40,6 +42,14 @@ def _fs(path: str):
     return pafs.FileSystem.from_uri(path)
 
 
+def _checked(name: str, folders: bool) -> str:
+    """``name`` if it stays inside the output folder."""
+    parts = name.split("/") if folders else [name]
+    if "\\" in name or any("/" in p or p in ("", ".", "..") for p in parts):
+        raise ValueError(f"document name {name!r} is not a plain file name" + " with folders" * folders)
+    return name
+
+
 class _FilesWriter(DataSourceWriter):
     def __init__(self, options: dict):
         self.path = options["path"].rstrip("/")
@@ -51,71 +61,66 @@ class _FilesWriter(DataSourceWriter):
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
+        attempt = f"part-{ctx.partitionId() if ctx else 0:05d}-{uuid.uuid4().hex[:8]}"
         fs, base = _fs(self.path)
         fs.create_dir(base, recursive=True)
-        written: list[str] = []
-        if self.layout == "named":
-            for row in iterator:
-                name, content = row["name"], row["content"]
-                if name is None or content is None:
-                    continue
-                if "/" in name or "\\" in name or name in ("", ".", ".."):
-                    raise ValueError(f"document name {name!r} is not a plain file name")
-                # The staging folder is published only after the job, and a
-                # retried attempt rewrites the same name, so files are
-                # written in place.
-                target = f"{base}/{name}{self.suffix}"
-                with fs.open_output_stream(target) as out:
-                    out.write(bytes(content))
-                written.append(target)
-            return _Written(written)
-        token = uuid.uuid4().hex[:8]
+        if self.layout == "parts":
+            self._write_parts(iterator, fs, f"{base}/{attempt}")
+        else:
+            self._write_named(iterator, fs, base)
+        return _Written(attempt)
+
+    def _write_named(self, iterator, fs, base: str) -> None:
+        made = {base}
+        for row in iterator:
+            name, content = row["name"], row["content"]
+            if name is None or content is None:
+                continue
+            # The staging folder is published only after the job, and a retried
+            # attempt writes the same names again, so files are written in place.
+            target = f"{base}/{_checked(name, self.layout == 'tree')}{self.suffix}"
+            folder = target.rsplit("/", 1)[0]
+            if folder not in made:
+                fs.create_dir(folder, recursive=True)
+                made.add(folder)
+            with fs.open_output_stream(target) as out:
+                out.write(bytes(content))
+
+    def _write_parts(self, iterator, fs, start: str) -> None:
         seq, size, out = 0, 0, None
         try:
             for row in iterator:
-                content = row["content"]
-                if content is None:
+                if row["content"] is None:
                     continue
-                data = bytes(content)
+                data = bytes(row["content"])
                 if out is None or (size and size + len(data) > self.roll):
                     if out is not None:
                         out.close()
-                    target = f"{base}/part-{part:05d}-{token}-{seq:03d}{self.suffix}"
-                    out = fs.open_output_stream(target)
-                    written.append(target)
+                    out = fs.open_output_stream(f"{start}-{seq:03d}{self.suffix}")
                     seq, size = seq + 1, 0
                 out.write(data)
                 size += len(data)
         finally:
             if out is not None:
                 out.close()
-        return _Written(written)
 
     def commit(self, messages):
-        """Keep exactly the files of the successful task attempts.
+        """Keep the part files of the successful attempts only.
 
-        A task that failed and was retried may have left a partial file in
-        the staging folder (made by this run); it is removed before the
-        folder is published.
+        A task that failed and was retried may have left part files in the
+        staging folder (made by this run); they are removed before the folder is
+        published. Named files need no such care: the retry has replaced them.
         """
-        keep = {f for m in messages for f in (getattr(m, "files", None) or [])}
-        fs, base = _fs(self.path)
+        if self.layout != "parts":
+            return
         import pyarrow.fs as pafs
 
+        keep = {m.attempt for m in messages if m is not None}
+        fs, base = _fs(self.path)
         for info in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
-            if info.type == pafs.FileType.File and info.path not in keep:
+            if info.type == pafs.FileType.File and info.base_name.rsplit("-", 1)[0] not in keep:
                 fs.delete_file(info.path)
 
-    def abort(self, messages):
-        fs, _ = _fs(self.path)
-        for m in messages:
-            for f in getattr(m, "files", []) or []:
-                try:
-                    fs.delete_file(f)
-                except OSError:
-                    pass
-
 
 class FilesDataSource(DataSource):
     """Write ``(name, content)`` rows as files; see the module docstring for layouts."""
@@ -135,15 +140,6 @@ def _register(spark) -> None:
     spark.dataSource.register(FilesDataSource)
 
 
-def _publish(spark, staged: str, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(staged, "_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(staged))
-    fs.create(p, True).close()
-    replace_with(spark, staged, path)
-
-
 def write_files(
     df: DataFrame,
     path: str,
@@ -152,9 +148,11 @@ def write_files(
     suffix: str = "",
     roll_bytes: int = ROLL_BYTES,
     inputs=(),
+    folders: bool = False,
 ) -> None:
     """Write one file per row named ``<name><suffix>``, or part files when ``name`` is None.
 
+    With ``folders``, names are paths below the output, such as ``2015/a.dat``.
     Raises ``ValueError`` before anything is written if a document with content
     has no name, or two have the same: one file would replace the other. Rows
     without content are no documents and get no file.
@@ -169,7 +167,7 @@ def write_files(
     else:
         n = F.col(name) if isinstance(name, str) else name
         rows = df.select(n.cast("string").alias("name"), c.cast("binary").alias("content"))
-        layout = "named"
+        layout = "tree" if folders else "named"
         clashes = rows.where("content IS NOT NULL").groupBy("name").count().where("name IS NULL OR count > 1")
         clash = clashes.first()
         if clash:
@@ -186,16 +184,10 @@ def write_files(
             .save()
         )
     except Exception:
-        _remove(spark, staged)
+        remove_own(spark, staged)
         raise
-    _publish(spark, staged, path)
-
-
-def _remove(spark, staged: str) -> None:
-    """Delete a staging folder this run made for a write that failed."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(staged)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    mark_finished(spark, staged)
+    replace_with(spark, staged, path)
 
 
 def write_json_documents(df: DataFrame, path: str, json: str = "json", name: str | None = None, inputs=()) -> None:

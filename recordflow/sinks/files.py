@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.sinks.joined import join_parts
 from recordflow.sinks.paths import drop_empty_part, prepare_output, replace_with, staging_path
 
 TEXT = "org.apache.hadoop.io.Text"
@@ -60,6 +61,35 @@ def write_lines(
     replace_with(df.sparkSession, staged, path)
 
 
+def write_sorted_lines(
+    df: DataFrame,
+    path: str,
+    value: Column | str,
+    sort_key: str,
+    shard: Column | str,
+    key: Column | str | None = None,
+    compression: str | None = None,
+    inputs: Iterable[str] = (),
+) -> None:
+    """As :func:`write_lines`, in one file per ``shard`` number, sorted by ``sort_key`` as bytes.
+
+    No task sorts a whole shard: rows are sorted in ranges over all tasks, each
+    writes its range, and the parts of a shard, which follow one another, are then
+    joined in storage. Compressed parts are joined too; readers take them as one text.
+    """
+    spark = df.sparkSession
+    prepare_output(df, path, inputs)
+    v = F.coalesce(_col(value), F.lit(""))
+    out = v if key is None else F.concat(F.coalesce(_col(key), F.lit("")), F.lit("\t"), v)
+    ranges = df.select(_col(shard).alias("_shard"), F.col(sort_key).alias("_key"), out.alias("value")).orderBy("_shard", "_key")
+    writer, parts, staged = ranges.select("_shard", "value").write.partitionBy("_shard"), staging_path(path), staging_path(path)
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.text(parts)
+    join_parts(spark, parts, staged)
+    replace_with(spark, staged, path)
+
+
 def write_sequence_file(
     df: DataFrame,
     path: str,

@@ -124,6 +124,18 @@ def drop_empty_part(spark: SparkSession, staged: str) -> None:
             fs.delete(status.getPath(), False)
 
 
+def mark_finished(spark: SparkSession, staged: str) -> None:
+    """Put the marker of a finished job into a folder that this run has written."""
+    fs, marker = _jvm_fs(spark, f"{staged.rstrip('/')}/_SUCCESS")
+    fs.create(marker, True).close()
+
+
+def remove_own(spark: SparkSession, staged: str) -> None:
+    """Remove a staging folder that this run has made."""
+    fs, folder = _jvm_fs(spark, staged)
+    fs.delete(folder, True)
+
+
 def staging_path(output: str) -> str:
     """A fresh sibling folder of ``output`` to stage a write before it replaces ``output``."""
     return f"{output.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"

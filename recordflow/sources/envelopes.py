@@ -9,14 +9,15 @@ records, so no file is ever split across tasks and every record comes out
 exactly once whatever the input partitioning. Spark's ``lineSep`` option is
 not used: it can merge neighbouring records when a record ends in NUL.
 
-For raw files on storage, ``read_envelope_records`` is a Python data source
-that splits each file into byte ranges read by separate tasks, so a single
-large file is framed in parallel (and is not limited by the 2 GiB that one
-``binaryFile`` row can hold).
+For raw files on storage, ``read_envelope_records`` and
+``read_envelope_records_by_length`` split each file into byte ranges read by
+separate tasks, so a single large file is framed in parallel (and is not
+limited by the 2 GiB that one ``binaryFile`` row can hold).
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -172,83 +173,134 @@ SPLIT_BYTES = 128 * 1024 * 1024
 _READ = 1 << 20
 
 
+class _Window:
+    """The bytes of a stream from ``base`` on, read as far as they are looked at.
+
+    Positions are those of the file. What lies before the last ``forget`` is gone.
+    """
+
+    def __init__(self, stream, base: int):
+        self.stream, self.base, self.data, self.eof = stream, base, b"", False
+        stream.seek(base)
+
+    def reach(self, stop: int) -> bool:
+        """Read on until ``stop`` bytes of the file are known; false if it is shorter."""
+        while self.base + len(self.data) < stop and not self.eof:
+            # Twice as much each time, so that a long record is not copied again and again.
+            chunk = self.stream.read(max(_READ, len(self.data)))
+            self.data += chunk
+            self.eof = not chunk
+        return self.base + len(self.data) >= stop
+
+    def find(self, what: bytes, start: int) -> int:
+        """The first ``what`` at or after ``start``, or -1."""
+        while True:
+            at = self.data.find(what, start - self.base) if self.reach(start) else -1
+            if at >= 0:
+                return self.base + at
+            if self.eof:
+                return -1
+            start = max(start, self.base + len(self.data) - len(what) + 1)
+            self.reach(self.base + len(self.data) + 1)
+
+    def cut(self, start: int, stop: int | None) -> bytes:
+        return self.data[start - self.base : None if stop is None else stop - self.base]
+
+    def forget(self, before: int) -> None:
+        if before - self.base >= _READ:
+            self.data, self.base = self.data[before - self.base :], before
+
+
+def _first_start(stream, start: int, terminator: bytes) -> tuple[_Window, int | None]:
+    """The first position at or after ``start`` that follows a terminator, or 0.
+
+    This is exact because ``00 00 00 00 0A`` cannot overlap a copy of itself, so
+    its occurrences are the same wherever the search begins.
+    """
+    if start == 0:
+        return _Window(stream, 0), 0
+    window = _Window(stream, max(0, start - len(terminator)))
+    at = window.find(terminator, window.base)
+    return window, None if at < 0 else at + len(terminator)
+
+
 def records_in_range(stream, start: int, end: int, terminator: bytes = TERMINATOR) -> Iterator[tuple[int, bytes]]:
     """``(offset, record)`` for the records of a file that start in ``[start, end)``.
 
-    A record starts at 0 or right after a terminator. For ``start > 0`` the
-    first owned record begins after the first terminator found at or after
-    ``start - len(terminator)``; this is exact because the terminator
-    ``00 00 00 00 0A`` cannot overlap a copy of itself, so its occurrences are
-    the same wherever the search begins. The last owned record is read to
+    A record starts at 0 or right after a terminator. The last one is read to
     its end, past ``end`` if need be.
     """
-    step = len(terminator)
-    base = max(0, start - step) if start > 0 else 0
-    stream.seek(base)
-    buf, eof = b"", False
-
-    def more() -> bool:
-        nonlocal buf, eof
-        if eof:
-            return False
-        chunk = stream.read(_READ)
-        if not chunk:
-            eof = True
-            return False
-        buf += chunk
-        return True
-
-    def find(pos: int) -> int:
-        scanned = pos
-        while True:
-            i = buf.find(terminator, scanned)
-            if i >= 0:
-                return i
-            scanned = max(pos, len(buf) - step + 1)
-            if not more():
-                return -1
+    window, at = _first_start(stream, start, terminator)
+    while at is not None and at < end and window.reach(at + 1):
+        stop = window.find(terminator, at)
+        yield at, window.cut(at, None if stop < 0 else stop)
+        at = None if stop < 0 else stop + len(terminator)
+        if at:
+            window.forget(at)
 
-    pos = 0
-    if start > 0:
-        i = find(0)
-        if i < 0:
-            return
-        pos = i + step
-    while base + pos < end:
-        i = find(pos)
-        if i < 0:
-            if pos < len(buf) or more():
-                while more():
-                    pass
-                if pos < len(buf):
-                    yield base + pos, buf[pos:]
-            return
-        yield base + pos, buf[pos:i]
-        pos = i + step
-        if pos > (1 << 26):
-            buf, base, pos = buf[pos:], base + pos, 0
+
+def records_by_length(window: _Window, at: int, end: int, terminator: bytes = TERMINATOR) -> Iterator[tuple[int, bytes, str | None, int]]:
+    """``(offset, record, error, next offset)`` from a record's start ``at``, up to the first that starts at ``end`` or later.
+
+    The rule is that of :func:`cut_records_by_length`.
+    """
+    while at < end and window.reach(at + 1):
+        following = window.find(terminator, at)
+        p, stop, error = at, following, None
+        for _ in range(FIELDS):
+            bel = window.find(b"\x07", p)
+            if bel < 0 or 0 <= following < bel:
+                error = "fewer than seven fields before the terminator"
+                break
+            p = bel + 1
+        else:
+            document = p + PREFIX
+            if not window.reach(document + 4):
+                error = "document length cut off"
+            else:
+                length = int.from_bytes(window.cut(document, document + 4), "little", signed=True)
+                if length < 5:
+                    error = f"declared document length {length} is below 5"
+                else:
+                    stop = window.find(terminator, max(document + length - 4, at))
+        record = window.cut(at, None if stop < 0 else stop)
+        after = stop + len(terminator) if stop >= 0 else at + len(record)
+        yield at, record, error, after
+        at = after
+        window.forget(at)
 
 
 @dataclass
 class _FileRange(InputPartition):
+    """The records of a file that start in ``[start, end)``; the first is known to start at ``begin``, if that is set."""
+
     root: str
     path: str
     rel: str
     start: int
     end: int
+    begin: int | None = None
 
 
 class _EnvelopeReader(DataSourceReader):
+    """Records cut at every terminator, or by declared length; or only where the ranges of the latter begin and end."""
+
     def __init__(self, options: dict):
         self.root = options["path"]
         self.split = int(options.get("split_bytes", SPLIT_BYTES))
+        self.by_length = options.get("framing") == "length"
+        self.borders = options.get("only") == "borders"
+        # Starts of first records by file and range, where they are not those that a terminator suggests.
+        self.begins = json.loads(options.get("begins", "{}"))
 
     def partitions(self):
         parts = [
-            _FileRange(self.root, path, rel, a, min(a + self.split, size))
+            _FileRange(self.root, path, rel, a, min(a + self.split, size), self.begins.get(rel, {}).get(str(a)))
             for path, rel, size in list_files(self.root)
             for a in range(0, size, self.split)
         ]
+        if self.borders and self.begins:
+            parts = [p for p in parts if p.begin is not None]
         return parts or [_FileRange(self.root, "", "", 0, 0)]
 
     def read(self, partition: _FileRange):
@@ -257,28 +309,56 @@ class _EnvelopeReader(DataSourceReader):
         import pyarrow.fs as pafs
 
         fs, _ = pafs.FileSystem.from_uri(partition.root)
-        paths, offsets, records = [], [], []
         with fs.open_input_file(partition.path) as stream:
-            for off, rec in records_in_range(stream, partition.start, partition.end):
-                paths.append(partition.rel)
-                offsets.append(off)
-                records.append(rec)
-                if len(records) >= _BATCH:
-                    yield pa.RecordBatch.from_pydict({"file_path": paths, "byte_offset": offsets, "record": records}, schema=_ARROW_RECORDS)
-                    paths, offsets, records = [], [], []
-        if records:
-            yield pa.RecordBatch.from_pydict({"file_path": paths, "byte_offset": offsets, "record": records}, schema=_ARROW_RECORDS)
+            if self.borders:
+                yield self._border(stream, partition)
+                return
+            schema, rows, size = _ARROW_FRAMED if self.by_length else _ARROW_RECORDS, [], 0
+            for record in self._records(stream, partition):
+                rows.append((partition.rel, *record))
+                size += len(record[1])
+                if len(rows) >= _BATCH or size >= 16 * _READ:
+                    yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*rows, strict=True), strict=True)), schema=schema)
+                    rows, size = [], 0
+            if rows:
+                yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*rows, strict=True), strict=True)), schema=schema)
+
+    def _records(self, stream, partition: _FileRange) -> Iterator[tuple]:
+        if not self.by_length:
+            yield from records_in_range(stream, partition.start, partition.end)
+            return
+        window, at = self._begin(stream, partition)
+        if at is not None:
+            yield from (record[:3] for record in records_by_length(window, at, partition.end))
+
+    def _begin(self, stream, partition: _FileRange) -> tuple[_Window, int | None]:
+        if partition.begin is not None:
+            return _Window(stream, partition.begin), partition.begin
+        return _first_start(stream, partition.start, TERMINATOR)
+
+    def _border(self, stream, partition: _FileRange) -> pa.RecordBatch:
+        window, at = self._begin(stream, partition)
+        after = at
+        if at is not None:
+            for *_, after in records_by_length(window, at, partition.end):
+                pass
+        return pa.RecordBatch.from_pylist([{"file_path": partition.rel, "start": partition.start, "stop": partition.end, "begin": at, "after": after}], schema=_ARROW_BORDERS)
+
+
+_ARROW_BORDERS = pa.schema([("file_path", pa.string())] + [(n, pa.int64()) for n in ("start", "stop", "begin", "after")])
 
 
 class EnvelopeRecordsDataSource(DataSource):
-    """``spark.read.format("recordflow_envelopes").option("path", folder)``: terminated records of raw files."""
+    """``spark.read.format("recordflow_envelopes").option("path", folder)``: the records of raw files."""
 
     @classmethod
     def name(cls) -> str:
         return "recordflow_envelopes"
 
     def schema(self) -> str:
-        return "file_path string, byte_offset bigint, record binary"
+        if self.options.get("only") == "borders":
+            return "file_path string, start bigint, stop bigint, begin bigint, after bigint"
+        return "file_path string, byte_offset bigint, record binary" + ", error string" * (self.options.get("framing") == "length")
 
     def reader(self, schema) -> DataSourceReader:
         return _EnvelopeReader(self.options)
@@ -292,3 +372,49 @@ def read_envelope_records(spark: SparkSession, path: str, split_bytes: int = SPL
     """
     spark.dataSource.register(EnvelopeRecordsDataSource)
     return spark.read.format("recordflow_envelopes").option("path", path).option("split_bytes", str(split_bytes)).load()
+
+
+def wrong_begins(borders: dict[str, dict[int, tuple[int, int | None, int | None]]]) -> dict[str, dict[int, int]]:
+    """Ranges whose first record starts elsewhere, by file and start, with the right position.
+
+    ``borders`` holds each range's stop, begin and the start of the first record
+    after it. A range begins where the one before it ended.
+    """
+    wrong: dict[str, dict[int, int]] = {}
+    for name, ranges in borders.items():
+        at = 0
+        for start, (stop, begin, after) in sorted(ranges.items()):
+            if at >= stop:
+                # One record covers the whole range.
+                if begin is not None and begin < stop:
+                    wrong.setdefault(name, {})[start] = at
+            elif begin != at:
+                wrong.setdefault(name, {})[start] = at
+                at = after if after is not None else at
+            else:
+                at = after
+    return wrong
+
+
+def read_envelope_records_by_length(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Records of every file under ``path``, framed by declared document length in parallel byte ranges, with ``error``.
+
+    Where a record starts depends on all before it. Each range is first framed
+    from the terminator next to its start, which is wrong only if that lies inside
+    a document. A range has to begin where the one before it ended; those that
+    don't are framed again from there, until all fit. The driver sees four
+    numbers for each range, as many as there are tasks.
+    """
+    spark.dataSource.register(EnvelopeRecordsDataSource)
+    source = lambda **more: spark.read.format("recordflow_envelopes").options(path=path, split_bytes=split_bytes, framing="length", **more).load()
+    borders: dict[str, dict[int, tuple]] = {}
+    begins: dict[str, dict[int, int]] = {}
+    again: dict[str, dict[int, int]] = {}
+    while True:
+        for r in source(only="borders", begins=json.dumps(again)).collect():
+            borders.setdefault(r.file_path, {})[r.start] = (r.stop, r.begin, r.after)
+        again = wrong_begins(borders)
+        if not again:
+            return source(begins=json.dumps(begins))
+        for name, starts in again.items():
+            begins.setdefault(name, {}).update(starts)
