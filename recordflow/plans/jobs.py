@@ -192,3 +192,20 @@ def latest_text_to_parquet(
     )
     write_parquet(good, output, schema.fieldNames(), compression, block_size, page_size, dictionary, inputs)
     return chosen.where(~enough).select("rec_key", "line", F.lit("fields").alias("reason"))
+
+
+def archives_to_parquet(records: DataFrame, output: str, inputs: Iterable[str] | None = None) -> DataFrame:
+    """Merge archived records (``archive``, ``run`` and ``value``, a typed line) into one table of current ones.
+
+    The record of the greatest run stays for each id; a record without a run is
+    older than all others, and of equal runs the last archive by name counts.
+    Writes ``id``, ``name`` and ``description`` (without a modification time
+    after it) as required columns, and ``run``. Returns the records that are no
+    valid lines ``(archive, run, value, reason)`` as a lazy DataFrame.
+    """
+    inputs = known_inputs(records, output, inputs)
+    parsed = valid_typed_lines(records.withColumnRenamed("value", "line"))
+    current = dedup_last(parsed.where("reason IS NULL").select("id", "run", "archive", "line", "name", "description"), ["id"], order=("run", "archive", "line"))
+    table = current.select("id", "name", F.substring_index("description", DEL, 1).alias("description"), "run")
+    write_parquet(table, output, required_columns=("id", "name", "description"), inputs=inputs)
+    return parsed.where("reason IS NOT NULL").select("archive", "run", F.col("line").alias("value"), "reason")

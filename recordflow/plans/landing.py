@@ -40,8 +40,8 @@ def landing_lines(spark: SparkSession, tables: str) -> DataFrame:
     return table(spark, tables, "record_lines").select("file_path", "byte_offset", "line")
 
 
-def _text_back(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``TAB line`` output back as ``(rec_key, line)``."""
+def written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of an output of ``TAB line`` rows, as ``(rec_key, line)``."""
     line = F.expr("substr(value, 2)")
     return spark.read.text(path).select(record_key(line).alias("rec_key"), line.alias("line"))
 
@@ -49,18 +49,11 @@ def _text_back(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def dedup_lines_last(spark: SparkSession, tables: str, shards: int = 1) -> DataFrame:
-    """Last line per key, written as ``TAB line`` text sorted by key bytes."""
-    out = job_dir(spark, "dedup-lines-last")
-    jobs.dedup_text(landing_lines(spark, tables), out, shards=shards)
-    return _text_back(spark, out)
-
-
 def dedup_lines_latest(spark: SparkSession, tables: str, shards: int | None = None) -> DataFrame:
     """Greatest-version line per key (ties to the first), written as sorted text."""
     out = job_dir(spark, "dedup-lines-latest")
     jobs.dedup_text(landing_lines(spark, tables), out, shards=shards, latest=True)
-    back = _text_back(spark, out)
+    back = written_lines(spark, out)
     return back.withColumn("version", line_version(F.col("line")))
 
 
@@ -110,7 +103,7 @@ def compressed_dedup_outputs(spark: SparkSession, tables: str) -> DataFrame:
     ordered = spark.read.parquet(f"{root}/parquet").sortWithinPartitions("rec_key")
     write_lines(ordered, f"{root}/text", value="line", key=F.lit(""), compression="bzip2", inputs=inputs)
     write_sequence_file(ordered, f"{root}/sequence", value="line", compression="bzip2", inputs=inputs)
-    return _text_back(spark, f"{root}/text")
+    return written_lines(spark, f"{root}/text")
 
 
 def multi_format_export(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,7 +124,7 @@ def multi_format_export(spark: SparkSession, tables: str) -> DataFrame:
     write_sequence_file(ordered, f"{staged}/sequence", value="line", inputs=inputs)
     mark_finished(spark, staged)
     replace_with(spark, staged, root)
-    text = _text_back(spark, f"{root}/text").withColumnRenamed("line", "text_line")
+    text = written_lines(spark, f"{root}/text").withColumnRenamed("line", "text_line")
     seq = read_sequence_file(spark, f"{root}/sequence").select(
         record_key(F.col("value")).alias("rec_key"), F.col("value").alias("seq_line"), (F.col("key") == "").alias("seq_empty_key")
     )

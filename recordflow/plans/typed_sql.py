@@ -72,3 +72,11 @@ TYPED_RECORDS_LATEST_BY_RUN_SQL = _DROPS_PARSED + """
 SELECT id, line, run FROM v
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY run DESC NULLS LAST, file_path DESC, byte_offset DESC) = 1
 """
+
+SEQUENCE_ARCHIVES_TO_PARQUET_SQL = _DROPS_PARSED + """
+, v AS (
+  SELECT *, CAST(try_strptime(regexp_extract(file_path, '(?:^|/)run=([0-9]{8})/', 1), '%Y%m%d') AS DATE) AS run
+  FROM r WHERE reason IS NULL)
+SELECT id, p[2] AS name, string_split(p[3], chr(127))[1] AS description, run FROM v
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY run DESC NULLS LAST, file_path DESC, byte_offset DESC) = 1
+"""
