@@ -2,8 +2,9 @@
 
 Only documents that share a length are compared by prefix, and only those that
 also share a prefix are read and hashed in full. All steps are Spark
-expressions; groups are combined before each shuffle, so a group of copies of
-any size reaches it as a few rows per task.
+expressions. What repeats is counted with rows combined in each task and stored
+as a table of its own; documents are then joined with plain tables, so Spark can
+split a length, prefix or text that very many of them share over several tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.session import job_dir
+
 # Characters of a text's beginning that the second comparison looks at.
 PREFIX_CHARS = 64
 
@@ -19,26 +22,32 @@ def _text(text_col: str) -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per text that several rows share: ``text_sha256``, ``keep_id`` and ``group_size``.
+    """One row per text that several rows share: ``text_sha256``, ``keep_id``, ``group_size`` and ``same_id``.
 
     Texts are equal when identical; a null text counts as empty. ``keep_id`` is
-    the group's largest id (null if no row of the group has one).
+    the group's largest id (null if no row of the group has one) and ``same_id``
+    the number of rows that have it.
     """
-    text = _text(text_col)
+    text, path = _text(text_col), job_dir(docs.sparkSession, "duplicates")
     keys = docs.select(
         F.col(id_col).alias("_id"), text.alias("_text"), F.octet_length(text).alias("_length"), F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("_prefix")
     )
-    lengths = keys.groupBy("_length").count().where("count > 1").select("_length")
+    repeated = lambda rows, *by: rows.groupBy(*by).count().where("count > 1").select(*by)
+    lengths = _stored(repeated(keys, "_length"), f"{path}/lengths")
     # Lengths and prefixes are compared without the texts, which move once at most.
     alike = keys.select("_length", "_prefix").join(lengths, "_length", "left_semi")
-    prefixes = alike.groupBy("_length", "_prefix").count().where("count > 1").select("_length", "_prefix")
+    prefixes = _stored(repeated(alike, "_length", "_prefix"), f"{path}/prefixes")
     suspects = keys.join(prefixes, ["_length", "_prefix"], "left_semi")
-    return (
-        suspects.groupBy(F.sha2("_text", 256).alias("text_sha256"))
-        .agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
-    )
+    rows = suspects.groupBy(F.sha2("_text", 256).alias("text_sha256"), "_id").agg(F.count("*").alias("n"))
+    last = F.max(F.struct("_id", "n"))
+    groups = rows.groupBy("text_sha256").agg(last["_id"].alias("keep_id"), F.sum("n").alias("group_size"), last["n"].alias("same_id"))
+    return _stored(groups.where("group_size > 1"), f"{path}/groups")
 
 
 def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -66,7 +75,10 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     The row with the largest id stays; of rows that also repeat that id, any one.
     """
     rows = docs.select(F.struct("*").alias("row"), F.sha2(_text(text_col), 256).alias("text_sha256"))
-    marked = rows.join(duplicate_groups(docs, id_col, text_col), "text_sha256", "left")
+    groups = duplicate_groups(docs, id_col, text_col)
+    marked = rows.join(groups, "text_sha256", "left")
     last = marked.where(F.col("group_size").isNull() | F.col("row")[id_col].eqNullSafe(F.col("keep_id")))
-    # Only rows that repeat both id and text still share a hash.
-    return last.dropDuplicates(["text_sha256"]).select("row.*")
+    if not groups.where("same_id > 1").isEmpty():
+        # Only rows that repeat both id and text still share a hash.
+        last = last.dropDuplicates(["text_sha256"])
+    return last.select("row.*")

@@ -83,8 +83,11 @@ def seed_runs(texts: DataFrame, symbols: Callable, window: int, seed: int) -> Da
     return texts.mapInArrow(runs, _RUN)
 
 
-def shorter_runs(texts: DataFrame, undecided: DataFrame, symbols: Callable, window: int, size: int) -> DataFrame:
-    """Cut undecided runs at every ``size`` symbols before or after their seed."""
+def shorter_runs(texts: DataFrame, undecided: DataFrame, symbols: Callable, window: int, seed_length: int, size: int) -> DataFrame:
+    """Cut undecided runs at every ``size`` symbols before or after their seed.
+
+    ``core`` is what all windows of a run have in common; single windows keep their seed there.
+    """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -107,25 +110,33 @@ def shorter_runs(texts: DataFrame, undecided: DataFrame, symbols: Callable, wind
                 first=start,
                 last=stop,
                 seed=seed[of],
-                core=prints.at(base + begin + size - 1, window - size + 1),
+                core=prints.at(base + begin + size - 1, window - size + 1) if size > 1 else prints.at(base + seed[of], seed_length),
                 whole=prints.at(base + start, window + (stop - start)),
             )
 
     return texts.join(undecided, "key").mapInArrow(runs, _RUN)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _repeated(rows: DataFrame, by: list[str], path: str) -> DataFrame:
+    """``rows`` whose values ``by`` occur more than once.
+
+    Both sides of the join are tables, so Spark can split a frequent value over tasks.
+    """
+    return rows.join(_stored(rows.groupBy(*by).agg(F.count("*").alias("n")).where("n > 1").select(*by), path), by)
+
+
 def _judge(runs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Repeated runs as (key, first, last), and the undecided runs of each text as a list."""
-    cores = runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    runs.join(cores, "core").write.parquet(f"{path}/kin")
-    kin = runs.sparkSession.read.parquet(f"{path}/kin")
-    classes = kin.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "seed")).alias("one"))
-    classes.write.parquet(f"{path}/classes")
-    classes = runs.sparkSession.read.parquet(f"{path}/classes")
+    kin = _stored(_repeated(_stored(runs, f"{path}/runs"), ["core"], f"{path}/cores"), f"{path}/kin")
+    classes = _stored(kin.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "seed")).alias("one")), f"{path}/classes")
     settled = kin.join(classes.where("n > 1").select("core", "whole"), ["core", "whole"]).select("key", "first", "last")
-    mixed = classes.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
-    undecided = classes.join(mixed, "core").groupBy("one.key").agg(F.collect_list(F.struct("one.first", "one.last", "one.seed")).alias("runs"))
-    return settled, undecided
+    mixed = _repeated(classes, ["core"], f"{path}/mixed")
+    return settled, mixed.groupBy("one.key").agg(F.collect_list(F.struct("one.first", "one.last", "one.seed")).alias("runs"))
 
 
 def repeated_stretches(texts: DataFrame, symbols: Callable, window: int, seed: int, sizes: tuple[int, ...]) -> DataFrame:
@@ -139,15 +150,13 @@ def repeated_stretches(texts: DataFrame, symbols: Callable, window: int, seed: i
     path = job_dir(spark, "repeats")
     settled, undecided = _judge(seed_runs(texts, symbols, window, seed), f"{path}/seed")
     found = [settled]
-    for size in sizes[:-1]:
-        undecided.write.parquet(f"{path}/undecided-{size}")
-        cut = shorter_runs(texts, spark.read.parquet(f"{path}/undecided-{size}"), symbols, window, size)
-        settled, undecided = _judge(cut, f"{path}/{size}")
+    for level, size in enumerate(sizes[:-1]):
+        undecided = _stored(undecided, f"{path}/undecided-{level}")
+        settled, undecided = _judge(shorter_runs(texts, undecided, symbols, window, seed, size), f"{path}/{level}")
         found.append(settled)
-    undecided.write.parquet(f"{path}/undecided")
-    single = shorter_runs(texts, spark.read.parquet(f"{path}/undecided"), symbols, window, 1)
-    repeated = single.groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole")
-    found.append(single.join(repeated, "whole").select("key", "first", "last"))
+    single = _stored(shorter_runs(texts, _stored(undecided, f"{path}/undecided"), symbols, window, seed, 1), f"{path}/single")
+    # Windows are the same if two fingerprints are: that of the seed and that of the whole.
+    found.append(_repeated(single, ["core", "whole"], f"{path}/repeated").select("key", "first", "last"))
     for more in found[1:]:
         found[0] = found[0].unionByName(more)
     spans = found[0].groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))

@@ -1,8 +1,8 @@
 """Remove passages of words that occur more than once anywhere in a corpus.
 
-Level-wise doubling: windows of half the length are compared first, and only
-those that repeat are extended to the full length; see
-:mod:`recordflow.llm.repeats`.
+Level-wise doubling: windows of a quarter of the length are compared first. Those
+that repeat are extended to twice their length and compared again, up to the full
+length or until none is left; see :mod:`recordflow.llm.repeats`.
 """
 
 from __future__ import annotations
@@ -51,7 +51,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc
             )
 
     texts = keyed(docs, id_col, text_col)
-    found = repeated_stretches(texts, word_symbols, window, seed=(window + 1) // 2, sizes=(1,))
+    quarter = (window + 3) // 4
+    # Runs of this size have windows of twice the quarter in common; the last step compares whole windows.
+    found = repeated_stretches(texts, word_symbols, window, seed=quarter, sizes=(max(1, window - 2 * quarter + 1), 1))
     kind = docs.schema[id_col].dataType.simpleString()
     out = found.select("id", "text", "spans").mapInArrow(
         keep, f"id {kind}, n_words long, n_removed long, removed array<struct<start: int, stop: int>>, kept string"
