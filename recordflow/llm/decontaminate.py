@@ -24,9 +24,18 @@ MASK = (0, 1, 3, 6, 7)
 BROADCAST_SEEDS = 1_000_000
 
 
+# Scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def word_hashes(text: Column) -> Column:
-    """Hashes of the words of ``text``: runs of letters and digits, without case."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Hashes of the words of ``text``: runs of letters and digits, without case.
+
+    In scripts without spaces each character counts as a word.
+    """
+    text = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+    words = F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda w: w != "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
@@ -56,11 +65,15 @@ def find_benchmark_passages(
     if wanted.count() <= BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
     hits = seeds(texts).join(wanted, "seed").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    places = hits.join(items.withColumnRenamed("words", "item_words"), "item").groupBy("id").agg(F.collect_set(F.struct("item", "shift", "item_words")).alias("places"))
-    beside = texts.join(places, "id").select("id", "words", F.explode("places").alias("place")).select("id", "words", "place.*")
+    sizes = items.select("item", F.size("words").alias("size")).distinct()
+    # One row per hit, with no more of the document than lies beside the item.
+    beside = texts.join(hits.join(sizes, "item"), "id")
+    near = F.transform(F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.get("words", F.col("shift") + i))
+    beside = beside.select("id", "item", "shift", near.alias("near"))
     # Whether each word of the item equals the word beside it.
-    equal = F.transform("item_words", lambda w, i: F.when(F.get("words", F.col("shift") + i) == w, 1).otherwise(0))
-    found = beside.select("id", "item", "shift", equal.alias("equal"))
+    equal = F.zip_with("words", "near", lambda w, n: F.when(w == n, 1).otherwise(0))
+    same = F.size("words") == F.size("near")
+    found = beside.join(items, "item").where(same).select("id", "item", "shift", equal.alias("equal"))
     size = F.size("equal")
     starts = F.sequence(F.lit(0), F.greatest(size - WINDOW, F.lit(0)))
     total = lambda i: reduce(lambda a, b: a + b, [F.coalesce(F.get("equal", i + k), F.lit(0)) for k in range(WINDOW)])

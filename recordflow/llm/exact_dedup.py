@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.storage import stored
 from recordflow.session import job_dir
 
 # Characters of a text's beginning that the second comparison looks at.
@@ -22,11 +23,6 @@ def _text(text_col: str) -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per text that several rows share: ``text_sha256``, ``keep_id``, ``group_size`` and ``same_id``.
 
@@ -39,15 +35,15 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col(id_col).alias("_id"), text.alias("_text"), F.octet_length(text).alias("_length"), F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("_prefix")
     )
     repeated = lambda rows, *by: rows.groupBy(*by).count().where("count > 1").select(*by)
-    lengths = _stored(repeated(keys, "_length"), f"{path}/lengths")
+    lengths = stored(repeated(keys, "_length"), f"{path}/lengths")
     # Lengths and prefixes are compared without the texts, which move once at most.
     alike = keys.select("_length", "_prefix").join(lengths, "_length", "left_semi")
-    prefixes = _stored(repeated(alike, "_length", "_prefix"), f"{path}/prefixes")
+    prefixes = stored(repeated(alike, "_length", "_prefix"), f"{path}/prefixes")
     suspects = keys.join(prefixes, ["_length", "_prefix"], "left_semi")
     rows = suspects.groupBy(F.sha2("_text", 256).alias("text_sha256"), "_id").agg(F.count("*").alias("n"))
     last = F.max(F.struct("_id", "n"))
     groups = rows.groupBy("text_sha256").agg(last["_id"].alias("keep_id"), F.sum("n").alias("group_size"), last["n"].alias("same_id"))
-    return _stored(groups.where("group_size > 1"), f"{path}/groups")
+    return stored(groups.where("group_size > 1"), f"{path}/groups")
 
 
 def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from recordflow.llm.components import connected_components
 from recordflow.llm.rolling import Stretches, flat_words, mix, text_batches
+from recordflow.llm.storage import stored
 from recordflow.session import job_dir
 
 # Tokens that one path splits on at most.
@@ -146,13 +147,11 @@ def _meetings(found: DataFrame, differing: int, path: str) -> DataFrame:
 
     Buckets that are still large after the last token are tied to their least text instead.
     """
-    spark = found.sparkSession
     rows = found.select("id", F.explode(F.arrays_zip("first", "later")).alias("at")).select("id", F.col("at.first").alias("bucket"), F.col("at.later").alias("later"))
     small = []
     for level in range(DEPTH):
-        sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("least")).where("size > 1")
-        rows.join(sizes, "bucket").write.parquet(f"{path}/level-{level}")
-        shared = spark.read.parquet(f"{path}/level-{level}")
+        sizes = stored(rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("least")).where("size > 1"), f"{path}/sizes-{level}")
+        shared = stored(rows.join(sizes, "bucket"), f"{path}/level-{level}")
         small.append(shared.where(F.col("size") <= SMALL).select("id", "bucket", F.lit(level).alias("level")))
         large = shared.where(F.col("size") > SMALL)
         token = F.col("later").bitwiseAND(F.lit((1 << TOKEN_BITS) - 1))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.rolling import Stretches, flat_bytes, flat_words, leftmost_minima, mix, text_batches
+from recordflow.llm.storage import stored
 from recordflow.session import job_dir
 
 _RUN = "key long, first int, last int, seed int, core long, whole long"
@@ -117,23 +118,18 @@ def shorter_runs(texts: DataFrame, undecided: DataFrame, symbols: Callable, wind
     return texts.join(undecided, "key").mapInArrow(runs, _RUN)
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def _repeated(rows: DataFrame, by: list[str], path: str) -> DataFrame:
     """``rows`` whose values ``by`` occur more than once.
 
     Both sides of the join are tables, so Spark can split a frequent value over tasks.
     """
-    return rows.join(_stored(rows.groupBy(*by).agg(F.count("*").alias("n")).where("n > 1").select(*by), path), by)
+    return rows.join(stored(rows.groupBy(*by).agg(F.count("*").alias("n")).where("n > 1").select(*by), path), by)
 
 
 def _judge(runs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Repeated runs as (key, first, last), and the undecided runs of each text as a list."""
-    kin = _stored(_repeated(_stored(runs, f"{path}/runs"), ["core"], f"{path}/cores"), f"{path}/kin")
-    classes = _stored(kin.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "seed")).alias("one")), f"{path}/classes")
+    kin = stored(_repeated(stored(runs, f"{path}/runs"), ["core"], f"{path}/cores"), f"{path}/kin")
+    classes = stored(kin.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "seed")).alias("one")), f"{path}/classes")
     settled = kin.join(classes.where("n > 1").select("core", "whole"), ["core", "whole"]).select("key", "first", "last")
     mixed = _repeated(classes, ["core"], f"{path}/mixed")
     return settled, mixed.groupBy("one.key").agg(F.collect_list(F.struct("one.first", "one.last", "one.seed")).alias("runs"))
@@ -151,10 +147,10 @@ def repeated_stretches(texts: DataFrame, symbols: Callable, window: int, seed: i
     settled, undecided = _judge(seed_runs(texts, symbols, window, seed), f"{path}/seed")
     found = [settled]
     for level, size in enumerate(sizes[:-1]):
-        undecided = _stored(undecided, f"{path}/undecided-{level}")
+        undecided = stored(undecided, f"{path}/undecided-{level}")
         settled, undecided = _judge(shorter_runs(texts, undecided, symbols, window, seed, size), f"{path}/{level}")
         found.append(settled)
-    single = _stored(shorter_runs(texts, _stored(undecided, f"{path}/undecided"), symbols, window, seed, 1), f"{path}/single")
+    single = stored(shorter_runs(texts, stored(undecided, f"{path}/undecided"), symbols, window, seed, 1), f"{path}/single")
     # Windows are the same if two fingerprints are: that of the seed and that of the whole.
     found.append(_repeated(single, ["core", "whole"], f"{path}/repeated").select("key", "first", "last"))
     for more in found[1:]:

@@ -39,3 +39,10 @@ def test_short_items_and_places(spark):
 def test_no_documents(spark, no_docs):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_passages(no_docs, benchmark).count() == drop_contaminated(no_docs, benchmark).count() == 0
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    item = "".join(chr(0x4E00 + 7 * i) for i in range(20))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = made(spark, [(1, f"abc{item[2:17]}def"), (2, item[::-1]), (3, item[:6])])
+    assert [r.doc_id for r in find_benchmark_passages(docs, benchmark).collect()] == [1]
