@@ -22,10 +22,9 @@ EQUAL = 11
 MASK = (0, 1, 3, 6, 7)
 # Benchmark seeds that may be broadcast (16 bytes each); more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
-
-
-# Scripts that put no spaces between words.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, Japanese and Chinese.
+# Plain ranges of characters are many times faster here than the names of the scripts.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
 
 
 def word_hashes(text: Column) -> Column:
