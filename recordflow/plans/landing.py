@@ -49,6 +49,13 @@ def written_lines(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def dedup_lines_last(spark: SparkSession, tables: str, shards: int = 1) -> DataFrame:
+    """Last line per key of the table of lines, written as ``TAB line`` text sorted by key bytes."""
+    out = job_dir(spark, "dedup-lines-last")
+    jobs.dedup_text(landing_lines(spark, tables), out, shards=shards)
+    return written_lines(spark, out)
+
+
 def dedup_lines_latest(spark: SparkSession, tables: str, shards: int | None = None) -> DataFrame:
     """Greatest-version line per key (ties to the first), written as sorted text."""
     out = job_dir(spark, "dedup-lines-latest")
