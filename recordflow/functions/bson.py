@@ -124,8 +124,19 @@ def _need(pos: int, n: int, end: int) -> None:
         raise BsonError(f"value cut off at byte {pos}")
 
 
-def _document(data: bytes, pos: int, end: int) -> tuple[list, int]:
+# Documents and arrays inside one another; deeper ones are errors. Document stores take no more either.
+MAX_DEPTH = 100
+
+
+def _deeper(depth: int) -> int:
+    if depth >= MAX_DEPTH:
+        raise BsonError(f"nested more than {MAX_DEPTH} levels deep")
+    return depth + 1
+
+
+def _document(data: bytes, pos: int, end: int, depth: int = 0) -> tuple[list, int]:
     """Parse the document starting at ``pos`` that must end by ``end``."""
+    depth = _deeper(depth)
     if pos + 5 > end:
         raise BsonError(f"document cut off at byte {pos}")
     (n,) = _I32.unpack_from(data, pos)
@@ -139,14 +150,14 @@ def _document(data: bytes, pos: int, end: int) -> tuple[list, int]:
     while p < stop:
         t = data[p]
         name, p = _cstring(data, p + 1, stop)
-        value, p = _value(data, t, p, stop)
+        value, p = _value(data, t, p, stop, depth)
         items.append((name, t, value))
     if p != stop:
         raise BsonError(f"element overruns its document at byte {p}")
     return items, pos + n
 
 
-def _value(data: bytes, t: int, p: int, end: int):
+def _value(data: bytes, t: int, p: int, end: int, depth: int):
     if t == 0x01:
         _need(p, 8, end)
         return _F64.unpack_from(data, p)[0], p + 8
@@ -154,7 +165,7 @@ def _value(data: bytes, t: int, p: int, end: int):
         s, p = _string(data, p, end)
         return (s if t == 0x02 else Special((t, s))), p
     if t in (0x03, 0x04):
-        return _document(data, p, end)
+        return _document(data, p, end, depth)
     if t == 0x05:
         _need(p, 5, end)
         (n,) = _I32.unpack_from(data, p)
@@ -188,7 +199,7 @@ def _value(data: bytes, t: int, p: int, end: int):
         if n < 14 or p + n > end:
             raise BsonError(f"bad code-with-scope length at byte {p}")
         code, q = _string(data, p + 4, p + n)
-        scope, q = _document(data, q, p + n)
+        scope, q = _document(data, q, p + n, depth)
         if q != p + n:
             raise BsonError(f"code-with-scope length mismatch at byte {p}")
         return Special((t, (code, scope))), q
@@ -607,7 +618,7 @@ def _ts(secs, inc) -> bytes:
     return struct.pack("<II", inc, secs)
 
 
-def _encode_value(v) -> tuple[int, bytes]:
+def _encode_value(v, depth: int) -> tuple[int, bytes]:
     if v is None:
         return 0x0A, b""
     if isinstance(v, bool):
@@ -626,16 +637,16 @@ def _encode_value(v) -> tuple[int, bytes]:
         tagged = _tagged(v)
         if tagged is not None:
             return tagged
-        return 0x03, _encode_doc(v)
+        return 0x03, _encode_doc(v, depth)
     if isinstance(v, list):
-        return 0x04, _encode_doc([(str(i), x) for i, x in enumerate(v)])
+        return 0x04, _encode_doc([(str(i), x) for i, x in enumerate(v)], depth)
     raise BsonError(f"cannot encode {type(v).__name__}")
 
 
-def _encode_doc(pairs: list) -> bytes:
-    body = bytearray()
+def _encode_doc(pairs: list, depth: int = 0) -> bytes:
+    depth, body = _deeper(depth), bytearray()
     for name, value in pairs:
-        t, raw = _encode_value(value)
+        t, raw = _encode_value(value, depth)
         body.append(t)
         body += _cstr(name)
         body += raw
@@ -660,11 +671,13 @@ def json_object_text(text: str) -> str:
     return text
 
 
-def _dump(v) -> str:
+def _dump(v, depth: int = 0) -> str:
+    if isinstance(v, list):
+        depth = _deeper(depth)
     if isinstance(v, _Obj):
-        return "{" + ",".join(_json_str(k) + ":" + _dump(x) for k, x in v) + "}"
+        return "{" + ",".join(_json_str(k) + ":" + _dump(x, depth) for k, x in v) + "}"
     if isinstance(v, list):
-        return "[" + ",".join(_dump(x) for x in v) + "]"
+        return "[" + ",".join(_dump(x, depth) for x in v) + "]"
     if isinstance(v, float):
         if math.isnan(v) or math.isinf(v):
             raise BsonError("not a JSON number")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.operators.dedup import dedup_latest
-from recordflow.operators.documents import json_to_bson, payload_columns
+from recordflow.operators.documents import bson_to_json, json_to_bson, payload_columns
 from recordflow.plans import jobs
 from recordflow.plans.envelopes import envelopes_to_json_job
 from recordflow.sinks.documents import write_json_documents
@@ -117,3 +117,16 @@ def test_local_times_do_not_depend_on_the_zone(spark, zone):
         assert [r.byte_offset for r in dedup_latest(df, ["rec_key"], "t").collect()] == [1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("depth, fits", [(100, True), (101, False), (3000, False)])
+def test_deeply_nested_documents_give_error_rows(spark, depth, fits):
+    # Made-up documents that hold nothing but one another.
+    text, data = '{"a":' * (depth - 1) + "{}" + "}" * (depth - 1), struct.pack("<i", 5) + b"\0"
+    for _ in range(depth - 1):
+        data = struct.pack("<i", len(data) + 8) + b"\x03a\0" + data + b"\0"
+    row = spark.createDataFrame([(text, bytearray(data))], "json string, bson binary")
+    found = row.select(json_to_bson("json").alias("b"), bson_to_json("bson", "strict").alias("j")).first()
+    assert (found.b.error is None, found.j.error is None) == (fits, fits)
+    if fits:
+        assert bytes(found.b.bson) == data and found.j.json.replace(" ", "") == text
