@@ -1,10 +1,12 @@
 """Incremental upserts: merge arriving files into a stored table by key.
 
-The stored table is a series of Parquet snapshots, one per merge, under
-``store/snapshots/<merge>``; ``store/files/<merge>`` lists the input files it
-took in. A merge counts once its empty marker ``store/_committed/<merge>``
-exists, written only after both are complete, so a rerun after a stop takes up
-whatever files are not merged yet.
+Each merge stores the survivors among its own lines under
+``store/snapshots/<merge>``, and the input files it took in under
+``store/files/<merge>``; the table is the survivors of all merges. After
+``COMPACT_AFTER`` merges they are written together to ``store/compacted``, so a
+batch costs as much as it brings and reading stays cheap. A merge counts once its
+empty marker ``store/_committed/<merge>`` exists, written only after both are
+complete, so a rerun after a stop takes up whatever files are not merged yet.
 
 New files are merged by arrival day or export run, in ascending order. A file
 that arrives late, or for a day that is merged already, is merged like any
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,37 +31,50 @@ from recordflow.plans.typed import export_lines
 from recordflow.session import job_dir
 
 
+# Merges that a reader of the table combines at most, besides the compacted ones.
+COMPACT_AFTER = 16
+
+
 def _hfs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _hfs(spark, folder)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def committed_merges(spark: SparkSession, store: str) -> list[str]:
     """Names of the merges the store holds, in order."""
-    fs, p = _hfs(spark, f"{store}/_committed")
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p))
+    return _names(spark, f"{store}/_committed")
 
 
-def _commit(spark: SparkSession, store: str, merge: str) -> None:
-    fs, p = _hfs(spark, f"{store}/_committed/{merge}")
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, p = _hfs(spark, path)
     fs.create(p, False).close()
 
 
+def _parts(spark: SparkSession, store: str, done: list[str]) -> list[str]:
+    """Folders that together hold the survivors of all merges ``done``: the last compacted one, and what followed."""
+    compacted = _names(spark, f"{store}/_compacted")[-1:]
+    later = [m for m in done if not compacted or m > compacted[0]]
+    return [*(f"{store}/compacted/{c}" for c in compacted), *(f"{store}/snapshots/{m}" for m in later)]
+
+
 def upsert_files(
     spark: SparkSession,
     lines: DataFrame,
     store: str,
     batch_of: Callable[[Column], Column],
-    merge: Callable[[DataFrame | None, DataFrame, str], DataFrame],
+    merge: Callable[[DataFrame | None, DataFrame | None, str], DataFrame],
 ) -> DataFrame:
     """Merge every file of ``lines`` that the store has not taken in; return the current table.
 
     ``batch_of(file_path)`` gives a file's day as a DATE column; files without
     one are merged first, together. ``merge(stored, new_lines, name)`` returns
-    the next snapshot.
+    the survivors among stored rows and new lines; either may be None.
     """
     done = committed_merges(spark, store)
     files = lines.select("file_path").distinct()
@@ -76,21 +92,30 @@ def upsert_files(
         own.write.parquet(f"{store}/files/{name}")
         # The bounds let Parquet skip row groups of other files.
         new = lines.where(F.col("file_path").between(low, high)).join(own, "file_path", "left_semi").select(*lines.columns)
-        stored = spark.read.parquet(f"{store}/snapshots/{done[-1]}") if done else None
-        merge(stored, new, name).write.parquet(f"{store}/snapshots/{name}")
-        _commit(spark, store, name)
+        merge(None, new, name).write.parquet(f"{store}/snapshots/{name}")
+        _mark(spark, f"{store}/_committed/{name}")
         done.append(name)
+        parts = _parts(spark, store, done)
+        if len(parts) > COMPACT_AFTER:
+            # Named after the last merge in it; a stopped attempt leaves no marker and is not read.
+            whole = f"{name}-{uuid.uuid4().hex[:12]}"
+            merge(spark.read.parquet(*parts), None, name).write.parquet(f"{store}/compacted/{whole}")
+            _mark(spark, f"{store}/_compacted/{whole}")
     if not done:
         raise ValueError("no file has been merged into the store")
-    return spark.read.parquet(f"{store}/snapshots/{done[-1]}")
+    return merge(spark.read.parquet(*_parts(spark, store, done)), None, done[-1])
+
+
+def _together(*rows: DataFrame | None) -> DataFrame:
+    return reduce(DataFrame.unionByName, [r for r in rows if r is not None])
 
 
-def merge_latest(stored: DataFrame | None, new: DataFrame, name: str) -> DataFrame:
+def merge_latest(stored: DataFrame | None, new: DataFrame | None, name: str) -> DataFrame:
     """Upsert rule of the landing table: the greatest version stays, a tie going to the first line of the input."""
     columns = ["rec_key", "file_path", "byte_offset", "line", "version"]
-    both = jobs.versioned_lines(new).select(*columns)
-    if stored is not None:
-        both = stored.select(*columns).unionByName(both)
+    both = _together(
+        None if stored is None else stored.select(*columns), None if new is None else jobs.versioned_lines(new).select(*columns)
+    )
     return dedup_latest(both, ["rec_key"], "version").withColumn("day", arrival_day(F.col("file_path")))
 
 
@@ -107,13 +132,13 @@ def merge_last_valid(store: str) -> Callable[[DataFrame | None, DataFrame, str],
     Invalid lines are written to ``store/rejects/<merge>`` with their reason.
     """
 
-    def merge(stored: DataFrame | None, new: DataFrame, name: str) -> DataFrame:
-        columns = ["id", "file_path", "byte_offset", "line"]
-        parsed = jobs.valid_typed_lines(new)
-        parsed.where("reason IS NOT NULL").select("file_path", "byte_offset", "line", "reason").write.parquet(f"{store}/rejects/{name}")
-        both = parsed.where("reason IS NULL").select(*columns)
-        if stored is not None:
-            both = stored.select(*columns).unionByName(both)
+    def merge(stored: DataFrame | None, new: DataFrame | None, name: str) -> DataFrame:
+        columns, good = ["id", "file_path", "byte_offset", "line"], None
+        if new is not None:
+            parsed = jobs.valid_typed_lines(new)
+            parsed.where("reason IS NOT NULL").select("file_path", "byte_offset", "line", "reason").write.parquet(f"{store}/rejects/{name}")
+            good = parsed.where("reason IS NULL").select(*columns)
+        both = _together(None if stored is None else stored.select(*columns), good)
         return dedup_last(both, ["id"]).withColumn("run", export_run(F.col("file_path")))
 
     return merge

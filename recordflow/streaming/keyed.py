@@ -48,9 +48,10 @@ FILES_SCHEMA = T.StructType(
 )
 
 
-def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files that appear in ``source``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+def read_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that appear in ``source``, all new ones at once unless a number is given."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(source)
 
 
 def _run(
@@ -79,7 +80,7 @@ def current_table(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     return dedup_last(updates.select(*keys, "_batch", *cols), keys, order=("_batch",)).drop("_batch")
 
 
-def latest_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+def latest_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the greatest-version line per key (ties to the earliest line) over a stream of line files."""
     lines = read_stream(spark, source, LINES_SCHEMA, files_per_trigger)
     v = line_version(F.col("line"))
@@ -93,7 +94,7 @@ def latest_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint:
     return _run(agg, sink, checkpoint, flat)
 
 
-def last_valid_records_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> StreamingQuery:
+def last_valid_records_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the last valid typed line per id; rejects of each micro-batch go to ``sink/rejects``."""
     lines = read_stream(spark, source, LINES_SCHEMA, files_per_trigger)
     parsed = lines.withColumn("r", typed_record(F.col("line")))
@@ -118,7 +119,7 @@ def last_valid_records_stream(spark: SparkSession, source: str, sink: str, check
 
 
 def envelopes_stream(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, dialect: str = "strict", files_per_trigger: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, dialect: str = "strict", files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Keep the last envelope per user key over a stream of envelope files, converted to JSON.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import arrival_day, export_run
-from recordflow.plans import jobs
+from recordflow.plans import incremental, jobs
 from recordflow.plans.incremental import (
     committed_merges,
     incremental_dedup_upsert,
@@ -97,3 +97,15 @@ def test_merging_a_day_twice_changes_nothing(spark):
     once = merge_latest(None, lines, "2015-01-03")
     twice = merge_latest(once, lines, "2015-01-03")
     assert rows_of(once) == rows_of(twice)
+
+
+@pytest.mark.parametrize("after", [1, 2, 16])
+def test_a_batch_stores_its_own_lines_only_and_compaction_changes_nothing(spark, scratch, monkeypatch, after):
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", after)
+    lines, store = day_lines(spark), os.path.join(scratch, "store")
+    for day in ("2015-01-03", "2015-01-01", "2015-01-02"):
+        table = upsert_files(spark, lines.where(F.col("file_path").contains(day)), store, arrival_day, merge_latest)
+    assert rows_of(table.select("rec_key", "line", "version")) == latest(lines)
+    stored = [spark.read.parquet(f"{store}/snapshots/{m}") for m in committed_merges(spark, store)]
+    assert [sorted(r.rec_key for r in s.collect()) for s in stored] == [["", "a"], ["a", "b"], ["a", "b", "c"]]
+    assert os.path.exists(f"{store}/compacted") == (after < 3)
