@@ -20,8 +20,10 @@ from recordflow.llm.rolling import flat_bytes, text_batches
 
 BUCKETS = 1 << 13
 NGRAMS = (3, 4)
-# Training reads at most this many texts of each language, none longer than MAX_TRAINING_BYTES.
+# Training reads at most this many texts of each language, none longer than MAX_TRAINING_BYTES,
+# and TRAINING_TEXTS in all: with very many languages, each has an equal share of these.
 TEXTS_PER_LANGUAGE = 600
+TRAINING_TEXTS = 30_000
 MAX_TRAINING_BYTES = 100_000
 
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -112,12 +114,13 @@ def train(texts: list[str], langs: list[str], snippet: int = 300, size: int = 16
 
 
 def training_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], list[str]]:
-    """Up to ``TEXTS_PER_LANGUAGE`` texts of each language, chosen by a hash of their id."""
+    """Up to ``TEXTS_PER_LANGUAGE`` texts of each language and ``TRAINING_TEXTS`` in all, chosen by a hash of their id."""
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").where(F.octet_length("text") <= MAX_TRAINING_BYTES)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = rows.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= TEXTS_PER_LANGUAGE).select("id").distinct()
-    found = rows.join(F.broadcast(chosen), "id", "left_semi").orderBy("id", "text", "lang").select("text", "lang").limit(50 * TEXTS_PER_LANGUAGE).collect()
+    chosen = rows.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= TEXTS_PER_LANGUAGE)
+    chosen = chosen.orderBy("n", "id").limit(TRAINING_TEXTS).select("id").distinct()
+    found = rows.join(F.broadcast(chosen), "id", "left_semi").orderBy("id", "text", "lang").select("text", "lang").limit(TRAINING_TEXTS).collect()
     return [r.text for r in found], [r.lang for r in found]
 
 
