@@ -71,13 +71,9 @@ def split_envelope(df: DataFrame, record: str = "record") -> DataFrame:
 
 def _le_int32(b: Column) -> Column:
     """The little-endian signed 32-bit integer in the first four bytes of ``b``."""
-    big_endian = F.conv(F.hex(F.substring(b, 1, 4)), 16, 10).cast("long")
-    # reflect would fail on a null argument, so it only sees present bytes.
-    swapped = F.when(
-        big_endian.isNotNull(),
-        F.call_function("reflect", F.lit("java.lang.Long"), F.lit("reverseBytes"), big_endian).cast("long"),
-    )
-    return F.shiftright(swapped, 32)
+    digits = F.hex(F.substring(b, 1, 4))
+    value = F.conv(F.concat(*[F.substring(digits, i, 2) for i in (7, 5, 3, 1)]), 16, 10).cast("long")
+    return F.when(value >= 1 << 31, value - (1 << 32)).otherwise(value)
 
 
 def extract_document(payload: Column, skip: int = 4, pad: int = 4) -> Column:

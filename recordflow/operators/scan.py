@@ -12,6 +12,8 @@ work of a hot key spreads over as many tasks as it has blocks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,3 +45,21 @@ def running_max_before(
     blocks = blocks.withColumn("_before", F.max("_block_max").over(outer)).drop("_block_max")
     joined = rows.join(blocks, [key, file_col, "_blk"])
     return joined.withColumn(out, F.greatest("_in_block", "_before")).drop("_blk", "_in_block", "_before")
+
+
+def next_in_key(df: DataFrame, key: str, order: Sequence[str], folder: str, out: str = "next") -> DataFrame:
+    """Add ``out``: the ``order`` columns, as a struct, of the key's next row; null for its last.
+
+    ``(key, *order)`` must be unique and ``key`` not null. The rows are written
+    to ``folder``, a new one, in ranges of that order, so a key with many rows
+    spreads over several ranges. Each row finds the next one in its own range;
+    the last row of a range takes the key's first row in the next range.
+    """
+    df.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    rows, place = df.sparkSession.read.parquet(folder), F.struct(*order)
+    firsts = rows.groupBy(key, "_range").agg(F.min(place).alias("_first"))
+    following = F.lead("_first").over(Window.partitionBy(key).orderBy("_range"))
+    borders = firsts.withColumn("_following", following).where("_following IS NOT NULL").drop("_first")
+    inside = rows.withColumn("_inside", F.lead(place).over(Window.partitionBy(key, "_range").orderBy(*order)))
+    joined = inside.join(borders, [key, "_range"], "left")
+    return joined.withColumn(out, F.coalesce("_inside", "_following")).drop("_range", "_inside", "_following")

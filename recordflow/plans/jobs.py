@@ -19,6 +19,8 @@ from recordflow.functions.typed import typed_record
 from recordflow.operators.dedup import dedup_last, dedup_latest
 from recordflow.operators.layout import shard_by_key
 from recordflow.operators.records import parse_records
+from recordflow.operators.scan import next_in_key
+from recordflow.session import job_dir
 from recordflow.sinks.files import write_lines, write_parquet, write_sequence_file, write_sorted_lines
 from recordflow.sinks.paths import known_inputs
 
@@ -194,6 +196,22 @@ def latest_text_to_parquet(
     return chosen.where(~enough).select("rec_key", "line", F.lit("fields").alias("reason"))
 
 
+def history_to_parquet(lines: DataFrame, output: str, inputs: Iterable[str] | None = None) -> None:
+    """Store every version of each key's line with the interval in which it was the newest.
+
+    One row per key and distinct version: ``rec_key``, ``valid_from`` (the
+    version), ``valid_to`` (the key's next greater version, null for its
+    greatest) and ``line``, the first in input order with that version. The
+    state at a cutoff is the rows with ``valid_from`` up to it and ``valid_to``
+    beyond it or null, whenever and in whatever order the lines arrived.
+    """
+    inputs = known_inputs(lines, output, inputs)
+    first = F.min(F.struct("file_path", "byte_offset", "line")).alias("first")
+    states = versioned_lines(lines).groupBy("rec_key", F.col("version").alias("valid_from")).agg(first)
+    ordered = next_in_key(states.select("rec_key", "valid_from", "first.line"), "rec_key", ["valid_from"], job_dir(lines.sparkSession, "line-states"))
+    write_parquet(ordered.select("rec_key", "valid_from", F.col("next.valid_from").alias("valid_to"), "line"), output, ("rec_key", "valid_from", "line"), inputs=inputs)
+
+
 def archives_to_parquet(records: DataFrame, output: str, inputs: Iterable[str] | None = None) -> DataFrame:
     """Merge archived records (``archive``, ``run`` and ``value``, a typed line) into one table of current ones.
 

@@ -87,6 +87,13 @@ def latest_lines_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{out}/records")
 
 
+def record_history_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each key's line with the interval in which it was the newest, as a Parquet table."""
+    out = job_dir(spark, "record-history")
+    jobs.history_to_parquet(landing_lines(spark, tables), out)
+    return spark.read.parquet(out)
+
+
 def map_only_keyed_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Zero reducers: every line written as ``key TAB line``, no shuffle, no sort."""
     lines = landing_lines(spark, tables)

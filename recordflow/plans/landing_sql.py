@@ -98,6 +98,11 @@ KEY_VERSION_HISTORY_SQL = _LINES + """
 SELECT k AS rec_key, list_sort(list_distinct(list(v))) AS versions, count(*) AS lines FROM l GROUP BY k
 """
 
+RECORD_HISTORY_TO_PARQUET_SQL = _LINES + """
+, s AS (SELECT k, v, arg_min(line, (file_path, byte_offset)) AS line FROM l GROUP BY k, v)
+SELECT k AS rec_key, v AS valid_from, lead(v) OVER (PARTITION BY k ORDER BY v) AS valid_to, line FROM s
+"""
+
 LATE_VERSION_ROWS_SQL = _LINES + """
 , s AS (SELECT *, max(v) OVER (PARTITION BY k ORDER BY file_path, byte_offset
                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM l)

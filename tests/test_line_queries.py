@@ -23,6 +23,7 @@ CASES = [
     (landing.dedup_latest_parsed_time, landing_sql.DEDUP_LATEST_PARSED_TIME_SQL),
     (landing.snapshot_as_of, landing_sql.SNAPSHOT_AS_OF_SQL),
     (landing.key_version_history, landing_sql.KEY_VERSION_HISTORY_SQL),
+    (landing.record_history_to_parquet, landing_sql.RECORD_HISTORY_TO_PARQUET_SQL),
     (landing.late_version_rows, landing_sql.LATE_VERSION_ROWS_SQL),
     (landing.last_latest_disagreement, landing_sql.LAST_LATEST_DISAGREEMENT_SQL),
     (landing.version_tie_keys, landing_sql.VERSION_TIE_KEYS_SQL),
