@@ -1,8 +1,8 @@
 """Find e-mail addresses, IP addresses, card and phone numbers in texts.
 
 Fixed patterns find the usual spellings. A character-level tagger, trained on
-the spans that the patterns find and on respelled copies of them, adds those
-written otherwise. All four kinds hold a digit, an at sign or the word "at", so
+the spans that the patterns find and on copies of them with other values and
+spellings, adds those written otherwise. All four kinds hold a digit, an at sign or the word "at", so
 the tagger looks at the text around those: overlapping windows are scored, their
 scores averaged, and the tags of the whole stretch decoded at once. A stretch
 that ends inside a span is widened until the span has ended.
@@ -112,32 +112,64 @@ def _respelled(kind: str, span: str, rng: np.random.Generator) -> str:
     return str(rng.choice(["00", "", "("])) + mark.join([digits[:-7], digits[-7:-4], digits[-4:]])
 
 
-def training_windows(texts: list[str], seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
-    """Windows around the marks of personal data with a tag for every character: 0, or two for each kind (first, later)."""
+def _renewed(kind: str, span: str, words: list[str], rng: np.random.Generator) -> str:
+    """The same form with other numbers or names, so that a few examples teach the form and not their values."""
+    if kind == "email" and not words:
+        return span
+    if kind == "email":
+        name, _, host = span.partition("@")
+        first, dot, rest = host.partition(".")
+        name, first = (re.sub("[A-Za-z]{3,}", lambda _: words[rng.integers(len(words))], part) for part in (name, first))
+        return f"{name}@{first}{dot}{rest}"
+    if kind == "ip":
+        return ".".join(str(n) for n in rng.integers(0, 256, 4))
+    return re.sub("[0-9]", lambda _: str(rng.integers(10)), span)
+
+
+def _example(text: str, start: int, stop: int, spans: list[Span], words: list[str], rng: np.random.Generator) -> tuple[str, list[int]]:
+    """The text of a stretch, its spans renewed and half of them respelled, and the tag of every character."""
+    piece, tags, at = "", [], start
+    for kind, a, b in spans:
+        if a < at:
+            continue
+        found = _renewed(kind, text[a:b], words, rng)
+        found = found if rng.random() < 0.5 else _respelled(kind, found, rng)
+        first = 1 + 2 * KINDS.index(kind)
+        piece += text[at:a] + found
+        tags += [0] * (a - at) + [first] + [first + 1] * (len(found) - 1)
+        at = b
+    return piece + text[at:stop], tags + [0] * (stop - at)
+
+
+def training_windows(texts: list[str], seed: int = 11, number: int = TRAINING_WINDOWS) -> tuple[np.ndarray, np.ndarray]:
+    """``number`` windows around marks of personal data, with a tag for every character: 0, or two for each kind (first, later).
+
+    Half of them hold spans, of all kinds alike, however rare these are in
+    ``texts``; a stretch that is drawn again gets other values and spellings.
+    """
     rng = np.random.default_rng(seed)
-    inputs, tags = [], []
+    held: dict[str, list] = {}
     for text in texts:
         spans = pattern_spans(text)
         for start, stop in _stretches(text):
             # Spans that cross an end are taken whole.
             across = [s for s in spans if s[1] < stop and start < s[2]]
             start, stop = min([start, *(s[1] for s in across)]), max([stop, *(s[2] for s in across)])
-            piece, marks, at = "", [], start
-            for kind, a, b in sorted((s for s in spans if start <= s[1] and s[2] <= stop), key=lambda s: s[1]):
-                if a < at:
-                    continue
-                found = text[a:b] if rng.random() < 0.5 else _respelled(kind, text[a:b], rng)
-                first = 1 + 2 * KINDS.index(kind)
-                piece += text[at:a] + found
-                marks += [0] * (a - at) + [first] + [first + 1] * (len(found) - 1)
-                at = b
-            piece += text[at:stop]
-            marks += [0] * (stop - at)
-            cut = int(rng.integers(0, max(1, len(piece) - WINDOW + 1)))
-            inputs.append(np.pad(symbols(piece[cut : cut + WINDOW]), (0, max(0, WINDOW - len(piece))))[:WINDOW])
-            tags.append(np.pad(marks[cut : cut + WINDOW], (0, max(0, WINDOW - len(piece))))[:WINDOW])
-    chosen = rng.permutation(len(inputs))[:TRAINING_WINDOWS]
-    return np.array(inputs, dtype=np.int64).reshape(-1, WINDOW)[chosen], np.array(tags, dtype=np.int64).reshape(-1, WINDOW)[chosen]
+            inside = sorted((s for s in spans if start <= s[1] and s[2] <= stop), key=lambda s: s[1])
+            for kind in {s[0] for s in inside} or {""}:
+                held.setdefault(kind, []).append((text, start, stop, inside))
+    if not held:
+        return np.zeros((0, WINDOW), np.int64), np.zeros((0, WINDOW), np.int64)
+    words = re.findall("[A-Za-z]{3,12}", " ".join(text[start:stop] for found in held.values() for text, start, stop, _ in found))
+    plain, kinds = held.pop("", []), [k for k in KINDS if k in held]
+    inputs, tags = np.zeros((number, WINDOW), np.int64), np.zeros((number, WINDOW), np.int64)
+    for i in range(number):
+        stretches = plain if not kinds or (plain and i % 2) else held[kinds[i // 2 % len(kinds)]]
+        piece, marks = _example(*stretches[rng.integers(len(stretches))], words, rng)
+        cut = int(rng.integers(0, max(1, len(piece) - WINDOW + 1)))
+        window = symbols(piece[cut : cut + WINDOW])
+        inputs[i, : len(window)], tags[i, : len(window)] = window, marks[cut : cut + WINDOW]
+    return inputs, tags
 
 
 def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Tagger:

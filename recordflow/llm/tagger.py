@@ -111,7 +111,7 @@ class Tagger:
         np.add.at(grad["embed"], ids, dx)
         return grad
 
-    def fit(self, ids: np.ndarray, tags: np.ndarray, epochs: int = 12, batch: int = 48, rate: float = 0.01, seed: int = 1) -> Tagger:
+    def fit(self, ids: np.ndarray, tags: np.ndarray, epochs: int = 8, batch: int = 48, rate: float = 0.01, seed: int = 1) -> Tagger:
         """Train on windows of equal size by Adam steps."""
         rng = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.p.items()}

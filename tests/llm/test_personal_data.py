@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from recordflow.llm.personal_data import find_personal_data, luhn, pattern_spans, tagged_spans, train_tagger
+from recordflow.llm.personal_data import KINDS, _respelled, find_personal_data, luhn, pattern_spans, tagged_spans, train_tagger, training_windows
 from recordflow.llm.tagger import Tagger
 from tests.llm.conftest import made
 
@@ -74,6 +74,32 @@ def test_spans_are_whole_however_long_and_without_an_at_sign():
         assert tagged_spans([text], Lines(9)) == [[("email", 70, 70 + len(address))]]
 
 
+def test_training_windows_hold_every_kind_alike():
+    rare = "Call +49 30 1234567 now."
+    texts = ["Mail a.b@host.org or see 10.0.0.1 today."] * 300 + [rare] + ["In 1999 there were 12 of them."] * 300
+    inputs, tags = training_windows(texts, number=400)
+    assert inputs.shape == tags.shape and len(tags) == 400 and 180 <= (tags > 0).any(axis=1).sum() <= 200
+    held = [int((tags == 1 + 2 * KINDS.index(kind)).any(axis=1).sum()) for kind in ("email", "ip", "phone")]
+    assert min(held) >= 60
+    assert training_windows(["no marks here"])[0].shape == training_windows([])[0].shape == (0, 64)
+
+
+def test_tagger_finds_respelled_data_in_texts_it_has_not_seen(spark, sf01):
+    """Trained on four fifths of the documents, it finds most respelled spans in the others, and leaves the rest alone."""
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").where("text IS NOT NULL")
+    tagger, rng = train_tagger(docs.where("doc_id % 5 != 0")), np.random.default_rng(2)
+    texts, respelled, places = [r.text for r in docs.where("doc_id % 5 = 0").collect()], [], []
+    for text in texts:
+        for kind, a, b in pattern_spans(text):
+            other, before = _respelled(kind, text[a:b], rng), text[max(0, a - 150) : a]
+            respelled.append(before + other + text[b : b + 150])
+            places.append((kind, len(before), len(before) + len(other)))
+    hits = [place in found for place, found in zip(places, tagged_spans(respelled, tagger), strict=True)]
+    assert len(hits) >= 10 and sum(hits) >= 0.7 * len(hits)
+    added = [s for t, found in zip(texts, tagged_spans(texts, tagger), strict=True) for s in found if not any(s[1] < b and a < s[2] for _, a, b in pattern_spans(t))]
+    assert len(added) <= 0.02 * len(texts)
+
+
 def test_tagger_adds_other_spellings(spark, odd_docs, no_docs, odd_rows):
     rng = random.Random(7)
     person = lambda: "".join(rng.choices("abcdefghij", k=6))
