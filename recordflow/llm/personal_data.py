@@ -172,13 +172,23 @@ def training_windows(texts: list[str], seed: int = 11, number: int = TRAINING_WI
     return inputs, tags
 
 
-def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Tagger:
-    """Train on up to ``TRAINING_TEXTS`` texts of ``docs``, chosen by a hash of their id."""
+def training_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", number: int = TRAINING_TEXTS) -> list[str]:
+    """Up to ``number`` texts of ``docs`` that hold a mark of personal data, chosen by a hash of their id.
+
+    They are counted first, so that each task sends its share and not ``number`` texts of its own.
+    """
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-    marked = rows.where(F.col("text").rlike(MARK) & (F.length("text") <= MAX_TRAINING_CHARS))
-    texts = [r.text for r in marked.orderBy(F.xxhash64("id"), "text").limit(TRAINING_TEXTS).collect()]
+    marked = rows.where(F.col("text").rlike(MARK) & (F.length("text") <= MAX_TRAINING_CHARS)).withColumn("place", F.xxhash64("id"))
+    # A tenth and a hundred more than needed, as shares of a hash are not exact.
+    share = (1.1 * number + 100) / max(1, marked.count())
+    near = marked.where(F.pmod("place", F.lit(1 << 40)) < int(min(1.0, share) * (1 << 40)))
+    return [r.text for r in near.orderBy("place", "text").limit(number).collect()]
+
+
+def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Tagger:
+    """Train on the windows of up to ``TRAINING_TEXTS`` texts of ``docs``."""
     tagger = Tagger(1 + 2 * len(KINDS))
-    inputs, tags = training_windows(texts)
+    inputs, tags = training_windows(training_texts(docs, id_col, text_col))
     return tagger.fit(inputs, tags) if len(inputs) else tagger
 
 

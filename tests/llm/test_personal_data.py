@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from recordflow.llm.personal_data import KINDS, _respelled, find_personal_data, luhn, pattern_spans, tagged_spans, train_tagger, training_windows
+from recordflow.llm.personal_data import KINDS, _respelled, find_personal_data, luhn, pattern_spans, tagged_spans, train_tagger, training_texts, training_windows
 from recordflow.llm.tagger import Tagger
 from tests.llm.conftest import made
 
@@ -84,6 +84,14 @@ def test_training_windows_hold_every_kind_alike():
     assert training_windows(["no marks here"])[0].shape == training_windows([])[0].shape == (0, 64)
 
 
+def test_training_texts_are_bounded_and_few_leave_each_task(spark, no_docs):
+    docs = made(spark, [(i, f"room {i}" if i % 2 else "no mark") for i in range(20_000)])
+    texts = training_texts(docs, number=500)
+    assert len(set(texts)) == 500 and all(t.startswith("room") for t in texts)
+    assert sorted(training_texts(docs, number=10_001)) == sorted(f"room {i}" for i in range(1, 20_000, 2))
+    assert training_texts(no_docs) == []
+
+
 def test_tagger_finds_respelled_data_in_texts_it_has_not_seen(spark, sf01):
     """Trained on four fifths of the documents, it finds most respelled spans in the others, and leaves the rest alone."""
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").where("text IS NOT NULL")
