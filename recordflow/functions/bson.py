@@ -233,6 +233,15 @@ def parse(data: bytes) -> list:
     return items
 
 
+def is_document(data: bytes) -> bool:
+    """Whether ``data`` is exactly one valid document."""
+    try:
+        parse(data)
+    except BsonError:
+        return False
+    return True
+
+
 def split_documents(data: bytes) -> tuple[list[bytes], str | None]:
     """Cut back-to-back documents by their length prefixes.
 

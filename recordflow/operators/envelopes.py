@@ -98,3 +98,24 @@ def extract_document(payload: Column, skip: int = 4, pad: int = 4) -> Column:
 def format_record(cols: list[Column], sep: str = BEL) -> Column:
     """Fields joined by ``sep``; a null field is written empty so positions never shift."""
     return F.concat_ws(sep, *[F.coalesce(c, F.lit("")) for c in cols])
+
+
+@evaluated_once(T.BinaryType())
+def _without(contents: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.Series:
+    out = []
+    for data, a, b in zip(contents, starts, stops, strict=True):
+        kept = zip([0, *b], [*a, len(data)], strict=True) if a is not None else [(0, len(data))]
+        out.append(b"".join(data[i:j] for i, j in kept))
+    return pd.Series(out, dtype=object)
+
+
+def remove_ranges(files: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``file_path``, ``erased`` (how many ranges) and ``content`` without the bytes of ``ranges`` (``file_path``, ``start``, ``stop``).
+
+    The ranges of a file must not overlap; they are gathered beside its content,
+    which is one row already. A file without ranges stays as it is.
+    """
+    per_file = ranges.groupBy("file_path").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("cuts"))
+    joined = files.where("content IS NOT NULL").select("file_path", "content").join(per_file, "file_path", "left")
+    erased = F.when(F.col("cuts").isNull(), 0).otherwise(F.size("cuts")).cast("long")
+    return joined.select("file_path", erased.alias("erased"), _without("content", "cuts.start", "cuts.stop").alias("content"))

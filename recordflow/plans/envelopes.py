@@ -11,19 +11,23 @@ never the duplicates.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators.dedup import dedup_last, dedup_latest
 from recordflow.operators.documents import bson_error, bson_to_json, field_types, payload_columns
-from recordflow.operators.envelopes import FIELD_NAMES, extract_document, format_record, record_key, split_envelope
+from recordflow.operators.envelopes import FIELD_NAMES, LATIN1, extract_document, format_record, record_key, remove_ranges, split_envelope
 from recordflow.plans.captures import PAYLOAD_FIELDS
 from recordflow.plans.landing import table
 from recordflow.session import job_dir
+from recordflow.sinks.documents import write_files
 from recordflow.sinks.files import write_lines, write_parquet
 from recordflow.sinks.paths import known_inputs, refuse_overlap
-from recordflow.sources.envelopes import frame_records, frame_records_by_length
+from recordflow.sources.envelopes import frame_records, frame_records_by_length, locate_envelopes
 
 
 def envelope_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -273,3 +277,35 @@ def envelope_resends_per_user(spark: SparkSession, tables: str) -> DataFrame:
     per_record = recs.groupBy("rec_key", "record").agg(F.count("*").alias("n"))
     per_user = per_record.groupBy("rec_key").agg(F.sum("n").alias("envelopes"), F.count("*").alias("distinct_envelopes"))
     return per_user.withColumn("resent", F.col("envelopes") - F.col("distinct_envelopes"))
+
+
+def erase_envelopes(files: DataFrame, output: str, users: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write ``files`` below ``output``, at their own relative paths, without the envelopes of some users.
+
+    ``users`` takes the located envelopes (``file_path``, ``start``, ``stop`` and
+    ``user_key`` as bytes) and returns those to erase: a filter, or a semi join
+    with a table of users of any size. All other bytes stay in their order, and
+    a file of which nothing is left stays as an empty one. Returns ``file_path``,
+    ``erased`` and ``content`` for each file.
+    """
+    refuse_overlap(files.sparkSession, output, known_inputs(files, output, ()))
+    spark = files.sparkSession
+    kept = f"{job_dir(spark, 'erased-envelopes')}/files"
+    # Written once, so that names are checked and files written without erasing again.
+    remove_ranges(files, users(locate_envelopes(files))).write.parquet(kept)
+    report = spark.read.parquet(kept)
+    write_files(report, output, "content", "file_path", folders=True)
+    return report
+
+
+def erase_users_from_envelopes(
+    spark: SparkSession, tables: str, users: tuple[str, ...] = ("u0000000001",), endings: tuple[str, ...] = ("7",)
+) -> DataFrame:
+    """The envelope archive without the listed users and those whose key has one of the endings."""
+
+    def listed(envelopes: DataFrame) -> DataFrame:
+        key = F.decode("user_key", LATIN1)
+        ends = [key.endswith(e) for e in endings]
+        return envelopes.where(reduce(or_, ends, key.isin(*users)))
+
+    return erase_envelopes(envelope_files(spark, tables), f"{job_dir(spark, 'envelope-archive')}/files", listed)

@@ -20,12 +20,14 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from recordflow.functions.bson import is_document
 from recordflow.sources.lines import list_files
 
 TERMINATOR = b"\x00\x00\x00\x00\n"
@@ -117,6 +119,50 @@ def cut_records_by_length(data: bytes, terminator: bytes = TERMINATOR) -> Iterat
         pos = n if nxt < 0 else nxt + step
 
 
+def envelope_spans(data: bytes, terminator: bytes = TERMINATOR) -> Iterator[tuple[int, int, bytes]]:
+    """``(start, stop, key)`` of each envelope, its terminator included; together they cover ``data``.
+
+    An envelope ends at the next terminator, unless seven BELs come before that
+    and a valid document after them reaches past it: then at the first one that
+    starts with the document's last four bytes or later. A wrong length, which
+    no valid document has, hides no other envelope. The key is what comes before
+    the first BEL, or the whole envelope.
+    """
+    start = 0
+    while start < len(data):
+        end = data.find(terminator, start)
+        limit = len(data) if end < 0 else end
+        key = data[start:limit].split(b"\x07", 1)[0]
+        at = start
+        for _ in range(FIELDS):
+            at = data.find(b"\x07", at, limit) + 1
+            if not at:
+                break
+        else:
+            document = at + PREFIX
+            stop = document + int.from_bytes(data[document : document + 4], "little", signed=True)
+            if end >= 0 and end < stop - 4 and stop <= len(data) and is_document(data[document:stop]):
+                end = data.find(terminator, stop - 4)
+        after = len(data) if end < 0 else end + len(terminator)
+        yield start, after, key
+        start = after
+
+
+def locate_envelopes(files: DataFrame) -> DataFrame:
+    """Where the envelopes of ``files`` (``file_path``, ``content``) lie: ``file_path``, ``start``, ``stop`` and ``user_key`` as bytes."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("file_path"), batch.column("content"), strict=True):
+                spans = envelope_spans(content.as_py() or b"")
+                while part := list(islice(spans, _BATCH)):
+                    starts, stops, keys = zip(*part, strict=True)
+                    columns = [pa.array([path.as_py()] * len(part), pa.string()), pa.array(starts, pa.int64()), pa.array(stops, pa.int64()), pa.array(keys, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["file_path", "start", "stop", "user_key"])
+
+    return files.select("file_path", "content").mapInArrow(locate, "file_path string, start long, stop long, user_key binary")
+
+
 def _framer(by_length: bool, terminator: bytes):
     schema = _ARROW_FRAMED if by_length else _ARROW_RECORDS
 
