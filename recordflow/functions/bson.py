@@ -702,6 +702,20 @@ def top_level_types(data: bytes) -> list[tuple[str, str]]:
     return [(name, TYPE_NAMES[t]) for name, t, _ in parse(data)]
 
 
+def top_level_values(data: bytes) -> dict[str, tuple[bytes, str]]:
+    """The type byte and bytes of every top-level value, and its strict JSON; of a repeated name the last counts."""
+    parse(data)
+    found, at, stop = {}, 4, len(data) - 1
+    while at < stop:
+        kind = data[at]
+        name, start = _cstring(data, at + 1, stop)
+        value, at = _value(data, kind, start, stop, 1)
+        text: list[str] = []
+        _emit(kind, value, False, text)
+        found[name] = (bytes([kind]) + data[start:at], "".join(text))
+    return found
+
+
 def _millis_to_naive(m: int):
     try:
         return datetime(1970, 1, 1) + timedelta(milliseconds=int(m))

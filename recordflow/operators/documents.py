@@ -49,6 +49,9 @@ FIELD_TYPES = T.StructType(
     ]
 )
 
+_VALUE = T.StructType([T.StructField("field", T.StringType()), T.StructField("value", T.BinaryType()), T.StructField("json", T.StringType())])
+FIELD_VALUES = T.StructType([T.StructField("oid", T.StringType()), T.StructField("fields", T.ArrayType(_VALUE)), T.StructField("error", T.StringType())])
+
 
 def _to_json_series(values: pd.Series, dialect: str) -> pd.DataFrame:
     js, errs = [], []
@@ -173,6 +176,27 @@ def field_types(col: Column | str) -> Column:
     return _field_types(F.col(col) if isinstance(col, str) else col)
 
 
+@evaluated_once(FIELD_VALUES)
+def _field_values(values: pd.Series) -> pd.DataFrame:
+    rows = []
+    for v in values:
+        try:
+            found = codec.top_level_values(v) if v is not None else {}
+        except codec.BsonError as e:
+            rows.append((None, None, str(e)))
+            continue
+        ident = found.get("_id", (b"", ""))[0]
+        fields = [{"field": name, "value": value, "json": text} for name, (value, text) in found.items()]
+        rows.append((ident[1:].hex() if ident[:1] == b"\x07" else None, fields, None))
+    return pd.DataFrame(rows, columns=["oid", "fields", "error"])
+
+
+def field_values(col: Column | str) -> Column:
+    """Struct ``(oid, fields, error)``: the ``_id`` if it is an ObjectId, and each top-level
+    field's name, encoded value (type byte first) and strict JSON. A null has no fields."""
+    return _field_values(F.col(col) if isinstance(col, str) else col)
+
+
 @evaluated_once(T.StringType())
 def _json_object(values: pd.Series) -> pd.DataFrame:
     out = []

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators.dedup import dedup_last
-from recordflow.operators.documents import bson_error, bson_to_json, json_to_bson, payload_columns
+from recordflow.operators.documents import bson_error, bson_to_json, field_values, json_to_bson, payload_columns
+from recordflow.operators.scan import next_in_key
 from recordflow.plans.landing import table
 from recordflow.session import job_dir
 from recordflow.sinks.files import write_parquet
@@ -141,3 +142,40 @@ def merged_document_store(spark: SparkSession, tables: str) -> DataFrame:
     write_parquet(checked.where("reason IS NOT NULL").select("source", "row_id", "reason"), f"{out}/rejects")
     write_parquet(newest_documents(checked.where("reason IS NULL").drop("reason")), f"{out}/store")
     return spark.read.parquet(f"{out}/store")
+
+
+def field_changes(documents: DataFrame, folder: str) -> DataFrame:
+    """What changed, field by field, between successive versions of each document.
+
+    ``documents`` has ``row_id`` (unique), ``captured_at``, ``oid`` and ``fields``
+    as :func:`field_values` gives them. Versions follow each other by time, then
+    row id. Only ids and times are ordered, in ranges written to ``folder``; the
+    fields of two neighbouring versions meet by row id and name, so a document
+    with very many versions spreads over all tasks.
+    """
+    versions = next_in_key(documents.select("oid", "captured_at", "row_id"), "oid", ["captured_at", "row_id"], folder)
+    pairs = versions.where("next IS NOT NULL").select("oid", F.col("row_id").alias("prev_row_id"), F.col("next.row_id").alias("row_id"))
+    fields = documents.select("row_id", F.inline("fields"))
+    earlier = pairs.join(fields.withColumnRenamed("row_id", "prev_row_id"), "prev_row_id")
+    sides = pairs.join(fields, "row_id").withColumn("side", F.lit("new")).unionByName(earlier.withColumn("side", F.lit("old")))
+    value = lambda side, column: F.max(F.when(F.col("side") == side, F.col(column)))
+    both = sides.groupBy("row_id", "field", "oid", "prev_row_id").agg(
+        value("old", "value").alias("old"), value("new", "value").alias("new"), value("old", "json").alias("old_json"), value("new", "json").alias("new_json")
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.where("NOT old <=> new").select("row_id", "field", "oid", "prev_row_id", change.alias("change"), "old_json", "new_json")
+
+
+def document_change_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Every top-level field added, removed or changed between successive captured versions of a document.
+
+    Rows that hold no valid document, or one whose ``_id`` is no ObjectId, are
+    written to a table of rejects; null values are skipped.
+    """
+    out = job_dir(spark, "document-changes")
+    no_id = F.when(F.col("f.oid").isNull(), "the _id is not an ObjectId")
+    read = captured(spark, tables).where("bson IS NOT NULL").withColumn("f", field_values("bson"))
+    read.select("row_id", "captured_at", "f.oid", "f.fields", F.coalesce("f.error", no_id).alias("reason")).write.parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    write_parquet(checked.where("reason IS NOT NULL").select("row_id", "reason"), f"{out}/rejects")
+    return field_changes(checked.where("reason IS NULL"), f"{out}/versions")
