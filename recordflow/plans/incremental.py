@@ -2,11 +2,15 @@
 
 Each merge stores the survivors among its own lines under
 ``store/snapshots/<merge>``, and the input files it took in under
-``store/files/<merge>``; the table is the survivors of all merges. After
-``COMPACT_AFTER`` merges they are written together to ``store/compacted``, so a
-batch costs as much as it brings and reading stays cheap. A merge counts once its
-empty marker ``store/_committed/<merge>`` exists, written only after both are
-complete, so a rerun after a stop takes up whatever files are not merged yet.
+``store/files/<merge>``; the table is the survivors of all merges. Once a run
+leaves more than ``COMPACT_AFTER`` of them, they are written together to
+``store/compacted``, so reading stays cheap. A merge counts once its empty marker
+``store/_committed/<merge>`` exists, written only after both are complete, so a
+rerun after a stop takes up whatever files are not merged yet.
+
+The lines of new files are first laid out by batch, in one pass over the input.
+A merge then reads its own lines only, so many batches cost no more than few
+large ones, and as merges don't depend on one another, several run at a time.
 
 New files are merged by arrival day or export run, in ascending order. A file
 that arrives late, or for a day that is merged already, is merged like any
@@ -17,7 +21,9 @@ never by the order of merging, so the table always equals a full recompute.
 from __future__ import annotations
 
 import uuid
+from collections import deque
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +39,8 @@ from recordflow.session import job_dir
 
 # Merges that a reader of the table combines at most, besides the compacted ones.
 COMPACT_AFTER = 16
+# Merges that are written at the same time; most are too small to keep a cluster busy.
+MERGES_AT_ONCE = 8
 
 
 def _hfs(spark: SparkSession, path: str):
@@ -63,6 +71,11 @@ def _parts(spark: SparkSession, store: str, done: list[str]) -> list[str]:
     return [*(f"{store}/compacted/{c}" for c in compacted), *(f"{store}/snapshots/{m}" for m in later)]
 
 
+def _write_merge(new: DataFrame, survivors: DataFrame, store: str, name: str) -> None:
+    new.select("file_path").distinct().write.parquet(f"{store}/files/{name}")
+    survivors.write.parquet(f"{store}/snapshots/{name}")
+
+
 def upsert_files(
     spark: SparkSession,
     lines: DataFrame,
@@ -77,30 +90,39 @@ def upsert_files(
     the survivors among stored rows and new lines; either may be None.
     """
     done = committed_merges(spark, store)
-    files = lines.select("file_path").distinct()
+    new = lines.where("file_path IS NOT NULL").withColumn("_batch", batch_of(F.col("file_path")))
     if done:
-        merged = spark.read.parquet(*[f"{store}/files/{m}" for m in done])
-        files = files.join(merged, "file_path", "left_anti")
-    # Kept, as the list must not change while its batches are merged.
+        new = new.join(spark.read.parquet(*[f"{store}/files/{m}" for m in done]), "file_path", "left_anti")
     pending = f"{store}/pending/{uuid.uuid4().hex[:12]}"
-    files.withColumn("batch", batch_of(F.col("file_path"))).write.parquet(pending)
-    files = spark.read.parquet(pending)
-    batches = files.groupBy("batch").agg(F.min("file_path").alias("low"), F.max("file_path").alias("high")).orderBy("batch").collect()
-    for batch, low, high in batches:
-        name = f"{len(done):06d}-{uuid.uuid4().hex[:12]}"
-        own = files.where(F.col("batch").eqNullSafe(F.lit(batch))).select("file_path")
-        own.write.parquet(f"{store}/files/{name}")
-        # The bounds let Parquet skip row groups of other files.
-        new = lines.where(F.col("file_path").between(low, high)).join(own, "file_path", "left_semi").select(*lines.columns)
-        merge(None, new, name).write.parquet(f"{store}/snapshots/{name}")
+    new.hint("rebalance", "_batch").write.partitionBy("_batch").parquet(pending)
+    laid = spark.read.schema(new.schema).parquet(pending)
+    writes: deque = deque()
+
+    def commit() -> None:
+        name, write = writes.popleft()
+        write.result()
         _mark(spark, f"{store}/_committed/{name}")
         done.append(name)
-        parts = _parts(spark, store, done)
-        if len(parts) > COMPACT_AFTER:
-            # Named after the last merge in it; a stopped attempt leaves no marker and is not read.
-            whole = f"{name}-{uuid.uuid4().hex[:12]}"
-            merge(spark.read.parquet(*parts), None, name).write.parquet(f"{store}/compacted/{whole}")
-            _mark(spark, f"{store}/_compacted/{whole}")
+
+    with ThreadPoolExecutor(MERGES_AT_ONCE) as pool:
+        first = len(done)
+        try:
+            for n, (batch,) in enumerate(laid.select("_batch").distinct().orderBy("_batch").collect(), first):
+                name = f"{n:06d}-{uuid.uuid4().hex[:12]}"
+                own = laid.where(F.col("_batch").eqNullSafe(F.lit(batch))).select(*lines.columns)
+                writes.append((name, pool.submit(_write_merge, own, merge(None, own, name), store, name)))
+                if len(writes) == MERGES_AT_ONCE:
+                    commit()
+        finally:
+            # After a failure too, the merges before it count.
+            while writes:
+                commit()
+    parts = _parts(spark, store, done)
+    if len(parts) > COMPACT_AFTER:
+        # Named after the last merge in it; a stopped attempt leaves no marker and is not read.
+        whole = f"{done[-1]}-{uuid.uuid4().hex[:12]}"
+        merge(spark.read.parquet(*parts), None, done[-1]).write.parquet(f"{store}/compacted/{whole}")
+        _mark(spark, f"{store}/_compacted/{whole}")
     if not done:
         raise ValueError("no file has been merged into the store")
     return merge(spark.read.parquet(*_parts(spark, store, done)), None, done[-1])

@@ -109,3 +109,12 @@ def test_a_batch_stores_its_own_lines_only_and_compaction_changes_nothing(spark,
     stored = [spark.read.parquet(f"{store}/snapshots/{m}") for m in committed_merges(spark, store)]
     assert [sorted(r.rec_key for r in s.collect()) for s in stored] == [["", "a"], ["a", "b"], ["a", "b", "c"]]
     assert os.path.exists(f"{store}/compacted") == (after < 3)
+
+
+def test_a_run_with_many_batches_rewrites_the_table_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 1)
+    lines, store = day_lines(spark), os.path.join(scratch, "store")
+    table = upsert_files(spark, lines, store, arrival_day, merge_latest)
+    assert len(committed_merges(spark, store)) == 3
+    assert len(os.listdir(f"{store}/compacted")) == 1
+    assert rows_of(table.select("rec_key", "line", "version")) == latest(lines)
