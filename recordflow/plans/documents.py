@@ -21,6 +21,7 @@ from recordflow.sources.documents import (
     load_bson_documents,
     load_json_documents,
     read_document_folder,
+    read_named_documents,
     split_bson_files,
 )
 
@@ -78,11 +79,10 @@ def bson_files_to_json_lines(spark: SparkSession, tables: str) -> DataFrame:
     return result
 
 
-def _named_back(spark: SparkSession, path: str, suffix: str, as_text: bool) -> DataFrame:
-    files = read_document_folder(spark, path).where(F.col("file_name").endswith(suffix))
-    name = F.substr(F.col("file_name"), F.lit(1), F.length("file_name") - F.lit(len(suffix)))
+def _named_back(written: DataFrame, path: str, suffix: str, as_text: bool) -> DataFrame:
+    """The files of the documents ``written``, as they are in storage."""
     value = F.decode(F.col("content"), "UTF-8") if as_text else F.col("content")
-    return files.select(name.alias("name"), value.alias("json" if as_text else "bson"))
+    return read_named_documents(written, path, suffix).select("name", value.alias("json" if as_text else "bson"))
 
 
 def export_json_document_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,7 +94,7 @@ def export_json_document_files(spark: SparkSession, tables: str) -> DataFrame:
     accepted = spark.read.parquet(f"{out}/_accepted")
     write_json_documents(accepted, f"{out}/named", name="name")
     write_json_documents(accepted, f"{out}/lines")
-    return _named_back(spark, f"{out}/named", ".json", True)
+    return _named_back(accepted, f"{out}/named", ".json", True)
 
 
 def export_bson_document_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,7 +106,7 @@ def export_bson_document_files(spark: SparkSession, tables: str) -> DataFrame:
     accepted = spark.read.parquet(f"{out}/_accepted")
     write_bson_documents(accepted, f"{out}/named", name="name")
     write_bson_documents(accepted, f"{out}/parts")
-    return _named_back(spark, f"{out}/named", "_encoded.bson", False)
+    return _named_back(accepted, f"{out}/named", "_encoded.bson", False)
 
 
 def read_bson_parts(spark: SparkSession, path: str) -> DataFrame:
@@ -123,4 +123,4 @@ def export_decoded_bson_files(spark: SparkSession, tables: str) -> DataFrame:
     good.write.parquet(f"{out}/_accepted")
     accepted = spark.read.parquet(f"{out}/_accepted")
     write_bson_as_text(accepted, f"{out}/named", name="name")
-    return _named_back(spark, f"{out}/named", "_decoded.bson", True)
+    return _named_back(accepted, f"{out}/named", "_decoded.bson", True)

@@ -31,6 +31,7 @@ BSON_DOCS_SCHEMA = T.StructType(
         T.StructField("error", T.StringType()),
     ]
 )
+_BATCH_BYTES = 16 << 20
 _ARROW_DOCS = pa.schema([("name", pa.string()), ("seq", pa.int32()), ("bson", pa.binary()), ("error", pa.string())])
 JSON_FILE_RESULT = T.StructType([T.StructField("json", T.StringType()), T.StructField("error", T.StringType())])
 
@@ -45,6 +46,33 @@ def read_document_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_named_documents(names: DataFrame, path: str, suffix: str) -> DataFrame:
+    """``name`` and ``content`` of the file ``<path>/<name><suffix>`` for each ``name``; a missing file is an error.
+
+    The folder is not listed: with millions of files that would take longer, and
+    more memory in one place, than reading them.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.fs as pafs
+
+        fs, base = pafs.FileSystem.from_uri(path)
+        batch = lambda: pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(contents, pa.binary())], ["name", "content"])
+        found, contents, size = [], [], 0
+        for name in (n for b in batches for n in b.column("name").to_pylist()):
+            with fs.open_input_file(f"{base.rstrip('/')}/{name}{suffix}") as file:
+                contents.append(file.read())
+            found.append(name)
+            size += len(contents[-1])
+            if len(found) >= 4096 or size >= _BATCH_BYTES:
+                yield batch()
+                found, contents, size = [], [], 0
+        if found:
+            yield batch()
+
+    return names.select("name").mapInArrow(read, "name string, content binary")
+
+
 def is_json_file(name: Column) -> Column:
     return name.endswith(F.lit(JSON_SUFFIX))
 

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from recordflow.functions import bson as codec
 from recordflow.operators.documents import bson_error, bson_to_json, json_to_bson
+from recordflow.plans import documents
 from recordflow.sinks.documents import write_bson_as_text, write_bson_documents, write_json_documents
 from recordflow.sources.documents import load_bson_documents, load_json_documents
 
@@ -176,3 +177,10 @@ def test_driver_text_format():
     assert codec.to_json(raw, "driver") == '{ "a" : 1 , "b" : [ 1 , "x"] , "c" : 5 , "d" : 1.0E10 , "e" : { }}'
     assert math.isclose(float(codec._java_double(0.5)), 0.5)
     assert base64.b64encode(b"\x00\x01\x02").decode() == "AAEC"
+
+
+@pytest.mark.parametrize("export", [documents.export_decoded_bson_files])
+def test_an_export_is_read_back_by_name_without_listing_its_files(spark, sf01, export):
+    back = export(spark, sf01)
+    assert back.count() > 100
+    assert len(back.inputFiles()) < 100
