@@ -179,7 +179,7 @@ def test_driver_text_format():
     assert base64.b64encode(b"\x00\x01\x02").decode() == "AAEC"
 
 
-@pytest.mark.parametrize("export", [documents.export_decoded_bson_files, documents.export_json_document_files])
+@pytest.mark.parametrize("export", [documents.export_decoded_bson_files, documents.export_json_document_files, documents.export_bson_document_files])
 def test_an_export_is_read_back_by_name_without_listing_its_files(spark, sf01, export):
     back = export(spark, sf01)
     assert back.count() > 100
