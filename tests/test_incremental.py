@@ -118,3 +118,17 @@ def test_a_run_with_many_batches_rewrites_the_table_once(spark, scratch, monkeyp
     assert len(committed_merges(spark, store)) == 3
     assert len(os.listdir(f"{store}/compacted")) == 1
     assert rows_of(table.select("rec_key", "line", "version")) == latest(lines)
+
+
+def test_runs_of_one_export_are_merged_from_their_own_lines(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 1)
+    rows = [(f"exports/run=2015010{d}/r.tsv", n, f"{n}\tname\tday {d}") for d in (1, 2, 3) for n in range(d, 6)]
+    lines, store, seen = spark.createDataFrame(rows, "file_path string, byte_offset bigint, line string"), os.path.join(scratch, "store"), []
+
+    def merge(stored, new, name):
+        seen.append("PartitionFilters: [(_batch" in new._jdf.queryExecution().toString() if new is not None else None)
+        return merge_last_valid(store)(stored, new, name)
+
+    table = upsert_files(spark, lines, store, export_run, merge)
+    assert rows_of(table.select("id", "line")) == rows_of(jobs.typed_survivors(lines).select("id", "line"))
+    assert seen == [True, True, True, None, None]
