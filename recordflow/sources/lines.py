@@ -6,7 +6,8 @@ folder of text files in byte-range splits, in parallel: the task for range
 ``[a, b)`` of a file owns the lines that start inside it. It finds its
 first line start by scanning from ``a - 1`` for a line end, and reads past
 ``b`` to finish its last line, so every line is read exactly once whatever
-the split size. LF, CRLF and a lone CR each end a line; an unterminated
+the split size. Small ranges share tasks, so that a large input does not become
+more tasks than are worth starting. LF, CRLF and a lone CR each end a line; an unterminated
 last line counts. Files and folders whose names start with ``_`` or ``.``
 are skipped, as Hadoop's input formats do. Files are opened through
 ``pyarrow.fs``, so the folder must be on storage every executor can reach.
@@ -25,6 +26,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +43,9 @@ _SCHEMA = pa.schema([("file_path", pa.string()), ("byte_offset", pa.int64()), ("
 
 
 @dataclass
-class _Range(InputPartition):
+class _Range:
     """The lines of a file that start in ``[start, end)``; a compressed file has no known end."""
 
-    root: str
     path: str
     rel: str
     start: int
@@ -52,6 +53,26 @@ class _Range(InputPartition):
     codec: str | None = None
 
 
+@dataclass
+class _Task(InputPartition):
+    """The ranges that one task reads, one after another."""
+
+    ranges: list[_Range]
+
+
+def share_out(ranges: list[tuple[_Range, int]], tasks: int) -> list[_Task]:
+    """Ranges, given with their bytes, in about ``tasks`` tasks; none gets more than ``SPLIT_BYTES`` by it."""
+    enough = min(SPLIT_BYTES, sum(size for _, size in ranges) // max(tasks, 1))
+    out, held = [], enough
+    for part, size in ranges:
+        if held + size > enough:
+            out.append(_Task([]))
+            held = 0
+        out[-1].ranges.append(part)
+        held += size
+    return out
+
+
 def list_files(root: str) -> list[tuple[str, str, int]]:
     """``(path, path relative to root, size)`` of the visible files under ``root``, by relative path."""
     import pyarrow.fs as pafs
@@ -69,15 +90,15 @@ def list_files(root: str) -> list[tuple[str, str, int]]:
     return sorted(out, key=lambda t: t[1])
 
 
-def lines_from(stream, start: int) -> Iterator[tuple[int, bytes]]:
-    """``(offset, line)`` for every line that starts at ``start`` or later."""
+def lines_from(stream, start: int, block: int = _BLOCK) -> Iterator[tuple[int, bytes]]:
+    """``(offset, line)`` for every line that starts at ``start`` or later, read ``block`` bytes at a time."""
     # One byte back there is the line end that makes ``start`` the start of a line.
     base, data, scanned, skip = max(start - 1, 0), b"", 0, start > 0
     if base:
         stream.seek(base)
     while True:
         # A line longer than a block doubles what is read next.
-        chunk = stream.read(max(_BLOCK, len(data)))
+        chunk = stream.read(max(block, len(data)))
         data += chunk
         at = 0
         for end in _EOL.finditer(data, scanned):
@@ -101,7 +122,9 @@ def read_range(stream, rel: str, start: int, end: int | None) -> Iterator[pa.Rec
     lines: list[bytes] = []
     size = 0
     batch = lambda: pa.RecordBatch.from_pydict({"file_path": [rel] * len(lines), "byte_offset": offsets, "line": lines}, schema=_SCHEMA)
-    for offset, line in lines_from(stream, start):
+    # A small range reads little beyond its end.
+    block = _BLOCK if end is None else min(_BLOCK, end - start + 1)
+    for offset, line in lines_from(stream, start, block):
         if end is not None and offset >= end:
             break
         offsets.append(offset)
@@ -118,6 +141,7 @@ class _LinesReader(DataSourceReader):
     def __init__(self, options: dict):
         self.root = options["path"]
         self.split = int(options.get("split_bytes", SPLIT_BYTES))
+        self.tasks = int(options.get("tasks", 1000))
 
     def partitions(self):
         files = list_files(self.root)
@@ -129,20 +153,20 @@ class _LinesReader(DataSourceReader):
                 raise ValueError(f"{path} is compressed in a way that cannot be read here")
             if codec:
                 # Beside a plain file of the same name, the compressed one keeps its own.
-                parts.append(_Range(self.root, path, rel if plain in names else plain, 0, None, codec))
+                parts.append((_Range(path, rel if plain in names else plain, 0, None, codec), size))
             else:
-                parts += [_Range(self.root, path, rel, a, min(a + self.split, size)) for a in range(0, size, self.split)]
-        return parts or [_Range(self.root, "", "", 0, 0)]
+                ends = [(a, min(a + self.split, size)) for a in range(0, size, self.split)]
+                parts += [(_Range(path, rel, a, b), b - a) for a, b in ends]
+        return share_out(parts, self.tasks) or [_Task([])]
 
-    def read(self, partition: _Range):
-        if not partition.path:
-            return
+    def read(self, partition: _Task):
         import pyarrow.fs as pafs
 
-        fs, _ = pafs.FileSystem.from_uri(partition.root)
-        opened = fs.open_input_stream(partition.path, compression=partition.codec) if partition.codec else fs.open_input_file(partition.path)
-        with opened as stream:
-            yield from read_range(stream, partition.rel, partition.start, partition.end)
+        fs, _ = pafs.FileSystem.from_uri(self.root)
+        for (path, codec), ranges in groupby(partition.ranges, lambda r: (r.path, r.codec)):
+            with fs.open_input_stream(path, compression=codec) if codec else fs.open_input_file(path) as stream:
+                for part in ranges:
+                    yield from read_range(stream, part.rel, part.start, part.end)
 
 
 class LinesDataSource(DataSource):
@@ -166,5 +190,7 @@ def read_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -
     the text sinks leave them as they are, even where they are not valid UTF-8.
     """
     spark.dataSource.register(LinesDataSource)
-    found = spark.read.format("recordflow_lines").option("path", path).option("split_bytes", str(split_bytes)).load()
+    # Some tasks for each core, so that a slow one does not hold up the others.
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    found = spark.read.format("recordflow_lines").options(path=path, split_bytes=split_bytes, tasks=tasks).load()
     return found.withColumn("line", found["line"].cast("string"))

@@ -17,7 +17,7 @@ from recordflow.plans.envelopes import envelopes_to_json_job
 from recordflow.sinks.files import write_lines
 from recordflow.sinks.paths import OverlappingPathError, source_paths
 from recordflow.sources.envelopes import read_envelope_records
-from recordflow.sources.lines import read_lines
+from recordflow.sources.lines import LinesDataSource, read_lines
 
 # Made-up files: every kind of line end, bytes that are not UTF-8, and lines longer than a read.
 FILES = {
@@ -146,3 +146,14 @@ def test_replacement_stopped_between_its_moves_is_finished_by_the_next_run(spark
     write_lines(rows("newer"), out, value="line")
     assert [r.value for r in spark.read.text(out).collect()] == ["newer"]
     assert not os.path.exists(f"{out}.replacing")
+
+
+def test_small_ranges_share_tasks_and_lose_no_line(tmp_path):
+    text = b"".join(b"line %d\n" % n for n in range(1000))
+    (tmp_path / "a.txt").write_bytes(text)
+    (tmp_path / "b.txt").write_bytes(text)
+    reader = LinesDataSource({"path": str(tmp_path), "split_bytes": "64", "tasks": "4"}).reader(None)
+    tasks = reader.partitions()
+    assert 4 <= len(tasks) <= 6
+    found = [(path, line) for t in tasks for b in reader.read(t) for path, line in zip(b["file_path"].to_pylist(), b["line"].to_pylist(), strict=True)]
+    assert found == [(name, b"line %d" % n) for name in ("a.txt", "b.txt") for n in range(1000)]
