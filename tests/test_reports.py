@@ -249,3 +249,12 @@ def test_envelope_resends_per_user(spark, folder):
     want = {k: (sum(c.values()), len(c), sum(c.values()) - len(c)) for k, c in per.items()}
     got = {r.rec_key: (r.envelopes, r.distinct_envelopes, r.resent) for r in envelopes.envelope_resends_per_user(spark, folder).collect()}
     assert got == want
+
+
+def test_duplicate_keys_are_counted_without_a_copy_of_each_line_per_count(spark, tmp_path):
+    # Made-up lines, one of them null.
+    rows = [("f", 0, "a,1"), ("f", 4, "a,1"), ("g", 0, "a,2"), ("g", 4, "b,1"), ("g", 8, None), ("h", 0, None)]
+    spark.createDataFrame(rows, "file_path string, byte_offset bigint, line string").write.parquet(str(tmp_path / "record_lines.parquet"))
+    report = landing.duplicate_key_report(spark, str(tmp_path))
+    assert rows_of(report) == sorted([("a", 3, 2, 2), (None, 2, 0, 2)], key=repr)
+    assert "Expand" not in report._jdf.queryExecution().optimizedPlan().toString()
