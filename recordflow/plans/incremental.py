@@ -35,6 +35,7 @@ from recordflow.plans import jobs
 from recordflow.plans.landing import landing_lines
 from recordflow.plans.typed import export_lines
 from recordflow.session import job_dir
+from recordflow.sinks.paths import remove_own
 
 
 # Merges that a reader of the table combines at most, besides the compacted ones.
@@ -117,6 +118,7 @@ def upsert_files(
             # After a failure too, the merges before it count.
             while writes:
                 commit()
+    remove_own(spark, pending)
     parts = _parts(spark, store, done)
     if len(parts) > COMPACT_AFTER:
         # Named after the last merge in it; a stopped attempt leaves no marker and is not read.
