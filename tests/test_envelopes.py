@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from recordflow.functions import bson as codec
 from recordflow.operators.envelopes import FIELD_NAMES, extract_document, split_envelope
 from recordflow.plans.envelopes import envelopes_to_json_job, last_per_key
+from recordflow.sources import envelopes as envelope_source
 from recordflow.sources.envelopes import TERMINATOR, cut_records, cut_records_by_length, frame_records, frame_records_by_length
 
 INT_DOC = bytes.fromhex("0c0000001061000100000000")
@@ -167,3 +170,13 @@ def test_invalid_utf8_in_key_and_fields_becomes_replacement(spark):
     row = split_envelope(df).collect()[0]
     assert row.c0 == b"u\xff1".decode("utf-8", "replace") and row.c1 == "�"
     assert last_per_key(df).collect()[0].rec_key == "u�1"
+
+
+@pytest.mark.parametrize("by_length", [False])
+def test_batches_of_long_records_are_bounded_by_their_bytes(by_length, monkeypatch):
+    monkeypatch.setattr(envelope_source, "_BATCH_BYTES", 1000)
+    content = b"".join(b"u\x07" + b"x" * 400 + TERMINATOR for _ in range(50))
+    files = pa.RecordBatch.from_pydict({"file_path": ["f"], "content": [content]})
+    batches = list(envelope_source._framer(by_length, TERMINATOR)(iter([files])))
+    assert sum(b.num_rows for b in batches) == 50
+    assert max(b.num_rows for b in batches) == 3
