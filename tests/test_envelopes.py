@@ -172,7 +172,7 @@ def test_invalid_utf8_in_key_and_fields_becomes_replacement(spark):
     assert last_per_key(df).collect()[0].rec_key == "u�1"
 
 
-@pytest.mark.parametrize("by_length", [False])
+@pytest.mark.parametrize("by_length", [False, True])
 def test_batches_of_long_records_are_bounded_by_their_bytes(by_length, monkeypatch):
     monkeypatch.setattr(envelope_source, "_BATCH_BYTES", 1000)
     content = b"".join(b"u\x07" + b"x" * 400 + TERMINATOR for _ in range(50))
