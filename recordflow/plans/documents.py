@@ -79,6 +79,14 @@ def bson_files_to_json_lines(spark: SparkSession, tables: str) -> DataFrame:
     return result
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal rows over all tasks: converting one and writing its file costs far more than moving it.
+
+    A table stored as few row groups would otherwise be exported by as few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row_id")
+
+
 def _named_back(written: DataFrame, path: str, suffix: str, as_text: bool) -> DataFrame:
     """The files of the documents ``written``, as they are in storage."""
     value = F.decode(F.col("content"), "UTF-8") if as_text else F.col("content")
@@ -87,7 +95,7 @@ def _named_back(written: DataFrame, path: str, suffix: str, as_text: bool) -> Da
 
 def export_json_document_files(spark: SparkSession, tables: str) -> DataFrame:
     """Valid JSON objects written as ``<row_id>.json`` files (and JSON Lines part files); read back."""
-    src = received(spark, tables).select(F.col("row_id").cast("string").alias("name"), json_object(F.col("json")).alias("json"))
+    src = _spread(received(spark, tables)).select(F.col("row_id").cast("string").alias("name"), json_object(F.col("json")).alias("json"))
     good = src.where(F.col("json").isNotNull())
     out = job_dir(spark, "export-json")
     good.write.parquet(f"{out}/_accepted")

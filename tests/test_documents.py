@@ -11,6 +11,7 @@ import struct
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from recordflow.functions import bson as codec
 from recordflow.operators.documents import bson_error, bson_to_json, json_to_bson
@@ -184,3 +185,14 @@ def test_an_export_is_read_back_by_name_without_listing_its_files(spark, sf01, e
     back = export(spark, sf01)
     assert back.count() > 100
     assert len(back.inputFiles()) < 100
+
+
+@pytest.mark.parametrize("export", [documents.export_json_document_files])
+def test_an_export_of_a_table_in_one_row_group_is_shared_among_tasks(spark, scratch, export):
+    rows = [(i, None, '{"a":1}', bytes.fromhex(DOCS["int"][0])) for i in range(40)]
+    made = spark.createDataFrame(rows, "row_id long, at timestamp_ntz, json string, bson binary").coalesce(1)
+    made.withColumnRenamed("at", "received_at").write.parquet(f"{scratch}/json_rows.parquet")
+    made.withColumnRenamed("at", "captured_at").withColumn("collection", F.lit("c")).write.parquet(f"{scratch}/bson_rows.parquet")
+    back = export(spark, scratch)
+    assert back.count() == 40
+    assert len(back.inputFiles()) > 1
