@@ -107,7 +107,7 @@ def export_json_document_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def export_bson_document_files(spark: SparkSession, tables: str) -> DataFrame:
     """JSON objects converted to BSON and written as ``<row_id>_encoded.bson`` files; read back."""
-    conv = received(spark, tables).select(F.col("row_id").cast("string").alias("name"), json_to_bson(F.col("json")).alias("b"))
+    conv = _spread(received(spark, tables)).select(F.col("row_id").cast("string").alias("name"), json_to_bson(F.col("json")).alias("b"))
     good = conv.where(F.col("b.bson").isNotNull()).select("name", F.col("b.bson").alias("bson"))
     out = job_dir(spark, "export-bson")
     good.write.parquet(f"{out}/_accepted")
@@ -125,7 +125,7 @@ def read_bson_parts(spark: SparkSession, path: str) -> DataFrame:
 
 def export_decoded_bson_files(spark: SparkSession, tables: str) -> DataFrame:
     """Valid captured documents as plain JSON text in ``<row_id>_decoded.bson`` files; read back."""
-    conv = captured(spark, tables).select(F.col("row_id").cast("string").alias("name"), bson_to_json(F.col("bson"), "plain").alias("j"))
+    conv = _spread(captured(spark, tables)).select(F.col("row_id").cast("string").alias("name"), bson_to_json(F.col("bson"), "plain").alias("j"))
     good = conv.where(F.col("j.json").isNotNull()).select("name", F.col("j.json").alias("json"))
     out = job_dir(spark, "export-decoded")
     good.write.parquet(f"{out}/_accepted")
