@@ -43,6 +43,9 @@ COMPACT_AFTER = 16
 # Merges that are written at the same time; most are too small to keep a cluster busy.
 MERGES_AT_ONCE = 8
 
+# What a merge gives: the survivors, or these and further tables to store with them, by path.
+Merged = DataFrame | tuple[DataFrame, dict[str, DataFrame]]
+
 
 def _hfs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -72,7 +75,10 @@ def _parts(spark: SparkSession, store: str, done: list[str]) -> list[str]:
     return [*(f"{store}/compacted/{c}" for c in compacted), *(f"{store}/snapshots/{m}" for m in later)]
 
 
-def _write_merge(new: DataFrame, survivors: DataFrame, store: str, name: str) -> None:
+def _write_merge(new: DataFrame, merged: Merged, store: str, name: str) -> None:
+    survivors, others = merged if isinstance(merged, tuple) else (merged, {})
+    for path, rows in others.items():
+        rows.write.parquet(path)
     new.select("file_path").distinct().write.parquet(f"{store}/files/{name}")
     survivors.write.parquet(f"{store}/snapshots/{name}")
 
@@ -82,13 +88,15 @@ def upsert_files(
     lines: DataFrame,
     store: str,
     batch_of: Callable[[Column], Column],
-    merge: Callable[[DataFrame | None, DataFrame | None, str], DataFrame],
+    merge: Callable[[DataFrame | None, DataFrame | None, str], Merged],
 ) -> DataFrame:
     """Merge every file of ``lines`` that the store has not taken in; return the current table.
 
     ``batch_of(file_path)`` gives a file's day as a DATE column; files without
     one are merged first, together. ``merge(stored, new_lines, name)`` returns
-    the survivors among stored rows and new lines; either may be None.
+    the survivors among stored rows and new lines; either may be None. It only
+    plans: what it gives for new lines is written while other merges are, so a
+    merge that has more to store returns that too (see ``Merged``).
     """
     done = committed_merges(spark, store)
     new = lines.where("file_path IS NOT NULL").withColumn("_batch", batch_of(F.col("file_path")))
@@ -150,20 +158,21 @@ def incremental_dedup_upsert(spark: SparkSession, tables: str, store: str | None
     return table.select("rec_key", "line", "version", "day")
 
 
-def merge_last_valid(store: str) -> Callable[[DataFrame | None, DataFrame, str], DataFrame]:
+def merge_last_valid(store: str) -> Callable[[DataFrame | None, DataFrame | None, str], Merged]:
     """Upsert rule of the typed table: the valid line that is last in the input stays for each id.
 
-    Invalid lines are written to ``store/rejects/<merge>`` with their reason.
+    Invalid lines are stored in ``store/rejects/<merge>`` with their reason.
     """
 
-    def merge(stored: DataFrame | None, new: DataFrame | None, name: str) -> DataFrame:
-        columns, good = ["id", "file_path", "byte_offset", "line"], None
+    def merge(stored: DataFrame | None, new: DataFrame | None, name: str) -> Merged:
+        columns, good, rejects = ["id", "file_path", "byte_offset", "line"], None, {}
         if new is not None:
             parsed = jobs.valid_typed_lines(new)
-            parsed.where("reason IS NOT NULL").select("file_path", "byte_offset", "line", "reason").write.parquet(f"{store}/rejects/{name}")
+            rejects[f"{store}/rejects/{name}"] = parsed.where("reason IS NOT NULL").select("file_path", "byte_offset", "line", "reason")
             good = parsed.where("reason IS NULL").select(*columns)
         both = _together(None if stored is None else stored.select(*columns), good)
-        return dedup_last(both, ["id"]).withColumn("run", export_run(F.col("file_path")))
+        survivors = dedup_last(both, ["id"]).withColumn("run", export_run(F.col("file_path")))
+        return (survivors, rejects) if rejects else survivors
 
     return merge
 

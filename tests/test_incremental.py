@@ -132,3 +132,11 @@ def test_runs_of_one_export_are_merged_from_their_own_lines(spark, scratch, monk
     table = upsert_files(spark, lines, store, export_run, merge)
     assert rows_of(table.select("id", "line")) == rows_of(jobs.typed_survivors(lines).select("id", "line"))
     assert seen == [True, True, True, None, None]
+
+
+def test_a_merge_only_plans_so_that_rejects_of_many_are_written_together(spark, scratch):
+    lines = spark.createDataFrame([("exports/run=20150101/r.tsv", 0, "1\tname\ttext"), ("exports/run=20150101/r.tsv", 9, "x\ty")], "file_path string, byte_offset bigint, line string")
+    survivors, others = merge_last_valid(scratch)(None, lines, "first")
+    assert not os.path.exists(f"{scratch}/rejects")
+    assert [r.line for r in survivors.collect()] == ["1\tname\ttext"]
+    assert {path: [r.line for r in rows.collect()] for path, rows in others.items()} == {f"{scratch}/rejects/first": ["x\ty"]}
