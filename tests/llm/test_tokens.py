@@ -38,6 +38,12 @@ def test_blocks_restore_the_ids(size, spread):
     assert np.array_equal(np.concatenate([*found, np.zeros(0, np.uint32)]), ids)
 
 
+def test_a_block_learns_from_all_its_ids():
+    passage = np.random.default_rng(5).integers(0, 65_536, 3000)
+    ids = np.tile(passage, 60)
+    assert sum(map(len, encode_blocks(ids))) < len(ids) / 2
+
+
 def test_damage_is_noticed():
     block = bytearray(encode_blocks(np.arange(500, dtype=np.uint32))[0])
     block[40] ^= 255
