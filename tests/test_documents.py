@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import glob
+import json
 import math
 import os
 import struct
@@ -91,6 +92,24 @@ def test_typed_tags_and_special_doubles():
     assert '"ts":{"$ts":5,"$inc":7}' in codec.to_json(raw, "plain")
 
 
+def test_plain_text_of_escapes_early_years_and_empty_values():
+    texts = [
+        ('{"t":{"$date":-46388678400000}}', '{"t":{"$date":"500-01-01T00:00:00.000Z"}}'),
+        ('{"t":{"$date":9223372036854775807}}', '{"t":{"$date":9223372036854775807}}'),
+        ('{"q\\"\\n":"\\u0001/é","":[],"o":{},"n":[null,false,-0.0]}', '{"q\\"\\n":"\\u0001/é","":[],"o":{},"n":[null,false,-0.0]}'),
+    ]
+    for text, plain in texts:
+        raw = codec.from_json(text)
+        assert codec.to_json(raw) == text
+        assert codec.to_json(raw, "plain") == plain
+
+
+def test_no_json_encoder_is_made_for_each_text(monkeypatch):
+    raw = codec.from_json('{"a":"x","b":["y"]}')
+    monkeypatch.setattr(json, "JSONEncoder", None)
+    assert codec.to_json(raw) == '{"a":"x","b":["y"]}'
+
+
 def _values():
     scalar = st.one_of(
         st.none(),
@@ -107,8 +126,6 @@ def _values():
 
 
 def _to_text(v):
-    import json
-
     return json.dumps(v, ensure_ascii=False)
 
 
