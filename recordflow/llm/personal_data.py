Personal data: score without training state, decode all stretches together

Symptom: op2_personal_data spent 825 CPU seconds per input GB over 0.51 GB, most of them in Python.
Evidence: a profile of the tagger showed two costs: numpy calls for one character of one stretch at a time while decoding, and values kept for training while scoring. In the JVM, looking for marks in every text three times took most of the time.
Fix: each decoding step takes the next character of all stretches, and scoring keeps only hidden states. The pattern for marks looks back only after "at", and training texts are narrowed by their hash before they are searched again. The spans found are the same.
Effect: at 0.6 GB of input CPU 585 -> 311 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4323 -> 1844 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 76 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 272 -> 187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,6 +10,7 @@ that ends inside a span is widened until the span has ended.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 
@@ -36,10 +37,12 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_AT = "(?:@|(?<![A-Za-z])[Aa][Tt](?![A-Za-z]))"
+# Looking back only after "at" was read spares a look at every other character.
+_WORD_AT = "[Aa][Tt](?<![A-Za-z]..)(?![A-Za-z])"
+_AT = f"(?:@|{_WORD_AT})"
 _DOT = r"(?:\.|(?<![A-Za-z])[Dd][Oo][Tt](?![A-Za-z]))"
-MARK = f"[0-9]|{_AT}"
-_MARK = re.compile(MARK)
+MARK = f"[0-9@]|{_WORD_AT}"
+_SIGNS, _WORDS_AT = re.compile("[0-9@]+"), re.compile(_WORD_AT)
 _SPELLED_EMAIL = re.compile(f"{_AT}.*{_DOT}", re.DOTALL)
 
 Span = tuple[str, int, int]
@@ -88,8 +91,9 @@ def pattern_spans(text: str) -> list[Span]:
 def _stretches(text: str) -> list[tuple[int, int]]:
     """The text around digits, at signs and the word "at", joined where it meets."""
     out: list[tuple[int, int]] = []
-    for m in _MARK.finditer(text):
-        start, stop = max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
+    # Two plain patterns are searched for much faster than one that joins them.
+    for first, last in heapq.merge(*(map(re.Match.span, pattern.finditer(text)) for pattern in (_SIGNS, _WORDS_AT))):
+        start, stop = max(0, first - MARGIN), min(len(text), last + MARGIN)
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], stop)
         else:
@@ -178,10 +182,11 @@ def training_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     They are counted first, so that each task sends its share and not ``number`` texts of its own.
     """
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-    marked = rows.where(F.col("text").rlike(MARK) & (F.length("text") <= MAX_TRAINING_CHARS)).withColumn("place", F.xxhash64("id"))
+    placed, marked = rows.withColumn("place", F.xxhash64("id")), F.col("text").rlike(MARK) & (F.length("text") <= MAX_TRAINING_CHARS)
     # A tenth and a hundred more than needed, as shares of a hash are not exact.
-    share = (1.1 * number + 100) / max(1, marked.count())
-    near = marked.where(F.pmod("place", F.lit(1 << 40)) < int(min(1.0, share) * (1 << 40)))
+    share = (1.1 * number + 100) / max(1, placed.where(marked).count())
+    # The hash goes first, so that few texts are searched again.
+    near = placed.where(F.pmod("place", F.lit(1 << 40)) < int(min(1.0, share) * (1 << 40))).where(marked)
     return [r.text for r in near.orderBy("place", "text").limit(number).collect()]
 
 
@@ -195,17 +200,20 @@ def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def _tags(texts: list[str], places: list[tuple[int, int, int]], tagger: Tagger) -> list[np.ndarray]:
     """The tags of the characters of each place (text, start, stop)."""
     starts = [(p, at) for p, (_, a, b) in enumerate(places) for at in range(a, max(a + 1, b - WINDOW // 2), WINDOW // 2)]
-    sums = [np.zeros((b - a, len(tagger.p["bias"]))) for _, a, b in places]
-    seen = [np.zeros((b - a, 1)) for _, a, b in places]
+    bounds = np.append(0, np.cumsum([b - a for _, a, b in places]))
+    sums, seen = np.zeros((bounds[-1], len(tagger.p["bias"]))), np.zeros((bounds[-1], 1))
     for first in range(0, len(starts), 2048):
         part = starts[first : first + 2048]
         windows = [symbols(texts[places[p][0]][at : min(at + WINDOW, places[p][2])]) for p, at in part]
-        scores = tagger.emissions(np.array([np.pad(w, (0, WINDOW - len(w))) for w in windows]))
-        for (p, at), window, score in zip(part, windows, scores, strict=True):
-            place = slice(at - places[p][1], at - places[p][1] + len(window))
-            sums[p][place] += score[: len(window)]
-            seen[p][place] += 1
-    return [tagger.decode(total / np.maximum(number, 1)) for total, number in zip(sums, seen, strict=True)]
+        inputs = np.zeros((len(part), WINDOW), np.int64)
+        for row, window in zip(inputs, windows, strict=True):
+            row[: len(window)] = window
+        for (p, at), window, score in zip(part, windows, tagger.emissions(inputs), strict=True):
+            begin = bounds[p] + at - places[p][1]
+            sums[begin : begin + len(window)] += score[: len(window)]
+            seen[begin : begin + len(window)] += 1
+    sums /= np.maximum(seen, 1)
+    return np.split(tagger.decode_all(sums, bounds), bounds[1:-1])
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:

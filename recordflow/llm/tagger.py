@@ -56,23 +56,49 @@ class Tagger:
             kept.append((t, joined, i, f, o, g, before, squashed))
         return states, kept
 
+    def _states(self, ids: np.ndarray, side: str) -> np.ndarray:
+        """Hidden states of one direction as in ``_run``, without what only training needs."""
+        n, size = ids.shape
+        embed = self.p["embed"].shape[1]
+        # What an input adds to the gates depends on its symbol alone.
+        inputs, weights = self.p["embed"] @ self.p[f"w{side}"][:embed] + self.p[f"c{side}"], self.p[f"w{side}"][embed:]
+        h, c = np.zeros((n, self.hidden)), np.zeros((n, self.hidden))
+        states = np.zeros((n, size, self.hidden))
+        for t in range(size) if side == "f" else range(size - 1, -1, -1):
+            gates = inputs[ids[:, t]] + h @ weights
+            i, f, o = np.split(_sigmoid(gates[:, : 3 * self.hidden]), 3, axis=1)
+            c = f * c + i * np.tanh(gates[:, 3 * self.hidden :])
+            h = o * np.tanh(c)
+            states[:, t] = h
+        return states
+
     def emissions(self, ids: np.ndarray) -> np.ndarray:
         """Scores by window, character and tag."""
-        x = self.p["embed"][ids]
-        states = np.concatenate([self._run(x, "f")[0], self._run(x, "b")[0]], axis=2)
-        return states @ self.p["out"] + self.p["bias"]
+        return np.concatenate([self._states(ids, "f"), self._states(ids, "b")], axis=2) @ self.p["out"] + self.p["bias"]
 
     def decode(self, scores: np.ndarray) -> np.ndarray:
         """The best sequence of tags for scores (character, tag)."""
-        total, back = scores[0], []
-        for row in scores[1:]:
-            options = total[:, None] + self.p["moves"]
-            back.append(options.argmax(axis=0))
-            total = options.max(axis=0) + row
-        path = [int(total.argmax())]
-        for choice in reversed(back):
-            path.append(int(choice[path[-1]]))
-        return np.array(path[::-1])
+        return self.decode_all(scores, np.array([0, len(scores)]))
+
+    def decode_all(self, scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The best tags of several texts, none empty, whose scores follow one another; text ``i`` begins at ``bounds[i]``.
+
+        Each step takes the next character of all texts that have one.
+        """
+        sizes = np.diff(bounds)
+        longest = np.argsort(-sizes, kind="stable")
+        starts, left = bounds[longest], np.searchsorted(-sizes[longest], -np.arange(sizes.max()), side="left")
+        total, back = scores[starts], []
+        for t in range(1, len(left)):
+            options = total[: left[t], :, None] + self.p["moves"]
+            back.append(options.argmax(axis=1).astype(np.int16))
+            total[: left[t]] = options.max(axis=1) + scores[starts[: left[t]] + t]
+        tags, path = total.argmax(axis=1), np.zeros(len(scores), np.int64)
+        path[starts + sizes[longest] - 1] = tags
+        for t in range(len(left) - 1, 0, -1):
+            tags[: left[t]] = back[t - 1][np.arange(left[t]), tags[: left[t]]]
+            path[starts[: left[t]] + t - 1] = tags[: left[t]]
+        return path
 
     def _gradients(self, ids: np.ndarray, tags: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the negative log-likelihood of ``tags``, by forward-backward and back-propagation."""

@@ -1,11 +1,24 @@
 """The fixed patterns against plain regular expressions, and what the tagger adds. All data are made up."""
 
+import itertools
 import random
 import re
 
 import numpy as np
 
-from recordflow.llm.personal_data import KINDS, _respelled, find_personal_data, luhn, pattern_spans, tagged_spans, train_tagger, training_texts, training_windows
+from recordflow.llm.personal_data import (
+    KINDS,
+    MARK,
+    _respelled,
+    _stretches,
+    find_personal_data,
+    luhn,
+    pattern_spans,
+    tagged_spans,
+    train_tagger,
+    training_texts,
+    training_windows,
+)
 from recordflow.llm.tagger import Tagger
 from tests.llm.conftest import made
 
@@ -62,6 +75,30 @@ def test_gradients_follow_the_likelihood():
         assert abs((above - below) / 2e-5 - grad[at]) < 1e-4, name
 
 
+def test_texts_decoded_together_get_their_own_best_tags():
+    tagger, rng = Tagger(3, embed=3, hidden=2), np.random.default_rng(4)
+    tagger.p["moves"] = rng.normal(0, 1, (3, 3))
+    several = [rng.normal(0, 1, (size, 3)) for size in (4, 1, 6, 4, 2)]
+    found = tagger.decode_all(np.concatenate(several), np.array([0, 4, 5, 11, 15, 17]))
+    value = lambda scores, p: sum(row[k] for row, k in zip(scores, p, strict=True)) + sum(tagger.p["moves"][a, b] for a, b in itertools.pairwise(p))
+    best = [max(itertools.product(range(3), repeat=len(scores)), key=lambda p, scores=scores: value(scores, p)) for scores in several]
+    assert found.tolist() == [tag for path in best for tag in path]
+    assert [tuple(tagger.decode(scores).tolist()) for scores in several] == best
+
+
+def test_scoring_agrees_with_the_states_of_training():
+    tagger, ids = Tagger(3), np.random.default_rng(1).integers(0, 97, (4, 9))
+    states = np.concatenate([tagger._run(tagger.p["embed"][ids], side)[0] for side in "fb"], axis=2)
+    assert np.allclose(tagger.emissions(ids), states @ tagger.p["out"] + tagger.p["bias"], rtol=0, atol=1e-12)
+
+
+def test_marks_are_digits_signs_and_the_word_at():
+    gap = "-" * 60
+    for text, marks in (("cat atom bat", 0), ("at", 1), ("x" + gap + "At" + gap + "2024" + gap + "@", 3), ("at 7", 1), ("é at\n", 1), ("", 0)):
+        assert len(_stretches(text)) == marks, text
+        assert (re.search(MARK, text) is not None) == (marks > 0), text
+
+
 def test_spans_are_whole_however_long_and_without_an_at_sign():
     class Lines(Tagger):
         """Tags each line as an address that begins with its capital A."""
